@@ -51,7 +51,13 @@ def duck_rows(con, sql, columns):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v)) for v in row)
+    def part(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, round(float(v), 6), "")
+        return (2, 0.0, str(v))
+    return tuple(part(v) for v in row)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-6):
