@@ -361,3 +361,54 @@ def ingest_ticket_feed_report(spark, data_dir):
     """Accepted feed lines, typed, written partitioned by week_start and read back."""
     from queuecast.plans.ingest import ingest_feed_batch
     return ingest_feed_batch(spark, _feed(spark, data_dir), storage.new_run_dir(spark, "ticket_feed_ingest"))
+
+
+# Streaming ------------------------------------------------------------------
+# Each run replays the feed table of the data directory as a stream into new
+# sink and checkpoint folders, then returns the resulting table.
+
+FEED_FILE_GLOB = "ticket_feed.parquet"
+
+
+def _feed_stream(spark, data_dir):
+    from queuecast.streaming.feed_stream import read_feed_stream
+    return read_feed_stream(spark, data_dir, glob=FEED_FILE_GLOB)
+
+
+def _folders(spark, name):
+    from queuecast.streaming.feed_stream import StreamFolders
+    return StreamFolders(storage.new_run_dir(spark, name))
+
+
+def stream_feed_dedup_report(spark, data_dir):
+    from queuecast.streaming import feed_stream
+    return feed_stream.land_feed(spark, _feed_stream(spark, data_dir), _folders(spark, "feed_landing"))
+
+
+def stream_ticket_upsert_report(spark, data_dir):
+    from queuecast.streaming import feed_stream
+    folders = _folders(spark, "ticket_upsert")
+    feed_stream.stream_ticket_changes(spark, _feed_stream(spark, data_dir), folders)
+    return feed_stream.current_tickets(spark, _t(spark, data_dir), folders)
+
+
+def stream_open_tickets_report(spark, data_dir):
+    from queuecast.streaming import feed_stream
+    folders = _folders(spark, "current_rows")
+    feed_stream.track_current_rows(spark, _feed_stream(spark, data_dir), folders)
+    return feed_stream.open_tickets(spark, folders)
+
+
+def stream_weekly_completed_report(spark, data_dir):
+    from queuecast.streaming import feed_stream
+    folders = _folders(spark, "current_rows")
+    feed_stream.track_current_rows(spark, _feed_stream(spark, data_dir), folders)
+    return feed_stream.weekly_completed(spark, folders)
+
+
+def stream_hourly_arrivals_report(spark, data_dir):
+    from queuecast.streaming import feed_stream
+    folders = _folders(spark, "hourly_arrivals")
+    progress = feed_stream.stream_hourly_arrivals(spark, _feed_stream(spark, data_dir), folders)
+    return feed_stream.closed_and_open_arrivals(spark, folders, _feed(spark, data_dir),
+                                                feed_stream.watermark_of(progress))
