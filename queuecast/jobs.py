@@ -344,7 +344,9 @@ def _feed(spark, data_dir):
 
 
 def quarantine_ticket_feed_report(spark, data_dir):
-    return feed_source.quarantine_ticket_feed(_feed(spark, data_dir))
+    """Rejected feed lines with their reason, written as the quarantine table and read back."""
+    rejected = feed_source.quarantine_ticket_feed(_feed(spark, data_dir))
+    return storage.write_table(rejected, storage.new_run_dir(spark, "ticket_feed_quarantine"))
 
 
 def feed_file_audit_report(spark, data_dir):
@@ -358,9 +360,10 @@ def upsert_ticket_history_report(spark, data_dir):
 
 
 def ingest_ticket_feed_report(spark, data_dir):
-    """Accepted feed lines, typed, written partitioned by week_start and read back."""
-    from queuecast.plans.ingest import ingest_feed_batch
-    return ingest_feed_batch(spark, _feed(spark, data_dir), storage.new_run_dir(spark, "ticket_feed_ingest"))
+    """Accepted feed lines, typed, loaded file by file (each once, restart-safe) into a table
+    partitioned by week_start, with rejected lines in a quarantine table; returns the typed table."""
+    from queuecast.plans.ingest import ingest_feed_files
+    return ingest_feed_files(spark, data_dir, storage.new_run_dir(spark, "ticket_feed_ingest"), glob=FEED_FILE_GLOB)
 
 
 # Streaming ------------------------------------------------------------------
@@ -412,3 +415,11 @@ def stream_hourly_arrivals_report(spark, data_dir):
     progress = feed_stream.stream_hourly_arrivals(spark, _feed_stream(spark, data_dir), folders)
     return feed_stream.closed_and_open_arrivals(spark, folders, _feed(spark, data_dir),
                                                 feed_stream.watermark_of(progress))
+
+
+def nightly_refresh_report(spark, data_dir):
+    """One nightly run over the data directory's feed, tickets and roster; returns the staffing plan."""
+    from queuecast.plans.refresh import nightly_refresh
+    return nightly_refresh(spark, data_dir, tables.table_path(data_dir, "tickets"),
+                           storage.new_run_dir(spark, "warehouse"),
+                           roster_path=tables.table_path(data_dir, "roster"), feed_glob=FEED_FILE_GLOB)

@@ -155,14 +155,14 @@ def plan_from_rates(rates: DataFrame, sla_mins=DEFAULT_SLA_MINS, max_staff=DEFAU
     lam, mu = F.col("arrival_rate"), F.col("service_rate")
     insufficient = lam.isNull() | mu.isNull() | (mu == 0)
     lowest = queueing.min_staff(lam, mu)
+    # The search runs once per row into a struct column; later columns read its fields.
     found = queueing.first_staff_meeting_target(lam, mu, lowest, max_staff, sla_mins, model)
-    staff = F.when(~insufficient, found["staff"])
+    searched = (rates.withColumn("min_staff", F.when(~insufficient, lowest))
+                .withColumn("found", F.when(~insufficient, found)))
     status = (F.when(insufficient, F.lit("insufficient_data"))
-              .when(staff.isNotNull(), F.lit("ok")).otherwise(F.lit("infeasible")))
-    return (rates.withColumn("min_staff", F.when(~insufficient, lowest))
-            .withColumn("found", found)
-            .withColumn("optimal_staff", staff)
-            .withColumn("expected_wait_mins", F.when(~insufficient, F.col("found.wait_mins")))
+              .when(F.col("found.staff").isNotNull(), F.lit("ok")).otherwise(F.lit("infeasible")))
+    return (searched.withColumn("optimal_staff", F.col("found.staff"))
+            .withColumn("expected_wait_mins", F.col("found.wait_mins"))
             .withColumn("plan_status", status)
             .drop("found"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuecast.schema import FEED_META_COLUMNS, PREPARED_COLUMNS
 from queuecast.sources.feed import ingest_ticket_feed, quarantine_ticket_feed
@@ -17,3 +18,26 @@ def ingest_feed_batch(spark: SparkSession, feed: DataFrame, out_dir: str) -> Dat
     quarantine_ticket_feed(feed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     typed = write_table(ingest_ticket_feed(feed), f"{out_dir}/tickets", partition_by=["week_start"])
     return typed.select(*INGESTED_COLUMNS)
+
+
+def ingest_feed_files(spark: SparkSession, feed_dir: str, out_dir: str, glob: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load export files into ``<out_dir>/tickets`` (typed, partitioned by week_start) and
+    ``<out_dir>/quarantine`` with Structured Streaming.
+
+    The file source records the files it has taken in the checkpoint under
+    ``out_dir``, and line keys already landed are kept in de-duplication state,
+    so calling this again after a stop, or after more files arrive, loads each
+    new file once and never repeats a line.  Returns the typed table.
+    """
+    from queuecast.streaming import feed_stream
+
+    folders = feed_stream.StreamFolders(out_dir)
+
+    def stream():
+        return feed_stream.read_feed_stream(spark, feed_dir, glob, max_files_per_trigger)
+
+    feed_stream.run_to_sink(ingest_ticket_feed(stream()), folders, "tickets", partition_by=["week_start"])
+    feed_stream.run_to_sink(quarantine_ticket_feed(stream()), folders, "quarantine")
+    typed = spark.read.parquet(folders.sink("tickets"))
+    return typed.select(*[F.col(c) for c in INGESTED_COLUMNS])
