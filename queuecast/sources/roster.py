@@ -12,7 +12,8 @@ from queuecast.schema import ROSTER_COLUMNS, ROSTER_FIELDS
 from queuecast.sources.tickets import read_text_export
 
 
-def read_roster(spark: SparkSession, paths: str | Sequence[str], fmt: str = "csv") -> DataFrame:
+def read_roster(spark: SparkSession, paths: str | Sequence[str], fmt: str = "csv",
+                mixed_layouts: bool = False) -> DataFrame:
     """Wide roster rows from any number of headed CSV or Parquet files.
 
     Columns are bound by header name; text stays as written and day flags are
@@ -20,11 +21,14 @@ def read_roster(spark: SparkSession, paths: str | Sequence[str], fmt: str = "csv
     field is NULL.
     """
     if fmt == "parquet":
-        from queuecast.schema import ROSTER_SCHEMA
         if isinstance(paths, str):
             paths = [paths]
-        return spark.read.schema(ROSTER_SCHEMA).parquet(*paths)
-    text = read_text_export(spark, paths, ROSTER_COLUMNS, fmt)
+        # Exports may store the flags as 32- or 64-bit integers; bind by name and narrow.
+        raw = spark.read.option("mergeSchema", True).parquet(*paths)
+        present = set(raw.columns)
+        return raw.select([(F.col(n).try_cast(t) if n in present else F.lit(None).cast(t)).alias(n)
+                           for n, t in ROSTER_FIELDS])
+    text = read_text_export(spark, paths, ROSTER_COLUMNS, fmt, mixed_layouts=mixed_layouts)
     types = dict(ROSTER_FIELDS)
     cols = []
     for name in ROSTER_COLUMNS:

@@ -20,35 +20,54 @@ from queuecast.functions.parsing import (
 from queuecast.schema import PREPARED_COLUMNS, PREPARED_TYPES, TICKET_COLUMNS
 
 
+def _csv_reader(spark: SparkSession, multiline: bool):
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("escape", '"').option("multiLine", multiline)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "PERMISSIVE"))
+
+
+def _bind(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    present = set(raw.columns)
+    return raw.select([
+        (F.col(f"`{c}`").cast(T.StringType()) if c in present else F.lit(None).cast(T.StringType())).alias(c)
+        for c in columns
+    ])
+
+
 def read_text_export(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
-                     fmt: str = "csv", multiline: bool = False) -> DataFrame:
+                     fmt: str = "csv", multiline: bool = False, mixed_layouts: bool = False) -> DataFrame:
     """Rows of headed CSV or Parquet exports with ``columns`` bound by name, as text.
 
     CSV is read without schema inference: every field is text, quotes are
     undoubled and nothing is trimmed.  Columns absent from an export are NULL.
+    Spark's CSV reader takes the header of one file for all; when exports may
+    differ in column order (``mixed_layouts``), the paths are grouped by their
+    own header and each group is read and bound separately, then unioned.
     """
     if isinstance(paths, str):
         paths = [paths]
-    if fmt == "csv":
-        raw = (spark.read.option("header", True).option("inferSchema", False)
-               .option("escape", '"').option("multiLine", multiline)
-               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-               .option("mode", "PERMISSIVE").csv(list(paths)))
-    elif fmt == "parquet":
-        raw = spark.read.parquet(*paths)
-    else:
+    if fmt == "parquet":
+        return _bind(spark.read.parquet(*paths), columns)
+    if fmt != "csv":
         raise ValueError(f"unsupported export format: {fmt}")
-    present = set(raw.columns)
-    return raw.select([
-        (F.col(f"`{c}`").cast(T.StringType()) if c in present else F.lit(None).cast(T.StringType())).alias(c)
-        for c in columns
-    ])
+    reader = _csv_reader(spark, multiline)
+    if not mixed_layouts:
+        return _bind(reader.csv(list(paths)), columns)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        layouts.setdefault(tuple(reader.csv(path).columns), []).append(path)
+    parts = [_bind(reader.csv(group), columns) for group in layouts.values()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def read_tickets(spark: SparkSession, paths: str | Sequence[str], fmt: str = "csv",
-                 multiline: bool = False) -> DataFrame:
+                 multiline: bool = False, mixed_layouts: bool = False) -> DataFrame:
     """The 23 ticket columns of exported rows, all text, with missing-value tokens as NULL."""
-    text = read_text_export(spark, paths, TICKET_COLUMNS, fmt, multiline)
+    text = read_text_export(spark, paths, TICKET_COLUMNS, fmt, multiline, mixed_layouts)
     return text.select([null_tokens(F.col(c)).alias(c) for c in TICKET_COLUMNS])
 
 
