@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from queuecast.operators.common import is_done, not_null, wait
 
 
-def _latest_two_weeks(t: DataFrame, by: Sequence[str]) -> DataFrame:
-    weeks = t.where(not_null("week_start", *by)).select(*by, "week_start").distinct()
-    if not by:
-        # At most two rows by construction, so broadcasting them is safe at any scale.
-        top = weeks.orderBy(F.col("week_start").desc()).limit(2)
-        ranked = top.withColumn("recency", F.row_number().over(Window.orderBy(F.col("week_start").desc())))
-        return F.broadcast(ranked)
-    w = Window.partitionBy(*by).orderBy(F.col("week_start").desc())
-    return weeks.withColumn("recency", F.row_number().over(w)).where(F.col("recency") <= 2)
+def _week_totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return (rows.groupBy(*by, "week_start")
+            .agg(F.count(F.lit(1)).alias("total"),
+                 F.count_if(is_done()).alias("completed"),
+                 F.median(F.when(is_done(), wait())).alias("median_wait"),
+                 F.max("initial_position").alias("peak_position")))
 
 
 def latest_weeks(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -31,17 +28,24 @@ def latest_weeks(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     week_start, recency (1 latest, 2 previous), total rows, completed rows,
     median wait of completed rows and peak initial position over all rows.
+
+    Over the whole table the two weeks are found first from the narrow
+    ``week_start`` column and broadcast (two rows at most), so only their rows
+    are aggregated.  Per scope, every (scope, week) is aggregated with map-side
+    combining and the two latest are kept: no join against the ticket rows.
     """
     by = list(by)
-    weeks = _latest_two_weeks(t, by)
-    rows = t.join(weeks, on=by + ["week_start"], how="inner")
-    return (rows.groupBy(*by, "week_start", "recency")
-            .agg(F.count(F.lit(1)).alias("total"),
-                 F.count_if(is_done()).alias("completed"),
-                 F.median(F.when(is_done(), wait())).alias("median_wait"),
-                 F.max("initial_position").alias("peak_position"))
-            .select(*by, "week_start", F.col("recency").cast("int").alias("recency"),
-                    "total", "completed", "median_wait", "peak_position"))
+    rows = t.where(not_null("week_start", *by))
+    if not by:
+        top = (rows.select("week_start").distinct()
+               .orderBy(F.col("week_start").desc()).limit(2)
+               .withColumn("recency", F.row_number().over(Window.orderBy(F.col("week_start").desc()))))
+        totals = _week_totals(rows.join(F.broadcast(top), on="week_start", how="inner"), ["recency"])
+    else:
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("week_start").desc()))
+        totals = _week_totals(rows, by).withColumn("recency", rank).where(F.col("recency") <= 2)
+    return totals.select(*by, "week_start", F.col("recency").cast("int").alias("recency"),
+                         "total", "completed", "median_wait", "peak_position")
 
 
 def _latest(col: str):

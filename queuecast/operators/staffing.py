@@ -6,14 +6,18 @@ and weekday (weeks are picked over all hours, then the hour is applied).
 
 Plan of the job, for every cell at once:
 
-1. ``recent_history``: distinct (location, queue, weekday, week) rows are ranked
-   per group (a window over that small aggregate, never over tickets) and the
-   tickets are semi-joined to the four latest.
-2. ``cell_date_stats``: ONE aggregation per (cell, ticket_date) yields row count,
-   distinct staff and the sums and counts of wait and service minutes.  Every
-   baseline derives from it, so the history is shuffled once.
+1. ``cell_detail``: ONE aggregation of the served tickets per (location, queue,
+   weekday, week, hour, date, staff) with row counts and the sums and counts of
+   wait and service minutes.  It combines map-side, so only aggregates shuffle.
+2. ``recent_weeks``: the distinct (location, queue, weekday, week) rows of that
+   aggregate are ranked per group (a window over weeks, never over tickets);
+   the aggregate is semi-joined to the four latest and rolled up per (cell,
+   date): rows, distinct staff, sums.  Every baseline derives from it.
 3. ``cell_rates``: per cell, pooled mean wait and service minutes (sums over
    sums, i.e. over tickets), mean arrivals and mean staff over dated groups.
+
+``recent_history`` (the ticket rows themselves) semi-joins the tickets to the
+chosen weeks; that side is small and adaptive execution broadcasts it.
 4. The staff search is a per-row ``aggregate`` over ``sequence(1, max_staff)``
    carrying the Erlang B recurrence: no explode, no window, no shuffle.
 """
@@ -49,19 +53,44 @@ def recent_history(t: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
     return done.join(ranked, on=GROUP + ["week_start"], how="left_semi").select(*t.columns)
 
 
-def _date_measures(t: DataFrame):
+def cell_detail(t: DataFrame) -> DataFrame:
+    """Served tickets pre-aggregated per (location, queue, weekday, week, hour, date, staff).
+
+    NULL hour, date and staff are kept as keys: weeks are ranked over all hours,
+    and distinct staff are counted after the weeks are chosen.  The partial
+    aggregation runs map-side, so the shuffle carries aggregates, not tickets,
+    however skewed a location, staff handle or week is.
+    """
+    done = t.where(is_done() & not_null(*GROUP, "week_start"))
     svc = service_minutes(t)
     w = wait()
-    return [F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("staff").alias("staff_count"),
-            F.sum(w).alias("wait_sum"), F.count(w).alias("wait_n"),
-            F.sum(svc).alias("svc_sum"), F.count(svc).alias("svc_n")]
+    return (done.groupBy(*GROUP, "week_start", "hour", "ticket_date", "staff")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum(w).alias("wait_sum"), F.count(w).alias("wait_n"),
+                 F.sum(svc).alias("svc_sum"), F.count(svc).alias("svc_n")))
+
+
+def recent_weeks(detail: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
+    """The ``weeks`` latest distinct weeks of each location, queue and weekday (a window over weeks, not tickets)."""
+    return (detail.select(*GROUP, "week_start").distinct()
+            .withColumn("r", F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.col("week_start").desc())))
+            .where(F.col("r") <= weeks).drop("r"))
+
+
+def roll_up_dates(detail: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+    """Per ``keys`` and ticket_date (NULL date included): rows, distinct staff, wait and service sums and counts."""
+    return (detail.where(F.col("hour").isNotNull())
+            .groupBy(*keys, "ticket_date")
+            .agg(F.sum("rows").alias("rows"), F.count_distinct("staff").alias("staff_count"),
+                 F.sum("wait_sum").alias("wait_sum"), F.sum("wait_n").alias("wait_n"),
+                 F.sum("svc_sum").alias("svc_sum"), F.sum("svc_n").alias("svc_n")))
 
 
-def cell_date_stats(history: DataFrame) -> DataFrame:
-    """Per cell and ticket_date (NULL date included): rows, distinct staff, wait and service sums and counts."""
-    return (history.where(F.col("hour").isNotNull())
-            .groupBy(*CELL, "ticket_date").agg(*_date_measures(history)))
+def cell_date_stats(t: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
+    """Per cell and ticket_date of the recent history: rows, distinct staff, wait and service sums and counts."""
+    detail = cell_detail(t)
+    recent = detail.join(recent_weeks(detail, weeks), on=GROUP + ["week_start"], how="left_semi")
+    return roll_up_dates(recent)
 
 
 def _service_rate(mean_service_mins):
@@ -84,8 +113,8 @@ def cell_rates(daily: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
 
 
 def cell_baselines(t: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """All four baselines per cell, from one aggregation of the recent history."""
-    return cell_rates(cell_date_stats(recent_history(t, weeks)))
+    """All four baselines per cell, from one pre-aggregation of the served tickets."""
+    return cell_rates(cell_date_stats(t, weeks))
 
 
 def wait_baseline(t: DataFrame) -> DataFrame:
@@ -109,7 +138,7 @@ def staff_level(t: DataFrame) -> DataFrame:
 
 
 def _daily(t: DataFrame) -> DataFrame:
-    return cell_date_stats(recent_history(t)).where(F.col("ticket_date").isNotNull())
+    return cell_date_stats(t).where(F.col("ticket_date").isNotNull())
 
 
 def wait_baseline_daily(t: DataFrame) -> DataFrame:
@@ -231,7 +260,6 @@ def staffing_plan_backtest(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS,
     each aggregate row is fanned out to the few as-of weeks it belongs to.
     """
     done = t.where(is_done() & F.col("week_start").isNotNull())
-    grouped = done.where(not_null(*GROUP))
     # Ordinal of every as-of week.  These windows see one row per distinct week
     # (a calendar-bounded list), never tickets.
     as_of = (done.select(F.col("week_start").alias("as_of_week")).distinct()
@@ -241,7 +269,7 @@ def staffing_plan_backtest(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS,
     last_cut = as_of.select(F.col("as_of_week").alias("until_week"), (F.col("i") - 1).alias("hi"))
 
     until = F.lead("week_start", weeks).over(Window.partitionBy(*GROUP).orderBy("week_start"))
-    spans = (grouped.select(*GROUP, "week_start").distinct()
+    spans = (done.where(not_null(*GROUP)).select(*GROUP, "week_start").distinct()
              .withColumn("until_week", until)
              .join(first_cut, on="week_start", how="inner")
              .join(last_cut, on="until_week", how="left")
@@ -250,17 +278,8 @@ def staffing_plan_backtest(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS,
              .join(as_of.select("i", "as_of_week"), on="i", how="inner")
              .drop("i"))
 
-    detail = (grouped.where(F.col("hour").isNotNull())
-              .groupBy(*GROUP, "week_start", "hour", "ticket_date", "staff")
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.sum(wait()).alias("wait_sum"), F.count(wait()).alias("wait_n"),
-                   F.sum(service_minutes(t)).alias("svc_sum"), F.count(service_minutes(t)).alias("svc_n")))
     keys = ["as_of_week"] + CELL
-    daily = (detail.join(spans, on=GROUP + ["week_start"], how="inner")
-             .groupBy(*keys, "ticket_date")
-             .agg(F.sum("rows").alias("rows"), F.count_distinct("staff").alias("staff_count"),
-                  F.sum("wait_sum").alias("wait_sum"), F.sum("wait_n").alias("wait_n"),
-                  F.sum("svc_sum").alias("svc_sum"), F.sum("svc_n").alias("svc_n")))
+    daily = roll_up_dates(cell_detail(t).join(spans, on=GROUP + ["week_start"], how="inner"), keys)
     plan = plan_from_rates(cell_rates(daily, keys), sla_mins, max_staff, model, keys)
     return plan.select(*keys, "arrival_rate", "service_rate", "min_staff", "optimal_staff",
                        "expected_wait_mins", "plan_status")

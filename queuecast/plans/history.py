@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.schema import TICKET_COLUMNS, TICKET_FIELDS
@@ -40,9 +40,21 @@ def latest_feed_state(feed: DataFrame) -> DataFrame:
 
 
 def merge_latest(tickets: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace every ticket row whose id has a newer exported state; collapse exact repeats elsewhere."""
-    kept = tickets.select(*TICKET_COLUMNS).join(latest.select("ticket_id"), on="ticket_id", how="left_anti")
-    return kept.distinct().unionByName(latest.select(*TICKET_COLUMNS))
+    """Replace every ticket row whose id has a newer exported state; collapse exact repeats elsewhere.
+
+    Ticket and feed rows meet in one shuffle by ticket_id: a window flags ids
+    that have a feed row, and the following de-duplication reuses the same
+    partitioning (its keys include ticket_id), so the history is shuffled once.
+    Rows without an id would all hash to one partition, so they are
+    de-duplicated on their own, spread over all their columns.
+    """
+    with_id = F.col("ticket_id").isNotNull()
+    both = (tickets.where(with_id).select(*TICKET_COLUMNS).withColumn("from_feed", F.lit(False))
+            .unionByName(latest.select(*TICKET_COLUMNS).withColumn("from_feed", F.lit(True))))
+    fed = F.max(F.col("from_feed").cast("int")).over(Window.partitionBy("ticket_id")) == 1
+    kept = (both.withColumn("fed", fed).where(F.col("from_feed") | ~F.col("fed"))
+            .select(*TICKET_COLUMNS).dropDuplicates())
+    return kept.unionByName(tickets.where(~with_id).select(*TICKET_COLUMNS).dropDuplicates())
 
 
 def upsert_ticket_history(tickets: DataFrame, feed: DataFrame) -> DataFrame:
