@@ -89,7 +89,9 @@ def roll_up_dates(detail: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
 def cell_date_stats(t: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
     """Per cell and ticket_date of the recent history: rows, distinct staff, wait and service sums and counts."""
     detail = cell_detail(t)
-    recent = detail.join(recent_weeks(detail, weeks), on=GROUP + ["week_start"], how="left_semi")
+    # An inner join on unique (group, week) rows, not a semi-join: Catalyst would
+    # push a semi-join below the aggregation and filter raw tickets instead.
+    recent = detail.join(recent_weeks(detail, weeks), on=GROUP + ["week_start"], how="inner")
     return roll_up_dates(recent)
 
 
