@@ -96,6 +96,10 @@ def source_mix_report(spark, data_dir):
     return overview.source_mix(_t(spark, data_dir))
 
 
+def status_mix_report(spark, data_dir):
+    return overview.status_mix(_t(spark, data_dir))
+
+
 def top_service_types_report(spark, data_dir):
     return overview.top_service_types(_t(spark, data_dir))
 

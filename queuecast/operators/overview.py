@@ -137,6 +137,18 @@ def source_mix(t: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("volume") / F.sum("volume").over(Window.partitionBy()))
 
 
+def status_mix(t: DataFrame) -> DataFrame:
+    """Rows per exact status text (NULL included as its own group), with each one's share of all rows.
+
+    Only 'Completed' counts as served; the other spellings show how much of the
+    history the served-ticket analyses leave out.
+    """
+    counts = t.groupBy("status").agg(F.count(F.lit(1)).alias("volume"))
+    return counts.select("status", "volume",
+                         (F.col("volume") / F.sum("volume").over(Window.partitionBy())).alias("share"),
+                         (F.coalesce(F.col("status") == "Completed", F.lit(False))).alias("counts_as_done"))
+
+
 def top_service_types(t: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` service types with the most rows; ties by name."""
     return (t.where(F.col("service_type").isNotNull()).groupBy("service_type")
@@ -226,6 +238,12 @@ select source, count(*) as volume, count(*) / sum(count(*)) over () as share
 from tickets where source is not null group by source
 """
 
+STATUS_MIX_SQL = """
+select status, count(*) as volume, count(*) / sum(count(*)) over () as share,
+       coalesce(status = 'Completed', false) as counts_as_done
+from tickets group by status
+"""
+
 TOP_SERVICE_TYPES_SQL = """
 select service_type, count(*) as volume from tickets where service_type is not null
 group by service_type order by volume desc, service_type limit 10

@@ -34,6 +34,7 @@ TICKET_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "latest_weeks": overview.latest_weeks,
     "weekly_trend_by_location": lambda t: overview.weekly_trend(t, by=["location_name"]),
     "source_mix": overview.source_mix,
+    "status_mix": overview.status_mix,
     "top_service_types": overview.top_service_types,
     "top_queues": overview.top_queues,
     "volume_heatmap_by_location": lambda t: timing.volume_heatmap(t, by=["location_name"]),

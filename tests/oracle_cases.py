@@ -19,6 +19,7 @@ CASES = {
     "weekly_trend": (jobs.weekly_trend_report, overview.WEEKLY_TREND_SQL),
     "weekly_trend_by_location": (jobs.weekly_trend_by_location_report, overview.WEEKLY_TREND_BY_LOCATION_SQL),
     "source_mix": (jobs.source_mix_report, overview.SOURCE_MIX_SQL),
+    "status_mix": (jobs.status_mix_report, overview.STATUS_MIX_SQL),
     "top_service_types": (jobs.top_service_types_report, overview.TOP_SERVICE_TYPES_SQL),
     "top_queues": (jobs.top_queues_report, overview.TOP_QUEUES_SQL),
     "volume_heatmap": (jobs.volume_heatmap_report, timing.VOLUME_HEATMAP_SQL),
