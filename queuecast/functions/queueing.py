@@ -74,14 +74,21 @@ def meets_target(metrics: Column, sla_mins) -> Column:
 def first_staff_meeting_target(lam: Column, mu: Column, lowest: Column, highest, sla_mins, model="bound") -> Column:
     """Smallest staff count in [lowest, highest] that is stable with wait <= target.
 
-    Returns a struct (staff, wait_mins), both NULL when no count qualifies.  One
-    pass over 1..highest carries the Erlang B recurrence, so each count costs O(1)
-    and the values equal those of :func:`queue_metrics` for the same count.
+    Returns a struct (staff, wait_mins), both NULL when no count qualifies.  The
+    Erlang B recurrence first runs alone up to ``lowest - 1``; the search then
+    carries it from ``lowest`` and, once a count qualifies, passes its state
+    through untouched, so the cost is O(highest) cheap steps per row.  The values
+    equal those of :func:`queue_metrics` for the same count.
     """
     highest = _as_col(highest)
     sla = _as_col(sla_mins)
     a = lam / mu
-    init = F.struct(F.lit(1.0).cast("double").alias("b"),
+    first = F.greatest(lowest, F.lit(1))
+    b_before = F.aggregate(F.sequence(F.lit(1), first - 1), F.lit(1.0).cast("double"),
+                           lambda b, n: erlang_b_step(a, b, n))
+    # sequence(1, 0) would count down; the recurrence starts at B_0 = 1 instead.
+    b_start = F.when(first > 1, b_before).otherwise(F.lit(1.0))
+    init = F.struct(b_start.alias("b"),
                     F.lit(None).cast("int").alias("staff"),
                     F.lit(None).cast("double").alias("wait_mins"))
 
@@ -90,14 +97,13 @@ def first_staff_meeting_target(lam: Column, mu: Column, lowest: Column, highest,
         rho = lam / (n * mu)
         p = waiting_probability(b, rho, model)
         wait = F.lit(60.0) * p / (n * mu - lam)
-        hit = state["staff"].isNull() & (n >= lowest) & (rho < 1) & F.coalesce(wait <= sla, F.lit(False))
-        return F.struct(b.alias("b"),
-                        F.when(hit, n).otherwise(state["staff"]).alias("staff"),
-                        F.when(hit, wait).otherwise(state["wait_mins"]).alias("wait_mins"))
+        hit = (rho < 1) & F.coalesce(wait <= sla, F.lit(False))
+        checked = F.struct(b.alias("b"), F.when(hit, n).alias("staff"), F.when(hit, wait).alias("wait_mins"))
+        return F.when(state["staff"].isNotNull(), state).otherwise(checked)
 
     searchable = (lam.isNotNull() & mu.isNotNull() & (mu > 0) & (lam >= 0) & lowest.isNotNull()
-                  & highest.isNotNull() & (highest >= 1) & (highest >= lowest) & sla.isNotNull())
-    found = F.aggregate(F.sequence(F.lit(1), highest), init, step)
+                  & highest.isNotNull() & (highest >= first) & sla.isNotNull())
+    found = F.aggregate(F.sequence(first, F.greatest(highest, first)), init, step)
     return F.struct(F.when(searchable, found["staff"]).alias("staff"),
                     F.when(searchable, found["wait_mins"]).alias("wait_mins"))
 
