@@ -53,7 +53,7 @@ def recent_history(t: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
     return done.join(ranked, on=GROUP + ["week_start"], how="left_semi").select(*t.columns)
 
 
-def cell_detail(t: DataFrame) -> DataFrame:
+def cell_detail(t: DataFrame, require_group: bool = True) -> DataFrame:
     """Served tickets pre-aggregated per (location, queue, weekday, week, hour, date, staff).
 
     NULL hour, date and staff are kept as keys: weeks are ranked over all hours,
@@ -61,7 +61,9 @@ def cell_detail(t: DataFrame) -> DataFrame:
     aggregation runs map-side, so the shuffle carries aggregates, not tickets,
     however skewed a location, staff handle or week is.
     """
-    done = t.where(is_done() & not_null(*GROUP, "week_start"))
+    done = t.where(is_done() & F.col("week_start").isNotNull())
+    if require_group:
+        done = done.where(not_null(*GROUP))
     svc = service_minutes(t)
     w = wait()
     return (done.groupBy(*GROUP, "week_start", "hour", "ticket_date", "staff")
@@ -261,17 +263,20 @@ def staffing_plan_backtest(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS,
     per week, tickets are pre-aggregated once per (cell, week, date, staff) and
     each aggregate row is fanned out to the few as-of weeks it belongs to.
     """
-    done = t.where(is_done() & F.col("week_start").isNotNull())
+    # Everything below derives from one pre-aggregate of the served tickets; the
+    # as-of weeks also count served rows whose location, queue or weekday is NULL.
+    detail = cell_detail(t, require_group=False)
+    grouped = detail.where(not_null(*GROUP))
     # Ordinal of every as-of week.  These windows see one row per distinct week
     # (a calendar-bounded list), never tickets.
-    as_of = (done.select(F.col("week_start").alias("as_of_week")).distinct()
+    as_of = (detail.select(F.col("week_start").alias("as_of_week")).distinct()
              .select("as_of_week", F.row_number().over(Window.orderBy("as_of_week")).alias("i"),
                      F.count(F.lit(1)).over(Window.partitionBy()).alias("n")))
     first_cut = as_of.select(F.col("as_of_week").alias("week_start"), F.col("i").alias("lo"), "n")
     last_cut = as_of.select(F.col("as_of_week").alias("until_week"), (F.col("i") - 1).alias("hi"))
 
     until = F.lead("week_start", weeks).over(Window.partitionBy(*GROUP).orderBy("week_start"))
-    spans = (done.where(not_null(*GROUP)).select(*GROUP, "week_start").distinct()
+    spans = (grouped.select(*GROUP, "week_start").distinct()
              .withColumn("until_week", until)
              .join(first_cut, on="week_start", how="inner")
              .join(last_cut, on="until_week", how="left")
@@ -281,7 +286,7 @@ def staffing_plan_backtest(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS,
              .drop("i"))
 
     keys = ["as_of_week"] + CELL
-    daily = roll_up_dates(cell_detail(t).join(spans, on=GROUP + ["week_start"], how="inner"), keys)
+    daily = roll_up_dates(grouped.join(spans, on=GROUP + ["week_start"], how="inner"), keys)
     plan = plan_from_rates(cell_rates(daily, keys), sla_mins, max_staff, model, keys)
     return plan.select(*keys, "arrival_rate", "service_rate", "min_staff", "optimal_staff",
                        "expected_wait_mins", "plan_status")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.schema import TICKET_COLUMNS, TICKET_FIELDS
-from queuecast.sources.feed import validated_lines
-from queuecast.sources.tickets import typed_ticket_columns
+from queuecast.sources.feed import missing_as_null
+from queuecast.sources.tickets import rejection_reason, typed_ticket_columns
 
 ORDER_KEY = ["exported_at", "file_name", "line_no"]
 
@@ -29,32 +29,41 @@ def feed_rows_as_tickets(lines: DataFrame) -> DataFrame:
     return lines.select(*ORDER_KEY, *select)
 
 
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Per ticket_id, the row with the greatest (exported_at, file_name, line_no).
+
+    A top-1 window: Spark limits each ticket's rows map-side before the shuffle.
+    Copies of one line tie on the whole key and are identical, so either wins.
+    """
+    order = Window.partitionBy("ticket_id").orderBy(*[F.col(c).desc() for c in ORDER_KEY])
+    return (rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
+            .select(*TICKET_COLUMNS))
+
+
 def latest_feed_state(feed: DataFrame) -> DataFrame:
     """Per integer ticket_id among accepted lines: the row with the greatest (exported_at, file_name, line_no)."""
-    rows = feed_rows_as_tickets(validated_lines(feed).where(F.col("reason").isNull()))
-    rows = rows.where(F.col("ticket_id").isNotNull())
-    others = [c for c in TICKET_COLUMNS if c != "ticket_id"]
-    latest = (rows.groupBy("ticket_id")
-              .agg(F.max_by(F.struct(*others), F.struct(*ORDER_KEY)).alias("r")))
-    return latest.select("ticket_id", *[F.col(f"r.{c}").alias(c) for c in others])
+    lines = missing_as_null(feed)
+    accepted = lines.where(rejection_reason(F.col("created_at"), F.col("ticket_date")).isNull())
+    rows = feed_rows_as_tickets(accepted).where(F.col("ticket_id").isNotNull())
+    return latest_rows(rows)
 
 
 def merge_latest(tickets: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace every ticket row whose id has a newer exported state; collapse exact repeats elsewhere.
 
-    Ticket and feed rows meet in one shuffle by ticket_id: a window flags ids
-    that have a feed row, and the following de-duplication reuses the same
-    partitioning (its keys include ticket_id), so the history is shuffled once.
-    Rows without an id would all hash to one partition, so they are
+    Ticket rows meet the feed ids in an anti-join by ticket_id; the following
+    de-duplication groups by keys that include ticket_id, so it reuses the
+    join's partitioning and the history is shuffled once (adaptive execution
+    broadcasts the feed ids instead when they are small).  Rows without an id
+    would all hash to one partition, so they skip the join and are
     de-duplicated on their own, spread over all their columns.
     """
     with_id = F.col("ticket_id").isNotNull()
-    both = (tickets.where(with_id).select(*TICKET_COLUMNS).withColumn("from_feed", F.lit(False))
-            .unionByName(latest.select(*TICKET_COLUMNS).withColumn("from_feed", F.lit(True))))
-    fed = F.max(F.col("from_feed").cast("int")).over(Window.partitionBy("ticket_id")) == 1
-    kept = (both.withColumn("fed", fed).where(F.col("from_feed") | ~F.col("fed"))
-            .select(*TICKET_COLUMNS).dropDuplicates())
-    return kept.unionByName(tickets.where(~with_id).select(*TICKET_COLUMNS).dropDuplicates())
+    kept = (tickets.where(with_id).select(*TICKET_COLUMNS)
+            .join(latest.select("ticket_id"), on="ticket_id", how="left_anti")
+            .dropDuplicates())
+    no_id = tickets.where(~with_id).select(*TICKET_COLUMNS).dropDuplicates()
+    return kept.unionByName(latest.select(*TICKET_COLUMNS)).unionByName(no_id)
 
 
 def upsert_ticket_history(tickets: DataFrame, feed: DataFrame) -> DataFrame:
