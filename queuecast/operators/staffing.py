@@ -6,20 +6,23 @@ and weekday (weeks are picked over all hours, then the hour is applied).
 
 Plan of the job, for every cell at once:
 
-1. ``cell_detail``: ONE aggregation of the served tickets per (location, queue,
-   weekday, week, hour, date, staff) with row counts and the sums and counts of
-   wait and service minutes.  It combines map-side, so only aggregates shuffle.
-2. ``recent_weeks``: the distinct (location, queue, weekday, week) rows of that
-   aggregate are ranked per group (a window over weeks, never over tickets);
-   the aggregate is semi-joined to the four latest and rolled up per (cell,
-   date): rows, distinct staff, sums.  Every baseline derives from it.
+1. The chosen weeks: distinct (location, queue, weekday, week) rows of the
+   served tickets, ranked per group by a window over those rows (never over
+   tickets), four kept.  They are checkpointed and counted; at most four per
+   group, they are normally broadcast.
+2. ``cell_date_stats``: served tickets are filtered by the broadcast weeks
+   map-side and aggregated ONCE per (cell, ticket_date): row count, distinct
+   staff, sums and counts of wait and service minutes.  Every baseline derives
+   from it.  Should the weeks ever be too many to broadcast, tickets are
+   pre-aggregated per (cell, week, date, staff) first (``cell_detail``) and only
+   aggregates meet the weeks.
 3. ``cell_rates``: per cell, pooled mean wait and service minutes (sums over
    sums, i.e. over tickets), mean arrivals and mean staff over dated groups.
-
-``recent_history`` (the ticket rows themselves) semi-joins the tickets to the
-chosen weeks; that side is small and adaptive execution broadcasts it.
 4. The staff search is a per-row ``aggregate`` over ``sequence(1, max_staff)``
    carrying the Erlang B recurrence: no explode, no window, no shuffle.
+
+The backtest re-uses ``cell_detail``: each pre-aggregated row is fanned out to
+the few as-of weeks whose history contains it.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from queuecast.functions.calendar import hour_label
 from queuecast.functions.rounding import round_half_even
 from queuecast.operators.common import is_done, not_null, service_minutes, wait
 from queuecast.schema import CELL
+from queuecast.storage import BROADCAST_MAX_ROWS, materialize_small
 
 GROUP = ["location_name", "queue_name", "day_of_week"]
 HISTORY_WEEKS = 4
@@ -44,13 +48,27 @@ PLAN_COLUMNS = CELL + ["hour_label", "avg_wait", "service_rate", "arrival_rate",
                        "min_staff", "optimal_staff", "expected_wait_mins", "plan_status"]
 
 
+def _chosen_weeks(t: DataFrame, weeks: int) -> DataFrame:
+    """The ``weeks`` latest distinct weeks per location, queue and weekday, from a narrow scan.
+
+    The window runs over distinct (group, week) rows, never over tickets.
+    """
+    return (t.where(is_done() & not_null(*GROUP, "week_start")).select(*GROUP, "week_start").distinct()
+            .withColumn("r", F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.col("week_start").desc())))
+            .where(F.col("r") <= weeks).drop("r"))
+
+
 def recent_history(t: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """Served tickets in the ``weeks`` latest distinct weeks of each location, queue and weekday."""
+    """Served tickets in the ``weeks`` latest distinct weeks of each location, queue and weekday.
+
+    The chosen weeks (at most ``weeks`` per group) are materialised and, when
+    their checked size allows, broadcast, so ticket rows are filtered map-side
+    without a shuffle; otherwise adaptive execution picks the join.
+    """
+    chosen, small = materialize_small(_chosen_weeks(t, weeks))
     done = t.where(is_done() & not_null(*GROUP))
-    ranked = (done.where(F.col("week_start").isNotNull()).select(*GROUP, "week_start").distinct()
-              .withColumn("r", F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.col("week_start").desc())))
-              .where(F.col("r") <= weeks).drop("r"))
-    return done.join(ranked, on=GROUP + ["week_start"], how="left_semi").select(*t.columns)
+    return done.join(F.broadcast(chosen) if small else chosen, on=GROUP + ["week_start"],
+                     how="left_semi").select(*t.columns)
 
 
 def cell_detail(t: DataFrame, require_group: bool = True) -> DataFrame:
@@ -72,13 +90,6 @@ def cell_detail(t: DataFrame, require_group: bool = True) -> DataFrame:
                  F.sum(svc).alias("svc_sum"), F.count(svc).alias("svc_n")))
 
 
-def recent_weeks(detail: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """The ``weeks`` latest distinct weeks of each location, queue and weekday (a window over weeks, not tickets)."""
-    return (detail.select(*GROUP, "week_start").distinct()
-            .withColumn("r", F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.col("week_start").desc())))
-            .where(F.col("r") <= weeks).drop("r"))
-
-
 def roll_up_dates(detail: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
     """Per ``keys`` and ticket_date (NULL date included): rows, distinct staff, wait and service sums and counts."""
     return (detail.where(F.col("hour").isNotNull())
@@ -88,13 +99,28 @@ def roll_up_dates(detail: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
                  F.sum("svc_sum").alias("svc_sum"), F.sum("svc_n").alias("svc_n")))
 
 
-def cell_date_stats(t: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """Per cell and ticket_date of the recent history: rows, distinct staff, wait and service sums and counts."""
+def cell_date_stats(t: DataFrame, weeks: int = HISTORY_WEEKS,
+                    broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Per cell and ticket_date of the recent history: rows, distinct staff, wait and service sums and counts.
+
+    With the chosen weeks small enough to broadcast (the usual case: four per
+    location, queue and weekday), served tickets are filtered map-side and
+    aggregated straight to (cell, date).  Otherwise tickets are pre-aggregated
+    first and only aggregates meet the weeks, in an inner join on unique keys
+    (a semi-join would be pushed below the aggregation onto ticket rows).
+    """
+    chosen, small = materialize_small(_chosen_weeks(t, weeks), broadcast_max_rows)
+    if small:
+        history = (t.where(is_done() & not_null(*GROUP))
+                   .join(F.broadcast(chosen), on=GROUP + ["week_start"], how="left_semi"))
+        svc, w = service_minutes(t), wait()
+        return (history.where(F.col("hour").isNotNull())
+                .groupBy(*CELL, "ticket_date")
+                .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("staff").alias("staff_count"),
+                     F.sum(w).alias("wait_sum"), F.count(w).alias("wait_n"),
+                     F.sum(svc).alias("svc_sum"), F.count(svc).alias("svc_n")))
     detail = cell_detail(t)
-    # An inner join on unique (group, week) rows, not a semi-join: Catalyst would
-    # push a semi-join below the aggregation and filter raw tickets instead.
-    recent = detail.join(recent_weeks(detail, weeks), on=GROUP + ["week_start"], how="inner")
-    return roll_up_dates(recent)
+    return roll_up_dates(detail.join(chosen, on=GROUP + ["week_start"], how="inner"))
 
 
 def _service_rate(mean_service_mins):

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -41,3 +43,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Largest derived key table that is broadcast to every task (about 10 MB of keys).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Checkpoint a derived key table in the shared folder and tell whether it is small enough to broadcast.
+
+    The table is computed once (the checkpoint cuts its lineage, so the join
+    that uses it does not recompute it), and its row count is the checked size.
+    """
+    shared_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return stored, stored.limit(max_rows + 1).count() <= max_rows

@@ -89,3 +89,11 @@ def test_approximate_statistics_meet_their_bounds(spark, data_root, sf):
         g = exact.get_group(key)
         assert r.visits == len(g)
         assert abs(r.customers - g.customer_id.dropna().nunique()) <= 0.05 * g.customer_id.dropna().nunique()
+
+
+def test_baselines_without_broadcast_match(spark, data_root):
+    t = tables.tickets(spark, f"{data_root}/odd")
+    broadcast = staffing.cell_rates(staffing.cell_date_stats(t))
+    shuffled = staffing.cell_rates(staffing.cell_date_stats(t, broadcast_max_rows=1))
+    ok, why = same_rows(spark_rows(shuffled)[1], spark_rows(broadcast.select(*shuffled.columns))[1])
+    assert ok, why
