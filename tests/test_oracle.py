@@ -9,7 +9,7 @@ from tests.compare import duck_rows, same_rows, spark_rows
 from tests.oracle_cases import CASES
 
 TABLES = ["tickets", "ticket_feed", "roster", "queue_scenarios", "staffing_requests"]
-SCALES = ["sf0.001", "sf0.01"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.fixture(scope="module")
