@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.operators.common import is_done, not_null, wait
+from queuecast.storage import materialize_small
 
 
 def _week_totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -29,10 +30,12 @@ def latest_weeks(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     week_start, recency (1 latest, 2 previous), total rows, completed rows,
     median wait of completed rows and peak initial position over all rows.
 
-    Over the whole table the two weeks are found first from the narrow
-    ``week_start`` column and broadcast (two rows at most), so only their rows
-    are aggregated.  Per scope, every (scope, week) is aggregated with map-side
-    combining and the two latest are kept: no join against the ticket rows.
+    The two weeks are found first from the narrow ``week_start`` (and scope)
+    columns, so only their rows are aggregated and the exact medians cover two
+    weeks, not the history.  Over the whole table that is two rows, broadcast.
+    Per scope it is two rows per scope, checkpointed and counted: broadcast
+    when small, else every (scope, week) is aggregated with map-side combining
+    and the latest two are kept, so ticket rows are never shuffled for a join.
     """
     by = list(by)
     rows = t.where(not_null("week_start", *by))
@@ -43,7 +46,14 @@ def latest_weeks(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         totals = _week_totals(rows.join(F.broadcast(top), on="week_start", how="inner"), ["recency"])
     else:
         rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("week_start").desc()))
-        totals = _week_totals(rows, by).withColumn("recency", rank).where(F.col("recency") <= 2)
+        top = (rows.select(*by, "week_start").distinct()
+               .withColumn("recency", rank).where(F.col("recency") <= 2))
+        top, small = materialize_small(top)
+        if small:
+            totals = _week_totals(rows.join(F.broadcast(top), on=by + ["week_start"], how="inner"),
+                                  by + ["recency"])
+        else:
+            totals = _week_totals(rows, by).join(top, on=by + ["week_start"], how="inner")
     return totals.select(*by, "week_start", F.col("recency").cast("int").alias("recency"),
                          "total", "completed", "median_wait", "peak_position")
 
