@@ -147,23 +147,34 @@ def cell_baselines(t: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
     return cell_rates(cell_date_stats(t, weeks))
 
 
-def wait_baseline(t: DataFrame) -> DataFrame:
-    """Per cell: mean wait over tickets, rounded to whole minutes (halves to even)."""
+def wait_baseline(t: DataFrame, daily: bool = False) -> DataFrame:
+    """Per cell: mean wait over tickets, rounded to whole minutes (halves to even).
+
+    ``daily``: the per-date series instead, rounded to one decimal.
+    """
+    if daily:
+        return wait_baseline_daily(t)
     return cell_baselines(t).select(*CELL, "avg_wait")
 
 
-def service_rate(t: DataFrame) -> DataFrame:
-    """Per cell: 60 / mean service minutes, rounded to one decimal."""
+def service_rate(t: DataFrame, daily: bool = False) -> DataFrame:
+    """Per cell: 60 / mean service minutes, rounded to one decimal (``daily``: per date)."""
+    if daily:
+        return service_rate_daily(t)
     return cell_baselines(t).select(*CELL, "service_rate")
 
 
-def arrival_rate(t: DataFrame) -> DataFrame:
-    """Per cell: mean served arrivals per (date, hour) over the dates with any."""
+def arrival_rate(t: DataFrame, daily: bool = False) -> DataFrame:
+    """Per cell: mean served arrivals per (date, hour) over the dates with any (``daily``: the counts)."""
+    if daily:
+        return arrival_rate_daily(t)
     return cell_baselines(t).select(*CELL, "arrival_rate").where(F.col("arrival_rate").isNotNull())
 
 
-def staff_level(t: DataFrame) -> DataFrame:
-    """Per cell: mean distinct staff per (date, hour) over the dates with tickets."""
+def staff_level(t: DataFrame, daily: bool = False) -> DataFrame:
+    """Per cell: mean distinct staff per (date, hour) over the dates with tickets (``daily``: the counts)."""
+    if daily:
+        return staff_level_daily(t)
     return cell_baselines(t).select(*CELL, "staff_level").where(F.col("staff_level").isNotNull())
 
 

@@ -103,13 +103,23 @@ def rejection_reason(created_at: Column, ticket_date: Column) -> Column:
             .when(bad_date, F.lit("bad_ticket_date")))
 
 
-def prepare_tickets(raw: DataFrame) -> DataFrame:
-    """Typed tickets from ``read_tickets`` output; rows with a bad creation time or date are dropped.
-
-    Repeats are kept.  ``hour`` and ``day_of_week`` are taken as given.
+def prepare_tickets(raw: DataFrame, strict: bool = True, derive_calendar: bool = False) -> DataFrame:
+    """Typed tickets from ``read_tickets`` output.
+
+    ``strict``: rows whose creation time or ticket date is present but invalid
+    are dropped (``quarantine_ticket_feed`` lists them with the reason);
+    otherwise those values just become NULL.  Repeats are kept.  ``hour`` and
+    ``day_of_week`` are taken as given; with ``derive_calendar`` a NULL one is
+    filled from ``created_at``, for exports that do not carry them.
     """
-    return (raw.where(rejection_reason(F.col("created_at"), F.col("ticket_date")).isNull())
-            .select(typed_ticket_columns()))
+    rows = raw.where(rejection_reason(F.col("created_at"), F.col("ticket_date")).isNull()) if strict else raw
+    typed = rows.select(typed_ticket_columns())
+    if derive_calendar:
+        typed = typed.withColumns({
+            "hour": F.coalesce(F.col("hour"), F.hour("created_at")),
+            "day_of_week": F.coalesce(F.col("day_of_week"), F.date_format("created_at", "EEEE")),
+        })
+    return typed
 
 
 __all__ = ["read_tickets", "prepare_tickets", "read_text_export", "typed_ticket_columns",

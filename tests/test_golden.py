@@ -120,3 +120,21 @@ def test_roster(slots):
     assert grid["13:30 - 14:00"].friday == "Cy" and grid["13:30 - 14:00"].monday == ""
     assert rows(roster.slots_by_queue(slots), "queue_name", "slots") == [("Coaching", 4), ("Front", 3)]
     assert [r.slots for r in roster.slots_by_day(slots).orderBy("day_num").collect()] == [3, 1, 1, 0, 1, 1, 0]
+
+
+def test_prepare_modes(spark):
+    from queuecast.sources.tickets import prepare_tickets
+    from queuecast.schema import TEXT_TICKET_SCHEMA, TICKET_COLUMNS
+    # Made-up export rows: one valid, one with an impossible date, one without hour and weekday.
+    base = dict.fromkeys(TICKET_COLUMNS)
+    rows = [dict(base, ticket_id="1", created_at="2024-01-01 09:30:00", ticket_date="2024-01-01", hour="9",
+                 day_of_week="Monday", service_mins=" 12.5 ", wait_mins="1,5"),
+            dict(base, ticket_id="2", created_at="2024-02-30 09:30:00", ticket_date="2024-02-30"),
+            dict(base, ticket_id="3", created_at="2024-01-02 14:05:00", ticket_date="2024-01-02")]
+    raw = spark.createDataFrame([tuple(r[c] for c in TICKET_COLUMNS) for r in rows], TEXT_TICKET_SCHEMA)
+    strict = {r.ticket_id: r for r in prepare_tickets(raw).collect()}
+    assert set(strict) == {1, 3} and strict[1].service_mins == 12.5 and strict[1].wait_mins is None
+    assert strict[3].hour is None
+    lenient = {r.ticket_id: r for r in prepare_tickets(raw, strict=False, derive_calendar=True).collect()}
+    assert lenient[2].created_at is None and lenient[2].ticket_date is None
+    assert (lenient[3].hour, lenient[3].day_of_week) == (14, "Tuesday")
