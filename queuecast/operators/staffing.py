@@ -48,26 +48,38 @@ PLAN_COLUMNS = CELL + ["hour_label", "avg_wait", "service_rate", "arrival_rate",
                        "min_staff", "optimal_staff", "expected_wait_mins", "plan_status"]
 
 
-def _chosen_weeks(t: DataFrame, weeks: int) -> DataFrame:
-    """The ``weeks`` latest distinct weeks per location, queue and weekday, from a narrow scan.
+def _group_keys(keys: Sequence[str]) -> list[str]:
+    unknown = [k for k in keys if k not in CELL]
+    if unknown:
+        raise ValueError(f"cell keys must be among {CELL}, not {unknown}")
+    return [k for k in GROUP if k in keys]
+
+
+def _chosen_weeks(t: DataFrame, weeks: int, group: Sequence[str] = GROUP) -> DataFrame:
+    """The ``weeks`` latest distinct weeks per ``group`` (location, queue, weekday), from a narrow scan.
 
     The window runs over distinct (group, week) rows, never over tickets.
     """
-    return (t.where(is_done() & not_null(*GROUP, "week_start")).select(*GROUP, "week_start").distinct()
-            .withColumn("r", F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.col("week_start").desc())))
+    return (t.where(is_done() & not_null(*group, "week_start")).select(*group, "week_start").distinct()
+            .withColumn("r", F.row_number().over(Window.partitionBy(*group).orderBy(F.col("week_start").desc())))
             .where(F.col("r") <= weeks).drop("r"))
 
 
-def recent_history(t: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
+def recent_history(t: DataFrame, weeks: int = HISTORY_WEEKS, keys: Sequence[str] = CELL) -> DataFrame:
     """Served tickets in the ``weeks`` latest distinct weeks of each location, queue and weekday.
 
-    The chosen weeks (at most ``weeks`` per group) are materialised and, when
-    their checked size allows, broadcast, so ticket rows are filtered map-side
-    without a shuffle; otherwise adaptive execution picks the join.
+    ``keys`` names the cell's key columns; leaving the weekday out drops the
+    week limit, leaving others out pools over them.  The chosen weeks (at most
+    ``weeks`` per group) are materialised and, when their checked size allows,
+    broadcast, so ticket rows are filtered map-side without a shuffle;
+    otherwise adaptive execution picks the join.
     """
-    chosen, small = materialize_small(_chosen_weeks(t, weeks))
-    done = t.where(is_done() & not_null(*GROUP))
-    return done.join(F.broadcast(chosen) if small else chosen, on=GROUP + ["week_start"],
+    group = _group_keys(keys)
+    done = t.where(is_done() & not_null(*group))
+    if "day_of_week" not in keys:
+        return done
+    chosen, small = materialize_small(_chosen_weeks(t, weeks, group))
+    return done.join(F.broadcast(chosen) if small else chosen, on=group + ["week_start"],
                      how="left_semi").select(*t.columns)
 
 
@@ -99,8 +111,15 @@ def roll_up_dates(detail: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
                  F.sum("svc_sum").alias("svc_sum"), F.sum("svc_n").alias("svc_n")))
 
 
+def _history_measures(t: DataFrame):
+    svc, w = service_minutes(t), wait()
+    return [F.count(F.lit(1)).alias("rows"), F.count_distinct("staff").alias("staff_count"),
+            F.sum(w).alias("wait_sum"), F.count(w).alias("wait_n"),
+            F.sum(svc).alias("svc_sum"), F.count(svc).alias("svc_n")]
+
+
 def cell_date_stats(t: DataFrame, weeks: int = HISTORY_WEEKS,
-                    broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                    broadcast_max_rows: int = BROADCAST_MAX_ROWS, keys: Sequence[str] = CELL) -> DataFrame:
     """Per cell and ticket_date of the recent history: rows, distinct staff, wait and service sums and counts.
 
     With the chosen weeks small enough to broadcast (the usual case: four per
@@ -108,17 +127,22 @@ def cell_date_stats(t: DataFrame, weeks: int = HISTORY_WEEKS,
     aggregated straight to (cell, date).  Otherwise tickets are pre-aggregated
     first and only aggregates meet the weeks, in an inner join on unique keys
     (a semi-join would be pushed below the aggregation onto ticket rows).
+
+    With other ``keys`` than the full cell, rows are grouped per (keys,
+    location, queue, date, hour) as arrivals are always counted per location,
+    queue, date and hour; ``cell_rates`` then pools them per ``keys``.
     """
+    keys = list(keys)
+    if keys != CELL:
+        unit = [k for k in CELL if k in keys or k != "day_of_week"]
+        history = recent_history(t, weeks, keys).where(not_null(*keys))
+        return history.groupBy(*unit, "ticket_date").agg(*_history_measures(t))
     chosen, small = materialize_small(_chosen_weeks(t, weeks), broadcast_max_rows)
     if small:
         history = (t.where(is_done() & not_null(*GROUP))
                    .join(F.broadcast(chosen), on=GROUP + ["week_start"], how="left_semi"))
-        svc, w = service_minutes(t), wait()
         return (history.where(F.col("hour").isNotNull())
-                .groupBy(*CELL, "ticket_date")
-                .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("staff").alias("staff_count"),
-                     F.sum(w).alias("wait_sum"), F.count(w).alias("wait_n"),
-                     F.sum(svc).alias("svc_sum"), F.count(svc).alias("svc_n")))
+                .groupBy(*CELL, "ticket_date").agg(*_history_measures(t)))
     detail = cell_detail(t)
     return roll_up_dates(detail.join(chosen, on=GROUP + ["week_start"], how="inner"))
 
@@ -129,8 +153,12 @@ def _service_rate(mean_service_mins):
 
 
 def cell_rates(daily: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
-    """Per cell: avg_wait (whole minutes), service_rate (one decimal), arrival_rate and staff_level."""
-    dated = F.col("ticket_date").isNotNull()
+    """Per cell: avg_wait (whole minutes), service_rate (one decimal), arrival_rate and staff_level.
+
+    Wait and service minutes pool every row; arrivals and staff average the
+    (location, queue, date, hour) groups with all four known.
+    """
+    dated = not_null("ticket_date", *[k for k in ("location_name", "queue_name", "hour") if k in daily.columns])
     pooled = (daily.groupBy(*keys)
               .agg(F.try_divide(F.sum("wait_sum"), F.sum("wait_n")).alias("mean_wait"),
                    F.try_divide(F.sum("svc_sum"), F.sum("svc_n")).alias("mean_svc"),
@@ -142,9 +170,10 @@ def cell_rates(daily: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
                          "arrival_rate", "staff_level")
 
 
-def cell_baselines(t: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """All four baselines per cell, from one pre-aggregation of the served tickets."""
-    return cell_rates(cell_date_stats(t, weeks))
+def cell_baselines(t: DataFrame, weeks: int = HISTORY_WEEKS, keys: Sequence[str] = CELL) -> DataFrame:
+    """All four baselines per cell (per ``keys``), from one aggregation of the recent history."""
+    keys = list(keys)
+    return cell_rates(cell_date_stats(t, weeks, keys=keys), keys)
 
 
 def wait_baseline(t: DataFrame, daily: bool = False) -> DataFrame:
@@ -238,12 +267,18 @@ def plan_from_rates(rates: DataFrame, sla_mins=DEFAULT_SLA_MINS, max_staff=DEFAU
 
 
 def staffing_plan(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS, max_staff: int = DEFAULT_MAX_STAFF,
-                  model: str = "bound") -> DataFrame:
-    """For every cell: baselines, hour label, min_staff and the fewest staff meeting the target."""
+                  model: str = "bound", keys: Sequence[str] = CELL) -> DataFrame:
+    """For every cell: baselines, hour label, min_staff and the fewest staff meeting the target.
+
+    ``keys`` may leave cell keys out to pool over them (no weekday: no week limit).
+    """
     if model not in queueing.MODELS:
         raise ValueError(f"model must be one of {queueing.MODELS}")
-    plan = plan_from_rates(cell_baselines(t), sla_mins, max_staff, model)
-    return plan.withColumn("hour_label", hour_label(F.col("hour"))).select(*PLAN_COLUMNS)
+    keys = list(keys)
+    plan = plan_from_rates(cell_baselines(t, keys=keys), sla_mins, max_staff, model, keys)
+    label = hour_label(F.col("hour")) if "hour" in keys else F.lit(None).cast("string")
+    columns = [c for c in PLAN_COLUMNS if c not in CELL or c in keys]
+    return plan.withColumn("hour_label", label).select(*columns)
 
 
 def staffing_curve(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS, max_staff: int = DEFAULT_MAX_STAFF,

@@ -20,18 +20,27 @@ def service_minutes(s):
 
 
 def rates(done: pd.DataFrame, loc, queue, day, hour):
-    """(arrival_rate, service_rate) of a cell from served tickets, None where undefined."""
-    g = done[(done.location_name == loc) & (done.queue_name == queue) & (done.day_of_week == day)
-             & done.week_start.notna()]
-    weeks = sorted(g.week_start.unique(), reverse=True)[:WEEKS]
-    hist = g[g.week_start.isin(weeks) & (g.hour == hour)]
+    """(arrival_rate, service_rate) of a cell from served tickets, None where undefined.
+
+    A key given as None is not filtered on; without a weekday there is no week limit.
+    """
+    g = done
+    for col, value in (("location_name", loc), ("queue_name", queue), ("day_of_week", day)):
+        if value is not None:
+            g = g[g[col] == value]
+    if day is not None:
+        g = g[g.week_start.notna()]
+        weeks = sorted(g.week_start.unique(), reverse=True)[:WEEKS]
+        g = g[g.week_start.isin(weeks)]
+    hist = g[g.hour == hour] if hour is not None else g
     if hist.empty:
         return None, None
     svc = [v for v in (service_minutes(s) for s in hist.service_mins) if v is not None]
     mean = sum(svc) / len(svc) if svc else None
     mu = float(np.rint(60.0 / mean * 10) / 10) if mean else None
-    dated = hist[hist.ticket_date.notna()]
-    lam = float(dated.groupby("ticket_date").size().mean()) if not dated.empty else None
+    dated = hist.dropna(subset=["location_name", "queue_name", "ticket_date", "hour"])
+    counts = dated.groupby(["location_name", "queue_name", "ticket_date", "hour"]).size()
+    lam = float(counts.mean()) if len(counts) else None
     return lam, mu
 
 

@@ -97,3 +97,19 @@ def test_baselines_without_broadcast_match(spark, data_root):
     shuffled = staffing.cell_rates(staffing.cell_date_stats(t, broadcast_max_rows=1))
     ok, why = same_rows(spark_rows(shuffled)[1], spark_rows(broadcast.select(*shuffled.columns))[1])
     assert ok, why
+
+
+@pytest.mark.parametrize("keys", [["queue_name", "day_of_week", "hour"], ["location_name", "queue_name", "hour"]])
+def test_plan_over_fewer_keys_matches_cell_model(spark, data_root, keys):
+    d = f"{data_root}/sf0.01"
+    plan = staffing.staffing_plan(tables.tickets(spark, d), keys=keys).collect()
+    t = pd.read_parquet(f"{d}/tickets.parquet")
+    done = t[t.status == "Completed"]
+    assert plan
+    for r in plan:
+        args = {k: (r[k] if k in keys else None) for k in ("location_name", "queue_name", "day_of_week", "hour")}
+        lam, mu = plan_model.rates(done, args["location_name"], args["queue_name"], args["day_of_week"], args["hour"])
+        lowest, best, wait, status = plan_model.plan(lam, mu, 15, 49, "bound")
+        assert (r.plan_status, r.min_staff, r.optimal_staff) == (status, lowest, best), (args, lam, mu)
+        if lam is not None:
+            assert r.arrival_rate == pytest.approx(lam) and r.service_rate == pytest.approx(mu)
