@@ -31,6 +31,18 @@ def completion_hour(df: DataFrame) -> Column:
     return F.hour("completed_at")
 
 
+def distinct_count(c) -> Column:
+    """Exact number of distinct non-null values, for small domains such as staff handles or hours.
+
+    ``count_distinct`` next to other aggregates makes Spark re-aggregate per
+    (group, value) and keep every other aggregate's buffer per pair, which is
+    costly beside an exact median.  A set per group is bounded by the number of
+    distinct values (the staff roster, 24 hours), not by the number of rows,
+    and merges map-side.
+    """
+    return F.size(F.collect_set(c)).cast("bigint")
+
+
 def not_null(*names: str) -> Column:
     cond = F.lit(True)
     for n in names:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.operators.common import is_done, not_null, wait
+from queuecast.operators.common import distinct_count, is_done, not_null, wait
 from queuecast.storage import materialize_small
 
 
@@ -135,7 +135,7 @@ def weekly_trend(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     by = list(by)
     return (t.where(is_done() & not_null("week_start", *by))
             .groupBy(*by, "week_start")
-            .agg(F.count_distinct("staff").alias("staff_count"),
+            .agg(distinct_count("staff").alias("staff_count"),
                  F.count(F.lit(1)).alias("volume"),
                  F.median(wait()).alias("median_wait")))
 

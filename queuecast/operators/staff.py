@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.bands import workload_band
 from queuecast.functions.rounding import round_half_even
-from queuecast.operators.common import is_done, not_null, service_minutes, wait
+from queuecast.operators.common import distinct_count, is_done, not_null, service_minutes, wait
 
 HOURS = list(range(24))
 HOUR_COLUMNS = [f"h{h:02d}" for h in HOURS]
@@ -40,7 +40,7 @@ def staff_summary(t: DataFrame) -> DataFrame:
     """
     return (_served_by_staff(t).groupBy("staff")
             .agg(F.count("ticket_id").alias("tickets"),
-                 F.try_divide(F.count("hour"), F.count_distinct("hour")).alias("per_hour"),
+                 F.try_divide(F.count("hour"), distinct_count("hour")).alias("per_hour"),
                  F.avg(service_minutes(t)).alias("svc"))
             .select("staff", "tickets",
                     round_half_even(F.col("per_hour"), 1).alias("avg_tickets_per_hour"),
@@ -58,7 +58,7 @@ def supply_demand(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     by = list(by)
     return (t.where(is_done() & not_null("day_of_week", "hour", *by))
             .groupBy(*by, "day_of_week", "hour")
-            .agg(F.count_distinct("staff").alias("staff_count"),
+            .agg(distinct_count("staff").alias("staff_count"),
                  F.count(F.lit(1)).alias("ticket_count"),
                  F.median(wait()).alias("median_wait"))
             .where(F.col("staff_count") > 0)

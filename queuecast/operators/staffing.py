@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from queuecast.functions import queueing
 from queuecast.functions.calendar import hour_label
 from queuecast.functions.rounding import round_half_even
-from queuecast.operators.common import is_done, not_null, service_minutes, wait
+from queuecast.operators.common import distinct_count, is_done, not_null, service_minutes, wait
 from queuecast.schema import CELL
 from queuecast.storage import BROADCAST_MAX_ROWS, materialize_small
 
@@ -106,14 +106,14 @@ def roll_up_dates(detail: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
     """Per ``keys`` and ticket_date (NULL date included): rows, distinct staff, wait and service sums and counts."""
     return (detail.where(F.col("hour").isNotNull())
             .groupBy(*keys, "ticket_date")
-            .agg(F.sum("rows").alias("rows"), F.count_distinct("staff").alias("staff_count"),
+            .agg(F.sum("rows").alias("rows"), distinct_count("staff").alias("staff_count"),
                  F.sum("wait_sum").alias("wait_sum"), F.sum("wait_n").alias("wait_n"),
                  F.sum("svc_sum").alias("svc_sum"), F.sum("svc_n").alias("svc_n")))
 
 
 def _history_measures(t: DataFrame):
     svc, w = service_minutes(t), wait()
-    return [F.count(F.lit(1)).alias("rows"), F.count_distinct("staff").alias("staff_count"),
+    return [F.count(F.lit(1)).alias("rows"), distinct_count("staff").alias("staff_count"),
             F.sum(w).alias("wait_sum"), F.count(w).alias("wait_n"),
             F.sum(svc).alias("svc_sum"), F.count(svc).alias("svc_n")]
 

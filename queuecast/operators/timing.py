@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.functions.calendar import weekday_number
-from queuecast.operators.common import completion_hour, is_done, not_null, wait
+from queuecast.operators.common import distinct_count, completion_hour, is_done, not_null, wait
 from queuecast.schema import WEEKDAYS
 
 WORKDAYS = WEEKDAYS[:5]
@@ -55,7 +55,7 @@ def hourly_flow(t: DataFrame, by: Sequence[str] = (), all_hours: bool = False) -
     arrival = F.col("arrival")
     served_arrival = arrival & is_done()
     agg = (rows.groupBy(*by, F.col("h").alias("hour"))
-           .agg(F.count_distinct(F.when(served_arrival, F.col("staff"))).alias("staff_count"),
+           .agg(distinct_count(F.when(served_arrival, F.col("staff"))).alias("staff_count"),
                 F.count_if(served_arrival).alias("served"),
                 F.count_if(~arrival).alias("completed"),
                 F.median(F.when(served_arrival, wait())).alias("median_wait"),
@@ -106,7 +106,7 @@ def weekday_summary(t: DataFrame) -> DataFrame:
             .groupBy("day_of_week")
             .agg(F.avg(wait()).alias("avg_wait"),
                  F.count("ticket_id").alias("tickets"),
-                 F.count_distinct("staff").alias("staff_count"))
+                 distinct_count("staff").alias("staff_count"))
             .select("day_of_week", weekday_number(F.col("day_of_week")).alias("day_num"),
                     "avg_wait", "tickets", "staff_count"))
 
