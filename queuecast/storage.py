@@ -1,8 +1,9 @@
-"""Where jobs write their tables: a fresh folder per run under the cluster's shared checkpoint folder.
+"""Where jobs write their tables, and how small derived tables are sized before a broadcast.
 
-The shared folder is read from the session (``spark.checkpoint.dir``).  Only a
-local session without one gets a private temporary folder; on a cluster an
-unset folder is an error, because executors cannot share a machine-local path.
+Tables go to a fresh folder per run under the cluster's shared checkpoint
+folder, read from the session (``spark.checkpoint.dir``).  Only a local
+session without one gets a private temporary folder; on a cluster an unset
+folder is an error, because executors cannot share a machine-local path.
 Nothing here deletes anything: every run writes into a folder it creates.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,11 +52,12 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Checkpoint a derived key table in the shared folder and tell whether it is small enough to broadcast.
+    """Compute a derived key table once and tell whether it is small enough to broadcast.
 
-    The table is computed once (the checkpoint cuts its lineage, so the join
-    that uses it does not recompute it), and its row count is the checked size.
+    The table is persisted (memory, spilling to disk) and counted in one job:
+    the count is the checked size, and the join that uses it reads the stored
+    rows instead of recomputing them.  Lost blocks are recomputed from the
+    lineage, and persisting the same plan again reuses the stored copy.
     """
-    shared_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     return stored, stored.limit(max_rows + 1).count() <= max_rows
