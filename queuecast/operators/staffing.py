@@ -176,35 +176,35 @@ def cell_baselines(t: DataFrame, weeks: int = HISTORY_WEEKS, keys: Sequence[str]
     return cell_rates(cell_date_stats(t, weeks, keys=keys), keys)
 
 
-def wait_baseline(t: DataFrame, daily: bool = False) -> DataFrame:
+def wait_baseline(t: DataFrame, daily: bool = False, keys: Sequence[str] = CELL) -> DataFrame:
     """Per cell: mean wait over tickets, rounded to whole minutes (halves to even).
 
     ``daily``: the per-date series instead, rounded to one decimal.
     """
     if daily:
         return wait_baseline_daily(t)
-    return cell_baselines(t).select(*CELL, "avg_wait")
+    return cell_baselines(t, keys=keys).select(*keys, "avg_wait")
 
 
-def service_rate(t: DataFrame, daily: bool = False) -> DataFrame:
+def service_rate(t: DataFrame, daily: bool = False, keys: Sequence[str] = CELL) -> DataFrame:
     """Per cell: 60 / mean service minutes, rounded to one decimal (``daily``: per date)."""
     if daily:
         return service_rate_daily(t)
-    return cell_baselines(t).select(*CELL, "service_rate")
+    return cell_baselines(t, keys=keys).select(*keys, "service_rate")
 
 
-def arrival_rate(t: DataFrame, daily: bool = False) -> DataFrame:
+def arrival_rate(t: DataFrame, daily: bool = False, keys: Sequence[str] = CELL) -> DataFrame:
     """Per cell: mean served arrivals per (date, hour) over the dates with any (``daily``: the counts)."""
     if daily:
         return arrival_rate_daily(t)
-    return cell_baselines(t).select(*CELL, "arrival_rate").where(F.col("arrival_rate").isNotNull())
+    return cell_baselines(t, keys=keys).select(*keys, "arrival_rate").where(F.col("arrival_rate").isNotNull())
 
 
-def staff_level(t: DataFrame, daily: bool = False) -> DataFrame:
+def staff_level(t: DataFrame, daily: bool = False, keys: Sequence[str] = CELL) -> DataFrame:
     """Per cell: mean distinct staff per (date, hour) over the dates with tickets (``daily``: the counts)."""
     if daily:
         return staff_level_daily(t)
-    return cell_baselines(t).select(*CELL, "staff_level").where(F.col("staff_level").isNotNull())
+    return cell_baselines(t, keys=keys).select(*keys, "staff_level").where(F.col("staff_level").isNotNull())
 
 
 def _daily(t: DataFrame) -> DataFrame:
@@ -235,10 +235,11 @@ def staff_level_daily(t: DataFrame) -> DataFrame:
     return _daily(t).select(*CELL, "ticket_date", "staff_count")
 
 
-def min_staff(t: DataFrame) -> DataFrame:
+def min_staff(t: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
     """Per cell: arrival and (rounded) service rates and ceil(arrival_rate / service_rate)."""
-    r = cell_baselines(t)
-    return r.select(*CELL, "arrival_rate", "service_rate",
+    keys = list(keys)
+    r = cell_baselines(t, keys=keys)
+    return r.select(*keys, "arrival_rate", "service_rate",
                     queueing.min_staff(F.col("arrival_rate"), F.col("service_rate")).alias("min_staff"))
 
 
@@ -282,21 +283,22 @@ def staffing_plan(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS, max_staff: i
 
 
 def staffing_curve(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS, max_staff: int = DEFAULT_MAX_STAFF,
-                   model: str = "bound") -> DataFrame:
+                   model: str = "bound", keys: Sequence[str] = CELL) -> DataFrame:
     """Per cell, queue metrics for each staff count from min_staff up to the first meeting the target.
 
     Only cells with min_staff at most ``max_staff``; the run ends at ``max_staff``
     when no count meets the target.  Each cell expands to at most ``max_staff`` rows.
     """
-    r = min_staff(t).where(F.col("min_staff").isNotNull() & (F.col("min_staff") <= max_staff))
+    keys = list(keys)
+    r = min_staff(t, keys).where(F.col("min_staff").isNotNull() & (F.col("min_staff") <= max_staff))
     lam, mu = F.col("arrival_rate"), F.col("service_rate")
     found = queueing.first_staff_meeting_target(lam, mu, F.col("min_staff"), max_staff, sla_mins, model)
     last = F.coalesce(found["staff"], F.lit(max_staff))
-    rows = r.select(*CELL, "arrival_rate", "service_rate",
+    rows = r.select(*keys, "arrival_rate", "service_rate",
                     F.explode(F.sequence(F.col("min_staff"), last)).alias("staff"))
     m = queueing.queue_metrics(lam, mu, F.col("staff"), model)
-    return (rows.select(*CELL, F.col("staff").cast("int").alias("staff"), m.alias("m"))
-            .select(*CELL, "staff", "m.rho", "m.p_wait", "m.wait_mins", "m.status",
+    return (rows.select(*keys, F.col("staff").cast("int").alias("staff"), m.alias("m"))
+            .select(*keys, "staff", "m.rho", "m.p_wait", "m.wait_mins", "m.status",
                     queueing.meets_target(F.col("m"), sla_mins).alias("meets_sla")))
 
 
