@@ -22,10 +22,12 @@ again later with the same folders to continue.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,11 @@ from queuecast.sources.feed import LINE_KEY, missing_as_null, quarantine_ticket_
 from queuecast.sources.tickets import rejection_reason
 
 
+# The per-ticket state function runs in Python workers; shipping this module's
+# functions by value means workers need pandas and PySpark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @dataclass(frozen=True)
 class StreamFolders:
     """Sink and checkpoint folders of one streaming job, kept together under ``root``."""
