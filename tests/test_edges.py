@@ -98,6 +98,7 @@ def test_gap_between_weeks_uses_weeks_present(t):
 
 
 def test_requests_with_bad_fields(spark, t):
+    # Made-up planning-form requests: valid, no hour, unknown model, lowercase weekday, a repeat.
     req = spark.createDataFrame(
         [(1, None, "North", "Coaching", "Monday", 11, 15, None, None),
          (2, None, "North", "Coaching", "Monday", None, 15, None, None),
