@@ -35,228 +35,282 @@ def _slots(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ingest and scope -----------------------------------------------------------
 
 def read_tickets_report(spark, data_dir):
+    """Exported ticket rows, 23 columns as text, missing-value tokens as NULL."""
     return read_tickets(spark, tables.table_path(data_dir, "ticket_feed"), fmt="parquet")
 
 
 def prepare_tickets_report(spark, data_dir):
+    """Exported rows typed; rows with a bad creation time or date dropped; completion hour added."""
     return prepare_tickets(read_tickets_report(spark, data_dir))
 
 
 def scope_tickets_report(spark, data_dir):
+    """Tickets of one location and queue, every week and status."""
     return scope.scope_tickets(_t(spark, data_dir), DASHBOARD_LOCATION, DASHBOARD_QUEUE)
 
 
 def completed_tickets_report(spark, data_dir):
+    """Served tickets (status exactly 'Completed')."""
     return scope.completed_tickets(_t(spark, data_dir))
 
 
 def filter_options_report(spark, data_dir):
+    """Cascading filter choices: locations, the location's queues, and their weeks."""
     return scope.filter_options(_t(spark, data_dir), DASHBOARD_LOCATION, DASHBOARD_QUEUE)
 
 
 def data_period_report(spark, data_dir):
+    """Latest week and first and last creation dates."""
     return scope.data_period(_t(spark, data_dir))
 
 
 # Overview -------------------------------------------------------------------
 
 def latest_weeks_report(spark, data_dir):
+    """Totals of the latest and previous week present: rows, served, median wait, peak position."""
     return overview.latest_weeks(_t(spark, data_dir))
 
 
 def kpi_completed_report(spark, data_dir):
+    """Served tickets in the latest week, the previous week and the percent change."""
     return overview.kpi_completed(_t(spark, data_dir))
 
 
 def kpi_completion_rate_report(spark, data_dir):
+    """Share served in the latest week and the change in percentage points."""
     return overview.kpi_completion_rate(_t(spark, data_dir))
 
 
 def kpi_median_wait_report(spark, data_dir):
+    """Median wait of served tickets in the latest week and the change in minutes."""
     return overview.kpi_median_wait(_t(spark, data_dir))
 
 
 def kpi_peak_queue_report(spark, data_dir):
+    """Longest queue on arrival in the latest week and the percent change."""
     return overview.kpi_peak_queue(_t(spark, data_dir))
 
 
 def kpi_scorecard_by_scope_report(spark, data_dir):
+    """Latest and previous week KPIs for every location and queue."""
     return overview.kpi_scorecard_by_scope(_t(spark, data_dir))
 
 
 def weekly_trend_report(spark, data_dir):
+    """Per week: distinct staff, served volume and median wait."""
     return overview.weekly_trend(_t(spark, data_dir))
 
 
 def weekly_trend_by_location_report(spark, data_dir):
+    """The weekly trend for every location."""
     return overview.weekly_trend(_t(spark, data_dir), by=["location_name"])
 
 
 def source_mix_report(spark, data_dir):
+    """Rows per arrival channel with shares."""
     return overview.source_mix(_t(spark, data_dir))
 
 
 def status_mix_report(spark, data_dir):
+    """Rows per exact status text with shares, and whether it counts as served."""
     return overview.status_mix(_t(spark, data_dir))
 
 
 def top_service_types_report(spark, data_dir):
+    """The ten most requested service types."""
     return overview.top_service_types(_t(spark, data_dir))
 
 
 def top_queues_report(spark, data_dir):
+    """The ten busiest queues with their shares among them."""
     return overview.top_queues(_t(spark, data_dir))
 
 
 # Time -----------------------------------------------------------------------
 
 def volume_heatmap_report(spark, data_dir):
+    """Rows per hour and weekday, Monday to Friday."""
     return timing.volume_heatmap(_t(spark, data_dir))
 
 
 def volume_heatmap_by_location_report(spark, data_dir):
+    """The weekday-hour heatmap for every location."""
     return timing.volume_heatmap(_t(spark, data_dir), by=["location_name"])
 
 
 def hourly_flow_report(spark, data_dir):
+    """Per hour: staff, completions, median wait and arrivals, as the time page shows them."""
     return timing.hourly_flow(_t(spark, data_dir))
 
 
 def hourly_flow_by_location_report(spark, data_dir):
+    """The hourly flow for every location."""
     return timing.hourly_flow(_t(spark, data_dir), by=["location_name"])
 
 
 def hourly_backlog_report(spark, data_dir):
+    """Per hour: arrivals minus completions as the time page computes them."""
     return timing.hourly_backlog(_t(spark, data_dir))
 
 
 def hourly_backlog_all_hours_report(spark, data_dir):
+    """Per hour: arrivals, completions at every completion hour, and the difference."""
     return timing.hourly_backlog_all_hours(_t(spark, data_dir))
 
 
 def hourly_volume_report(spark, data_dir):
+    """Rows per hour scaled to an intensity, busiest three hours flagged."""
     return timing.hourly_volume(_t(spark, data_dir))
 
 
 def weekday_summary_report(spark, data_dir):
+    """Per weekday: mean wait, tickets and distinct staff."""
     return timing.weekday_summary(_t(spark, data_dir))
 
 
 def hourly_wait_stats_report(spark, data_dir):
+    """Per creation hour: mean, median and count of served waits."""
     return timing.hourly_wait_stats(_t(spark, data_dir))
 
 
 def wait_distribution_report(spark, data_dir):
+    """Count, mean, deviation, extremes and quartiles of served waits."""
     return timing.wait_distribution(_t(spark, data_dir))
 
 
 # Staff ----------------------------------------------------------------------
 
 def agent_efficiency_report(spark, data_dir):
+    """Per staff member: display name, mean service minutes and tickets."""
     return staff.agent_efficiency(_t(spark, data_dir))
 
 
 def staff_summary_report(spark, data_dir):
+    """Per staff member: tickets, tickets per active hour and mean service minutes."""
     return staff.staff_summary(_t(spark, data_dir))
 
 
 def top_staff_report(spark, data_dir):
+    """The fifteen staff members with the most served tickets."""
     return staff.top_staff(_t(spark, data_dir))
 
 
 def supply_demand_report(spark, data_dir):
+    """Per weekday and hour: staff, served tickets, median wait and tickets per staff."""
     return staff.supply_demand(_t(spark, data_dir))
 
 
 def supply_demand_trend_report(spark, data_dir):
+    """Supply against demand with the fitted line of tickets on staff."""
     return staff.supply_demand_trend(_t(spark, data_dir))
 
 
 def supply_demand_trend_by_location_report(spark, data_dir):
+    """Per location: cells and the line of tickets on staff."""
     return staff.supply_demand_trend_by_location(_t(spark, data_dir))
 
 
 def active_dates_report(spark, data_dir):
+    """Dates with served tickets."""
     return staff.active_dates(_t(spark, data_dir))
 
 
 def staff_day_summary_report(spark, data_dir):
+    """For the earliest date: per staff member, tickets, first and last completion, per-hour completions."""
     return staff.staff_day_summary(_t(spark, data_dir))
 
 
 def staff_day_summary_all_dates_report(spark, data_dir):
+    """Per staff member and date: tickets, first and last completion, per-hour completions."""
     return staff.staff_day_summary_all_dates(_t(spark, data_dir))
 
 
 def staff_hour_bands_report(spark, data_dir):
+    """Per date, staff member and active hour: completions and a workload band."""
     return staff.staff_hour_bands(_t(spark, data_dir))
 
 
 # Services -------------------------------------------------------------------
 
 def location_summary_report(spark, data_dir):
+    """Per location: tickets and mean wait."""
     return services.location_summary(_t(spark, data_dir))
 
 
 def position_vs_wait_report(spark, data_dir):
+    """Row-level queue position against wait, with the service type."""
     return services.position_vs_wait(_t(spark, data_dir), by="service_type")
 
 
 def service_summary_report(spark, data_dir):
+    """The twenty service types with the most tickets and their mean wait."""
     return services.service_summary(_t(spark, data_dir))
 
 
 # Staffing -------------------------------------------------------------------
 
 def recent_history_report(spark, data_dir):
+    """Served tickets of the four latest weeks of each location, queue and weekday."""
     return staffing.recent_history(_t(spark, data_dir))
 
 
 def wait_baseline_report(spark, data_dir):
+    """Per staffing cell: mean wait in whole minutes."""
     return staffing.wait_baseline(_t(spark, data_dir))
 
 
 def service_rate_report(spark, data_dir):
+    """Per staffing cell: tickets one staff member serves per hour."""
     return staffing.service_rate(_t(spark, data_dir))
 
 
 def arrival_rate_report(spark, data_dir):
+    """Per staffing cell: mean served arrivals per hour."""
     return staffing.arrival_rate(_t(spark, data_dir))
 
 
 def staff_level_report(spark, data_dir):
+    """Per staffing cell: mean distinct staff who served."""
     return staffing.staff_level(_t(spark, data_dir))
 
 
 def wait_baseline_daily_report(spark, data_dir):
+    """Per staffing cell and date: mean wait to one decimal."""
     return staffing.wait_baseline_daily(_t(spark, data_dir))
 
 
 def service_rate_daily_report(spark, data_dir):
+    """Per staffing cell and date: the service rate."""
     return staffing.service_rate_daily(_t(spark, data_dir))
 
 
 def arrival_rate_daily_report(spark, data_dir):
+    """Per staffing cell and date: served arrivals."""
     return staffing.arrival_rate_daily(_t(spark, data_dir))
 
 
 def staff_level_daily_report(spark, data_dir):
+    """Per staffing cell and date: distinct staff."""
     return staffing.staff_level_daily(_t(spark, data_dir))
 
 
 def queue_metrics_report(spark, data_dir):
+    """Load, waiting probability, expected wait and stability per scenario (default formula)."""
     return staffing.queue_metrics(tables.queue_scenarios(spark, data_dir), model="bound")
 
 
 def queue_metrics_erlang_c_report(spark, data_dir):
+    """The same with the textbook Erlang C formula."""
     return staffing.queue_metrics(tables.queue_scenarios(spark, data_dir), model="erlang_c")
 
 
 def min_staff_report(spark, data_dir):
+    """Per staffing cell: rates and the least staff with capacity for the arrivals."""
     return staffing.min_staff(_t(spark, data_dir))
 
 
 def staffing_curve_report(spark, data_dir):
+    """Per staffing cell: expected wait per staff count up to the first meeting 15 minutes."""
     return staffing.staffing_curve(_t(spark, data_dir))
 
 
@@ -267,22 +321,27 @@ def staffing_plan_report(spark, data_dir):
 
 
 def staffing_plan_erlang_c_report(spark, data_dir):
+    """The staffing plan with the textbook Erlang C formula."""
     return staffing.staffing_plan(_t(spark, data_dir), model="erlang_c")
 
 
 def answer_staffing_requests_report(spark, data_dir):
+    """Each planning-form request answered with its cell's plan."""
     return staffing.answer_staffing_requests(tables.staffing_requests(spark, data_dir), _t(spark, data_dir))
 
 
 def staffing_plan_backtest_report(spark, data_dir):
+    """The staffing plan as it stood at the end of every week."""
     return staffing.staffing_plan_backtest(_t(spark, data_dir))
 
 
 def observed_vs_recommended_staff_report(spark, data_dir):
+    """Planned cells: observed staff level against the recommendation."""
     return staffing.observed_vs_recommended_staff(staffing.staffing_plan(_t(spark, data_dir)))
 
 
 def staffing_gap_vs_roster_report(spark, data_dir):
+    """Planned cells: recommended staff against rostered staff."""
     plan = staffing.staffing_plan(_t(spark, data_dir))
     return staffing.staffing_gap_vs_roster(plan, roster.roster_coverage_by_hour(_slots(spark, data_dir)))
 
@@ -290,24 +349,29 @@ def staffing_gap_vs_roster_report(spark, data_dir):
 # Approximate statistics -----------------------------------------------------
 
 def approx_wait_quantiles_by_cell_report(spark, data_dir):
+    """Per staffing cell: approximate 50th, 90th and 99th percentile waits."""
     return approx.approx_wait_quantiles_by_cell(_t(spark, data_dir))
 
 
 def approx_distinct_customers_by_week_report(spark, data_dir):
+    """Per week: estimated distinct customers and exact visits."""
     return approx.approx_distinct_customers_by_week(_t(spark, data_dir))
 
 
 def approx_median_wait_by_week_report(spark, data_dir):
+    """Per week: approximate median served wait."""
     return approx.approx_median_wait_by_week(_t(spark, data_dir))
 
 
 # Roster ---------------------------------------------------------------------
 
 def read_roster_report(spark, data_dir):
+    """Wide roster rows read with the declared schema."""
     return read_roster(spark, tables.table_path(data_dir, "roster"), fmt="parquet")
 
 
 def roster_slots_report(spark, data_dir):
+    """One row per roster slot and available weekday."""
     return _slots(spark, data_dir)
 
 
@@ -318,26 +382,32 @@ def ingest_roster_report(spark, data_dir):
 
 
 def roster_options_report(spark, data_dir):
+    """Staff and service choices of the availability filters."""
     return roster.roster_options(_slots(spark, data_dir))
 
 
 def scope_roster_report(spark, data_dir):
+    """Slots of chosen services (Academic Advising, FAFSA Help)."""
     return roster.scope_roster(_slots(spark, data_dir), services=ROSTER_SERVICES)
 
 
 def availability_grid_report(spark, data_dir):
+    """Per time slot and weekday, the names available."""
     return roster.availability_grid(_slots(spark, data_dir))
 
 
 def slots_by_queue_report(spark, data_dir):
+    """Available slots per queue."""
     return roster.slots_by_queue(_slots(spark, data_dir))
 
 
 def slots_by_day_report(spark, data_dir):
+    """Available slots per weekday, seven rows."""
     return roster.slots_by_day(_slots(spark, data_dir))
 
 
 def roster_coverage_by_hour_report(spark, data_dir):
+    """Per queue, weekday and hour: distinct staff rostered for the whole hour."""
     return roster.roster_coverage_by_hour(_slots(spark, data_dir))
 
 
@@ -354,6 +424,7 @@ def quarantine_ticket_feed_report(spark, data_dir):
 
 
 def feed_file_audit_report(spark, data_dir):
+    """Per export file: deliveries, lines, accepted, rejected, tickets and bad ids."""
     return feed_source.feed_file_audit(_feed(spark, data_dir))
 
 
@@ -388,11 +459,13 @@ def _folders(spark, name):
 
 
 def stream_feed_dedup_report(spark, data_dir):
+    """Streaming landing of each export line exactly once."""
     from queuecast.streaming import feed_stream
     return feed_stream.land_feed(spark, _feed_stream(spark, data_dir), _folders(spark, "feed_landing"))
 
 
 def stream_ticket_upsert_report(spark, data_dir):
+    """Streaming upsert of accepted export rows into the ticket table."""
     from queuecast.streaming import feed_stream
     folders = _folders(spark, "ticket_upsert")
     feed_stream.stream_ticket_changes(spark, _feed_stream(spark, data_dir), folders)
@@ -400,6 +473,7 @@ def stream_ticket_upsert_report(spark, data_dir):
 
 
 def stream_open_tickets_report(spark, data_dir):
+    """Streaming count of waiting and serving tickets per location and queue."""
     from queuecast.streaming import feed_stream
     folders = _folders(spark, "current_rows")
     feed_stream.track_current_rows(spark, _feed_stream(spark, data_dir), folders)
@@ -407,6 +481,7 @@ def stream_open_tickets_report(spark, data_dir):
 
 
 def stream_weekly_completed_report(spark, data_dir):
+    """Streaming count of tickets and served tickets per week, revised on corrections."""
     from queuecast.streaming import feed_stream
     folders = _folders(spark, "current_rows")
     feed_stream.track_current_rows(spark, _feed_stream(spark, data_dir), folders)
@@ -414,6 +489,7 @@ def stream_weekly_completed_report(spark, data_dir):
 
 
 def stream_hourly_arrivals_report(spark, data_dir):
+    """Streaming distinct arrivals per location, queue and hour, closed after a day."""
     from queuecast.streaming import feed_stream
     folders = _folders(spark, "hourly_arrivals")
     progress = feed_stream.stream_hourly_arrivals(spark, _feed_stream(spark, data_dir), folders)
