@@ -57,3 +57,16 @@ def test_nightly_refresh_builds_from_new_files_only(spark, data_root, tmp_path):
     assert ok, why
     run = plan.select(F.first("run")).first()[0]
     assert {"kpi_scorecard_by_scope", "staffing_plan", "staffing_gap_vs_roster"} <= set(os.listdir(f"{run}/reports"))
+
+
+def test_batch_ingest_writes_typed_and_quarantine_tables(spark, data_root, tmp_path):
+    from queuecast.plans.ingest import ingest_feed_batch
+    feed = tables.ticket_feed(spark, f"{data_root}/odd")
+    typed = ingest_feed_batch(spark, feed, str(tmp_path / "batch"))
+    expected = feed_ops.ingest_ticket_feed(feed)
+    ok, why = same_rows(spark_rows(typed)[1], spark_rows(expected.select(*typed.columns))[1])
+    assert ok, why
+    assert os.path.isdir(tmp_path / "batch" / "tickets" / "week_start=__HIVE_DEFAULT_PARTITION__") or \
+        expected.where("week_start is null").count() == 0
+    assert spark.read.parquet(str(tmp_path / "batch" / "quarantine")).count() == \
+        feed_ops.quarantine_ticket_feed(feed).count()
