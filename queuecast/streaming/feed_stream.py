@@ -240,12 +240,17 @@ def stream_hourly_arrivals(spark: SparkSession, stream: DataFrame, folders: Stre
     row exported within the allowed lateness can still come.  Returns the last
     progress report, whose watermark tells which hours are still open.
     """
-    rows = arrival_rows(stream, lateness_hours).withColumn("window_start", F.col("window_start").cast("timestamp"))
+    ws = F.col("window_start")
+    # Event time for the watermark: the wall-clock hour read as UTC, so no session
+    # time zone (or daylight-saving gap) can move a window; the wall-clock column
+    # itself travels alongside as a key.
+    clock = F.make_timestamp(F.year(ws), F.month(ws), F.dayofmonth(ws), F.hour(ws), F.lit(0), F.lit(0),
+                             F.lit("UTC"))
+    rows = arrival_rows(stream, lateness_hours).withColumn("event_hour", clock)
     delay = 1 + lateness_hours + disorder_hours
-    counted = (rows.withWatermark("window_start", f"{delay} hours")
-               .dropDuplicates(ARRIVAL_KEY + ["ticket_id"])
-               .groupBy(*ARRIVAL_KEY).agg(F.count(F.lit(1)).alias("arrivals"))
-               .withColumn("window_start", F.col("window_start").cast("timestamp_ntz")))
+    counted = (rows.withWatermark("event_hour", f"{delay} hours")
+               .dropDuplicates(ARRIVAL_KEY + ["event_hour", "ticket_id"])
+               .groupBy(*ARRIVAL_KEY, "event_hour").agg(F.count(F.lit(1)).alias("arrivals")))
     return run_to_sink(_with_end(counted), folders, "hourly_arrivals")
 
 
@@ -266,7 +271,8 @@ def closed_and_open_arrivals(spark: SparkSession, folders: StreamFolders, feed:
     closed = spark.read.parquet(folders.sink("hourly_arrivals")).select(*ARRIVAL_KEY, "window_end", "arrivals")
     rows = arrival_rows(feed, lateness_hours)
     if watermark:
-        rows = rows.where(F.col("window_start") > F.lit(watermark).cast("timestamp").cast("timestamp_ntz"))
+        # The watermark is the UTC reading of the wall-clock hour (see stream_hourly_arrivals).
+        rows = rows.where(F.col("window_start") > F.lit(watermark.rstrip("Z")).cast("timestamp_ntz"))
     pending = _with_end(rows.groupBy(*ARRIVAL_KEY).agg(F.count_distinct("ticket_id").alias("arrivals")))
     pending = pending.join(closed.select(*ARRIVAL_KEY), on=ARRIVAL_KEY, how="left_anti")
     return closed.unionByName(pending)
