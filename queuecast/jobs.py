@@ -19,6 +19,8 @@ from queuecast.sources import tables
 from queuecast.sources.roster import read_roster
 from queuecast.sources.tickets import prepare_tickets, read_tickets
 
+# Filter choices of the standard scoped reports (the dashboard's default scope
+# and the availability page's default service selection).
 DASHBOARD_LOCATION = "Virtual Services"
 DASHBOARD_QUEUE = "Advising"
 ROSTER_SERVICES = ("Academic Advising", "FAFSA Help")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from queuecast.functions.parsing import (
     lenient_decimal, lenient_integer, null_tokens, strict_date, strict_timestamp,
 )
-from queuecast.schema import PREPARED_COLUMNS, PREPARED_TYPES, TICKET_COLUMNS
+from queuecast.schema import PREPARED_TYPES, TICKET_COLUMNS
 
 
 def _csv_reader(spark: SparkSession, multiline: bool):
@@ -122,5 +122,4 @@ def prepare_tickets(raw: DataFrame, strict: bool = True, derive_calendar: bool =
     return typed
 
 
-__all__ = ["read_tickets", "prepare_tickets", "read_text_export", "typed_ticket_columns",
-           "rejection_reason", "PREPARED_COLUMNS"]
+__all__ = ["read_tickets", "prepare_tickets", "read_text_export", "typed_ticket_columns", "rejection_reason"]

@@ -36,7 +36,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from queuecast.functions.calendar import hour_start
 from queuecast.functions.parsing import lenient_integer, strict_date, strict_timestamp
 from queuecast.plans.history import feed_rows_as_tickets, latest_rows, merge_latest
-from queuecast.schema import FEED_META_COLUMNS, FEED_SCHEMA, TICKET_COLUMNS
+from queuecast.schema import FEED_SCHEMA
 from queuecast.sources.feed import LINE_KEY, missing_as_null, quarantine_ticket_feed
 from queuecast.sources.tickets import rejection_reason
 
@@ -280,4 +280,4 @@ def closed_and_open_arrivals(spark: SparkSession, folders: StreamFolders, feed:
 
 __all__ = ["StreamFolders", "read_feed_stream", "land_feed", "stream_ticket_changes", "current_tickets",
            "quarantined_lines", "track_current_rows", "open_tickets", "weekly_completed", "hourly_arrivals",
-           "stream_hourly_arrivals", "closed_and_open_arrivals", "watermark_of", "FEED_META_COLUMNS"]
+           "stream_hourly_arrivals", "closed_and_open_arrivals", "watermark_of"]
