@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.operators.common import distinct_count, is_done, not_null, wait
-from queuecast.storage import materialize_small
+from queuecast.storage import BROADCAST_MAX_ROWS, materialize_small
 
 
 def _week_totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -24,7 +24,7 @@ def _week_totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
                  F.max("initial_position").alias("peak_position")))
 
 
-def latest_weeks(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def latest_weeks(t: DataFrame, by: Sequence[str] = (), broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Totals for the latest week and the previous week present (per ``by`` scope).
 
     week_start, recency (1 latest, 2 previous), total rows, completed rows,
@@ -48,7 +48,7 @@ def latest_weeks(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("week_start").desc()))
         top = (rows.select(*by, "week_start").distinct()
                .withColumn("recency", rank).where(F.col("recency") <= 2))
-        top, small = materialize_small(top)
+        top, small = materialize_small(top, broadcast_max_rows)
         if small:
             totals = _week_totals(rows.join(F.broadcast(top), on=by + ["week_start"], how="inner"),
                                   by + ["recency"])
@@ -111,10 +111,10 @@ def kpi_peak_queue(t: DataFrame) -> DataFrame:
     return k.withColumn("delta", delta)
 
 
-def kpi_scorecard_by_scope(t: DataFrame) -> DataFrame:
+def kpi_scorecard_by_scope(t: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Latest- and previous-week KPIs for every (location, queue) at once."""
     by = ["location_name", "queue_name"]
-    lw = latest_weeks(t, by)
+    lw = latest_weeks(t, by, broadcast_max_rows)
     rate = _completion_rate(F.col("completed"), F.col("total"))
     lw = lw.withColumn("completion_rate", rate)
     return (lw.groupBy(*by).agg(

@@ -117,3 +117,12 @@ def test_requests_with_bad_fields(spark, t):
 def test_jobs_module_has_a_report_per_name():
     names = [n for n in dir(jobs) if n.endswith("_report")]
     assert len(names) >= 80
+
+
+def test_scorecard_without_broadcast_matches(spark, data_root):
+    from queuecast.sources import tables
+    from tests.compare import same_rows, spark_rows
+    t = tables.tickets(spark, f"{data_root}/odd")
+    ok, why = same_rows(spark_rows(overview.kpi_scorecard_by_scope(t, broadcast_max_rows=1))[1],
+                        spark_rows(overview.kpi_scorecard_by_scope(t))[1])
+    assert ok, why
