@@ -42,28 +42,41 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 
 def latest_feed_state(feed: DataFrame) -> DataFrame:
     """Per integer ticket_id among accepted lines: the row with the greatest (exported_at, file_name, line_no)."""
-    lines = missing_as_null(feed)
-    accepted = lines.where(rejection_reason(F.col("created_at"), F.col("ticket_date")).isNull())
-    rows = feed_rows_as_tickets(accepted).where(F.col("ticket_id").isNotNull())
-    return latest_rows(rows)
+    return latest_rows(accepted_feed_rows(feed))
 
 
-def merge_latest(tickets: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace every ticket row whose id has a newer exported state; collapse exact repeats elsewhere.
+def merge_latest(tickets: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Replace every ticket row whose id has a feed row by the latest feed row; collapse exact repeats elsewhere.
 
-    Ticket rows meet the feed ids in an anti-join by ticket_id; the following
-    de-duplication groups by keys that include ticket_id, so it reuses the
-    join's partitioning and the history is shuffled once (adaptive execution
-    broadcasts the feed ids instead when they are small).  Rows without an id
-    would all hash to one partition, so they skip the join and are
-    de-duplicated on their own, spread over all their columns.
+    ``feed_rows`` carry ticket columns plus the ordering key (exported_at,
+    file_name, line_no).  Ticket and feed rows meet in ONE shuffle by
+    ticket_id: a window ranks feed rows first and latest first, so each id
+    keeps either its latest feed row or, without any, its ticket rows.  The
+    de-duplication that follows groups by keys that include ticket_id and
+    reuses that partitioning.  Rows without an id would all hash to one
+    partition, so they skip the window and are de-duplicated on their own,
+    spread over all their columns.
     """
     with_id = F.col("ticket_id").isNotNull()
-    kept = (tickets.where(with_id).select(*TICKET_COLUMNS)
-            .join(latest.select("ticket_id"), on="ticket_id", how="left_anti")
-            .dropDuplicates())
+    none = [F.lit(None).cast(t).alias(c) for c, t in (("exported_at", "timestamp_ntz"), ("file_name", "string"),
+                                                      ("line_no", "int"))]
+    base = tickets.where(with_id).select(*TICKET_COLUMNS, *none, F.lit(0).alias("src"))
+    fed = feed_rows.where(with_id).select(*TICKET_COLUMNS, *ORDER_KEY, F.lit(1).alias("src"))
+    order = Window.partitionBy("ticket_id").orderBy(F.col("src").desc(), *[F.col(c).desc() for c in ORDER_KEY])
+    ranked = (base.unionByName(fed)
+              .withColumn("_rank", F.row_number().over(order))
+              .withColumn("_top", F.first("src").over(order)))
+    keep = ((F.col("src") == 1) & (F.col("_rank") == 1)) | (F.col("_top") == 0)
+    kept = ranked.where(keep).select(*TICKET_COLUMNS).dropDuplicates()
     no_id = tickets.where(~with_id).select(*TICKET_COLUMNS).dropDuplicates()
-    return kept.unionByName(latest.select(*TICKET_COLUMNS)).unionByName(no_id)
+    return kept.unionByName(no_id)
+
+
+def accepted_feed_rows(feed: DataFrame) -> DataFrame:
+    """Accepted feed lines with an integer ticket_id, in ticket types, with their ordering key."""
+    lines = missing_as_null(feed)
+    accepted = lines.where(rejection_reason(F.col("created_at"), F.col("ticket_date")).isNull())
+    return feed_rows_as_tickets(accepted).where(F.col("ticket_id").isNotNull())
 
 
 def upsert_ticket_history(tickets: DataFrame, feed: DataFrame) -> DataFrame:
@@ -71,6 +84,6 @@ def upsert_ticket_history(tickets: DataFrame, feed: DataFrame) -> DataFrame:
 
     Idempotent: merging the same feed again gives the same table.
     """
-    return merge_latest(tickets, latest_feed_state(feed))
+    return merge_latest(tickets, accepted_feed_rows(feed))
 
 

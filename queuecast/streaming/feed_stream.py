@@ -35,7 +35,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from queuecast.functions.calendar import hour_start
 from queuecast.functions.parsing import lenient_integer, strict_date, strict_timestamp
-from queuecast.plans.history import feed_rows_as_tickets, latest_rows, merge_latest
+from queuecast.plans.history import feed_rows_as_tickets, merge_latest
 from queuecast.schema import FEED_SCHEMA
 from queuecast.sources.feed import LINE_KEY, missing_as_null, quarantine_ticket_feed
 from queuecast.sources.tickets import rejection_reason
@@ -117,7 +117,7 @@ def stream_ticket_changes(spark: SparkSession, stream: DataFrame, folders: Strea
 def current_tickets(spark: SparkSession, tickets: DataFrame, folders: StreamFolders) -> DataFrame:
     """The ticket table as of the change log: latest export per ticket id over the base rows."""
     changes = spark.read.parquet(folders.sink("ticket_changes"))
-    return merge_latest(tickets, latest_rows(changes))
+    return merge_latest(tickets, changes)
 
 
 def quarantined_lines(spark: SparkSession, folders: StreamFolders) -> DataFrame:
