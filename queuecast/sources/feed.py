@@ -76,22 +76,30 @@ def quarantine_ticket_feed(feed: DataFrame) -> DataFrame:
 
 
 def feed_file_audit(feed: DataFrame) -> DataFrame:
-    """Per export file: export time, deliveries, distinct lines, accepted, rejected, tickets and bad ids."""
-    per_line = (feed.groupBy(*LINE_KEY)
-                .agg(F.count(F.lit(1)).alias("copies"), F.max("exported_at").alias("exported_at"),
-                     F.first("ticket_id").alias("ticket_id"), F.first("created_at").alias("created_at"),
-                     F.first("ticket_date").alias("ticket_date")))
-    per_line = missing_as_null_subset(per_line, ["ticket_id", "created_at", "ticket_date"])
-    accepted = _reason(per_line).isNull()
+    """Per export file: export time, deliveries, distinct lines, accepted, rejected, tickets and bad ids.
+
+    Each row is reduced to fixed-width facts first (accepted flag, parsed id,
+    bad-id flag), so both aggregations hash-aggregate with map-side combining;
+    copies of a line carry the same facts, so any copy speaks for the line.
+    """
+    cleaned = missing_as_null_subset(feed, ["ticket_id", "created_at", "ticket_date"])
     ticket_id = lenient_integer(F.col("ticket_id"))
+    facts = cleaned.select(*LINE_KEY, "exported_at",
+                           _reason(cleaned).isNull().cast("int").alias("ok"),
+                           ticket_id.alias("tid"),
+                           ticket_id.isNull().cast("int").alias("bad"))
+    per_line = (facts.groupBy(*LINE_KEY)
+                .agg(F.count(F.lit(1)).alias("copies"), F.max("exported_at").alias("exported_at"),
+                     F.max("ok").alias("ok"), F.max("tid").alias("tid"), F.max("bad").alias("bad")))
+    accepted = F.col("ok") == 1
     return (per_line.groupBy("file_name")
             .agg(F.max("exported_at").alias("exported_at"),
                  F.max("copies").alias("deliveries"),
                  F.count(F.lit(1)).alias("lines"),
                  F.count_if(accepted).alias("accepted"),
                  F.count_if(~accepted).alias("rejected"),
-                 F.count_distinct(F.when(accepted, ticket_id)).alias("tickets"),
-                 F.count_if(ticket_id.isNull()).alias("bad_ids")))
+                 F.count_distinct(F.when(accepted, F.col("tid"))).alias("tickets"),
+                 F.count_if(F.col("bad") == 1).alias("bad_ids")))
 
 
 def missing_as_null_subset(df: DataFrame, columns: Sequence[str]) -> DataFrame:
