@@ -39,9 +39,13 @@ def erlang_b(a: Column, c: Column) -> Column:
 
 
 def waiting_probability(b: Column, rho: Column, model) -> Column:
-    model = _as_col(model)
+    """p_wait from Erlang B and the load; ``model`` is a model name or a column of names."""
     bound = b / (F.lit(1.0) - rho)
     erlang_c = b / (F.lit(1.0) - rho * (F.lit(1.0) - b))
+    if isinstance(model, str):
+        if model not in MODELS:
+            return F.lit(None).cast("double")
+        return erlang_c if model == "erlang_c" else bound
     return F.when(model == "erlang_c", erlang_c).when(model == "bound", bound)
 
 

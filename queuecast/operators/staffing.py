@@ -256,15 +256,16 @@ def plan_from_rates(rates: DataFrame, sla_mins=DEFAULT_SLA_MINS, max_staff=DEFAU
     insufficient = lam.isNull() | mu.isNull() | (mu == 0)
     lowest = queueing.min_staff(lam, mu)
     # The search runs once per row into a struct column; later columns read its fields.
+    # Two selects rather than a chain of withColumn: each step would re-analyse the plan.
     found = queueing.first_staff_meeting_target(lam, mu, lowest, max_staff, sla_mins, model)
-    searched = (rates.withColumn("min_staff", F.when(~insufficient, lowest))
-                .withColumn("found", F.when(~insufficient, found)))
+    searched = rates.select("*", F.when(~insufficient, lowest).alias("min_staff"),
+                            F.when(~insufficient, found).alias("found"))
     status = (F.when(insufficient, F.lit("insufficient_data"))
               .when(F.col("found.staff").isNotNull(), F.lit("ok")).otherwise(F.lit("infeasible")))
-    return (searched.withColumn("optimal_staff", F.col("found.staff"))
-            .withColumn("expected_wait_mins", F.col("found.wait_mins"))
-            .withColumn("plan_status", status)
-            .drop("found"))
+    return searched.select(*[c for c in searched.columns if c != "found"],
+                           F.col("found.staff").alias("optimal_staff"),
+                           F.col("found.wait_mins").alias("expected_wait_mins"),
+                           status.alias("plan_status"))
 
 
 def staffing_plan(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS, max_staff: int = DEFAULT_MAX_STAFF,
