@@ -104,9 +104,11 @@ def cell_detail(t: DataFrame, require_group: bool = True) -> DataFrame:
 
 def roll_up_dates(detail: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
     """Per ``keys`` and ticket_date (NULL date included): rows, distinct staff, wait and service sums and counts."""
+    # Rows are already one per staff handle and no median rides along, so the
+    # plain distinct count (re-aggregating per handle) is the cheaper form here.
     return (detail.where(F.col("hour").isNotNull())
             .groupBy(*keys, "ticket_date")
-            .agg(F.sum("rows").alias("rows"), distinct_count("staff").alias("staff_count"),
+            .agg(F.sum("rows").alias("rows"), F.count_distinct("staff").alias("staff_count"),
                  F.sum("wait_sum").alias("wait_sum"), F.sum("wait_n").alias("wait_n"),
                  F.sum("svc_sum").alias("svc_sum"), F.sum("svc_n").alias("svc_n")))
 
