@@ -38,6 +38,11 @@ def latest_weeks(t: DataFrame, by: Sequence[str] = (), broadcast_max_rows: int =
     and the latest two are kept, so ticket rows are never shuffled for a join.
     """
     by = list(by)
+    if "week_start" not in t.columns:
+        # Without a week column every row belongs to one, latest, period.
+        totals = _week_totals(t.where(not_null(*by)).withColumn("week_start", F.lit(None).cast("date")), by)
+        return totals.select(*by, "week_start", F.lit(1).alias("recency"),
+                             "total", "completed", "median_wait", "peak_position")
     rows = t.where(not_null("week_start", *by))
     if not by:
         top = (rows.select("week_start").distinct()

@@ -126,3 +126,10 @@ def test_scorecard_without_broadcast_matches(spark, data_root):
     ok, why = same_rows(spark_rows(overview.kpi_scorecard_by_scope(t, broadcast_max_rows=1))[1],
                         spark_rows(overview.kpi_scorecard_by_scope(t))[1])
     assert ok, why
+
+
+def test_no_week_column_makes_every_row_latest(t):
+    lw = overview.latest_weeks(t.drop("week_start")).collect()
+    assert len(lw) == 1 and lw[0].recency == 1 and lw[0].total == 12 and lw[0].completed == 9
+    k = overview.kpi_completed(t.drop("week_start")).first()
+    assert k.value == 9 and k.previous is None
