@@ -139,40 +139,89 @@ def _text(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
 
 
-def _emit_current_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the ticket's latest row; emit (-1, old) and (+1, new) when a newer row arrives."""
+def _newest(batches: Iterator[pd.DataFrame]):
     best = None
     for pdf in batches:
         for rec in pdf.itertuples(index=False):
             rank = (rec.order_key, rec.file_name, int(rec.line_no))
             if best is None or rank > best[0]:
                 best = (rank, rec)
-    if best is None:
-        return
+    return best
+
+
+def _changes(key: tuple, best, state: GroupState) -> list[tuple]:
+    """Retract/insert rows for a newer current row, updating the state; [] when nothing changes."""
     rank, rec = best
     old = state.get if state.exists else None
     if old is not None and rank <= (old[0], old[1], int(old[2])):
-        return
+        return []
     rows = []
     if old is not None:
         rows.append((key[0], -1, *old[3:]))
     new_values = tuple(_text(getattr(rec, n)) for n in CURRENT_FIELDS)
     rows.append((key[0], 1, *new_values))
     state.update((rank[0], rank[1], str(rank[2]), *new_values))
-    yield pd.DataFrame(rows, columns=_CHANGE_SCHEMA.fieldNames())
+    return rows
 
 
-def track_current_rows(spark: SparkSession, stream: DataFrame, folders: StreamFolders) -> None:
-    """Append retract/insert changes of each ticket's current row to the ``current_changes`` log."""
+def _emit_current_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the ticket's latest row; emit (-1, old) and (+1, new) when a newer row arrives."""
+    best = _newest(batches)
+    rows = _changes(key, best, state) if best is not None else []
+    if rows:
+        yield pd.DataFrame(rows, columns=_CHANGE_SCHEMA.fieldNames())
+
+
+def _retaining_changes(retention_ms: int):
+    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """As _emit_current_changes, forgetting the ticket once no export has come for the retention."""
+        if state.hasTimedOut:
+            state.remove()
+            return
+        best = _newest(batches)
+        rows = _changes(key, best, state) if best is not None else []
+        if state.exists:
+            newest = pd.Timestamp(state.get[0]).tz_localize("UTC")
+            state.setTimeoutTimestamp(int(newest.timestamp() * 1000) + retention_ms)
+        if rows:
+            yield pd.DataFrame(rows, columns=_CHANGE_SCHEMA.fieldNames())
+    return emit
+
+
+def track_current_rows(spark: SparkSession, stream: DataFrame, folders: StreamFolders,
+                       retention_days: int | None = None) -> dict:
+    """Append retract/insert changes of each ticket's current row to the ``current_changes`` log.
+
+    By default every ticket's current row stays in state, which is exact for
+    any arrival order.  With ``retention_days`` (longer than the longest
+    correction delay, e.g. 30 for corrections up to 20 days), a ticket is
+    forgotten once the export clock has passed its last export by that much,
+    which bounds the state to recent tickets; export files must then arrive
+    within that window of their export time.  Returns the last progress report.
+    """
     rows = (_accepted(stream)
             .select(lenient_integer(F.col("ticket_id")).alias("ticket_id"),
                     F.date_format("exported_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("order_key"),
                     "file_name", "line_no", "location_name", "queue_name", "status",
-                    F.date_format(strict_date(F.col("week_start")), "yyyy-MM-dd").alias("week_start"))
+                    F.date_format(strict_date(F.col("week_start")), "yyyy-MM-dd").alias("week_start"),
+                    _utc_reading(F.col("exported_at")).alias("export_clock"))
             .where(F.col("ticket_id").isNotNull()))
-    changes = rows.groupBy("ticket_id").applyInPandasWithState(
-        _emit_current_changes, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run_to_sink(changes, folders, "current_changes")
+    if retention_days is None:
+        changes = rows.groupBy("ticket_id").applyInPandasWithState(
+            _emit_current_changes, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    else:
+        retention_ms = retention_days * 24 * 3600 * 1000
+        changes = (rows.withWatermark("export_clock", f"{retention_days} days")
+                   .groupBy("ticket_id").applyInPandasWithState(
+                       _retaining_changes(retention_ms), _CHANGE_SCHEMA, _STATE_SCHEMA, "append",
+                       GroupStateTimeout.EventTimeTimeout))
+    return run_to_sink(changes, folders, "current_changes")
+
+
+def _utc_reading(ts):
+    """A TIMESTAMP_NTZ wall-clock time read as UTC, for event-time watermarks that no session zone can shift."""
+    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                            F.second(ts).cast("decimal(8,6)"), F.lit("UTC"))
 
 
 def _current_changes(spark: SparkSession, folders: StreamFolders) -> DataFrame:
