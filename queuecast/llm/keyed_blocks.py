@@ -23,11 +23,16 @@ def bucket_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pack(keys: np.ndarray, docs: np.ndarray, settled: bool, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per bucket. Open pairs meet by key; settled ones only travel on and are dealt by document."""
+def pack(keys: np.ndarray, docs: np.ndarray, settled: bool, buckets: int, short: bool = False) -> Iterator[pa.RecordBatch]:
+    """One row per bucket. Open pairs meet by key; settled ones only travel on and are dealt by document.
+
+    ``short`` keeps 32 bits of each key besides its bucket, for uses that check what they find.
+    """
     if not len(keys):
         return
     bucket = ((docs.astype(np.uint64) if settled else keys) % np.uint64(buckets)).astype(np.int32)
+    if short and keys.dtype == np.uint64:
+        keys = shortened(keys)
     order = np.argsort(bucket, kind="stable")
     keys, docs, bucket = keys[order], docs[order], bucket[order]
     cuts = np.flatnonzero(np.diff(bucket)) + 1
@@ -38,6 +43,10 @@ def pack(keys: np.ndarray, docs: np.ndarray, settled: bool, buckets: int) -> Ite
         pa.array([docs[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], schema=_ARROW_BLOCKS)
 
 
+def shortened(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(32)).astype(np.uint32)
+
+
 def grouped(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs ordered by key and document, and where each key begins."""
     order = np.lexsort((docs, keys))
@@ -50,15 +59,17 @@ def grouped(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys, docs, first
 
 
-def meet(blocks: DataFrame, answer: Callable, schema: str) -> DataFrame:
+def meet(blocks: DataFrame, answer: Callable, schema: str, short: bool = False) -> DataFrame:
     """Bring the blocks of a bucket together; ``answer(keys, docs, settled keys, settled docs)`` yields record batches."""
 
+    kind = np.uint32 if short else np.uint64
+
     def gather(batches):
         parts: dict[bool, list] = {False: [], True: []}
         for batch in batches:
             for settled, keys, docs in zip(*(batch.column(name).to_pylist() for name in ("settled", "keys", "docs"))):
-                parts[settled].append((np.frombuffer(keys, np.uint64), np.frombuffer(docs, np.int64)))
-        none = (np.empty(0, np.uint64), np.empty(0, np.int64))
+                parts[settled].append((np.frombuffer(keys, kind), np.frombuffer(docs, np.int64)))
+        none = (np.empty(0, kind), np.empty(0, np.int64))
         both = [tuple(np.concatenate(x) for x in zip(*(parts[settled] or [none]))) for settled in (False, True)]
         parts.clear()
         yield from answer(*both[0], *both[1])
@@ -66,15 +77,17 @@ def meet(blocks: DataFrame, answer: Callable, schema: str) -> DataFrame:
     return blocks.repartition(bucket_count(blocks), "bucket").mapInArrow(gather, schema)
 
 
-def per_document(keys: np.ndarray, docs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, keys): the keys of each document as one binary value."""
-    if not len(keys):
-        return
-    order = np.argsort(docs, kind="stable")
-    keys, docs = keys[order], docs[order]
-    cuts = np.flatnonzero(np.diff(docs)) + 1
-    starts, ends = [0, *cuts.tolist()], [*cuts.tolist(), len(docs)]
-    for at in range(0, len(starts), 10_000):
-        span = list(zip(starts[at:at + 10_000], ends[at:at + 10_000]))
-        yield pa.RecordBatch.from_arrays([pa.array(docs[[a for a, _ in span]]),
-                                          pa.array([keys[a:b].tobytes() for a, b in span], pa.binary())], ["doc_id", "keys"])
+def by_document(settled: DataFrame, short: bool = False) -> DataFrame:
+    """One row (``doc_id``, ``keys``) per document of the settled blocks, its keys as one binary value."""
+
+    def answer(_, __, keys, docs):
+        order = np.argsort(docs, kind="stable")
+        keys, docs = keys[order], docs[order]
+        starts = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]]) if len(docs) else np.empty(0, np.int64)
+        ends = np.r_[starts[1:], len(docs)].astype(np.int64)[:len(starts)]
+        for at in range(0, len(starts), 10_000):
+            span = slice(at, at + 10_000)
+            yield pa.RecordBatch.from_arrays([pa.array(docs[starts[span]]), pa.array(
+                [keys[a:b].tobytes() for a, b in zip(starts[span].tolist(), ends[span].tolist())], pa.binary())], ["doc_id", "keys"])
+
+    return meet(settled, answer, "doc_id long, keys binary", short)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from queuecast.llm import keyed_blocks, textscan
 
@@ -52,26 +52,32 @@ def _seed_blocks(docs: DataFrame, window: int, anchor_words: int) -> DataFrame:
             keys, holders, first = keyed_blocks.grouped(*(np.concatenate(x) for x in zip(*found)))
             last = np.r_[first[1:], True]
             asks = first | last  # its smallest and largest holder tell of a key held twice
-            yield from keyed_blocks.pack(keys[asks], holders[asks], False, buckets)
-            yield from keyed_blocks.pack(keys[~asks], holders[~asks], True, buckets)
+            yield from keyed_blocks.pack(keys[asks], holders[asks], False, buckets, short=True)
+            yield from keyed_blocks.pack(keys[~asks], holders[~asks], True, buckets, short=True)
 
     return docs.select("doc_id", "text").mapInArrow(scan, keyed_blocks.BLOCKS)
 
 
-def _shared(keys, docs, settled_keys, settled_docs):
-    keys, docs, first = keyed_blocks.grouped(keys, docs)
-    alone = first & np.r_[first[1:], True] if len(keys) else first
-    yield from keyed_blocks.per_document(np.r_[keys[~alone], settled_keys], np.r_[docs[~alone], settled_docs])
+def _shared(buckets: int):
+    """Answer with the anchors that two documents hold, for each of these."""
+    def answer(keys, docs, settled_keys, settled_docs):
+        keys, docs, first = keyed_blocks.grouped(keys, docs)
+        alone = first & np.r_[first[1:], True] if len(keys) else first
+        yield from keyed_blocks.pack(np.r_[keys[~alone], settled_keys], np.r_[docs[~alone], settled_docs], True, buckets)
+    return answer
 
 
-def _later(keys, docs, settled_keys, settled_docs):
-    keys, docs, first = keyed_blocks.grouped(keys, docs)
-    yield from keyed_blocks.per_document(np.r_[keys[~first], settled_keys], np.r_[docs[~first], settled_docs])
+def _later(buckets: int):
+    """Answer with the windows that an earlier document holds, for each document but the first."""
+    def answer(keys, docs, settled_keys, settled_docs):
+        keys, docs, first = keyed_blocks.grouped(keys, docs)
+        yield from keyed_blocks.pack(np.r_[keys[~first], settled_keys], np.r_[docs[~first], settled_docs], True, buckets)
+    return answer
 
 
 def _member(rows: np.ndarray, values: np.ndarray, lists) -> np.ndarray:
     """Whether each (row, value) is among the values listed for its row."""
-    listed = [(row, np.frombuffer(b"".join(keys), np.uint64)) for row, keys in enumerate(lists) if keys]
+    listed = [(row, np.frombuffer(keys, values.dtype)) for row, keys in enumerate(lists) if keys]
     if not listed:
         return np.zeros(len(rows), bool)
     tag = lambda row, keys: textscan.mix(keys ^ (np.asarray(row).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
@@ -86,14 +92,22 @@ def _window_blocks(seeded: DataFrame, window: int, anchor_words: int) -> DataFra
             ids, _ = _ids(batch)
             found = []
             lists = batch.column("keys").to_pylist()
-            for first, rows, whole, anchors, _ in _windows(batch.column("text"), ids, window, anchor_words):
-                hit = _member(rows, anchors, lists[first:first + int(rows[-1]) + 1])
-                found.append((whole[hit], ids[first + rows[hit]]))
+            for first, rows, whole, anchors, places in _windows(batch.column("text"), ids, window, anchor_words):
+                hit = _member(rows, keyed_blocks.shortened(anchors), lists[first:first + int(rows[-1]) + 1])
+                found.append((whole[hit], ids[first + rows[hit]], places[hit], first + rows[hit]))
             if not found:
                 continue
-            keys, holders, first = keyed_blocks.grouped(*(np.concatenate(x) for x in zip(*found)))
-            yield from keyed_blocks.pack(keys[first], holders[first], False, buckets)
-            yield from keyed_blocks.pack(keys[~first], holders[~first], True, buckets)
+            keys, holders, places, rows = (np.concatenate(x) for x in zip(*found))
+            distinct, owners, begins = keyed_blocks.grouped(keys, holders)
+            least = owners[begins][np.searchsorted(distinct[begins], keys)]
+            later = holders > least
+            yield from keyed_blocks.pack(distinct[begins], owners[begins], False, buckets)
+            # inside a run of repeated windows, every few of them cover the same words as all
+            inner = np.zeros(len(keys), bool)
+            joined = later[1:] & later[:-1] & (np.diff(places) == 1) & (np.diff(rows) == 0)
+            inner[1:-1] = joined[1:] & joined[:-1]
+            kept = later & (~inner | (places % max(1, window // 2) == 0))
+            yield from keyed_blocks.pack(keys[kept], holders[kept], True, buckets)
 
     return seeded.mapInArrow(scan, keyed_blocks.BLOCKS)
 
@@ -150,10 +164,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, anchor_words: in
     one document and never cover each other.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    listed = lambda keys: keys.groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
-    seeds = keyed_blocks.meet(_seed_blocks(docs, window, anchor_words), _shared, "doc_id long, keys binary")
-    seeded = docs.join(listed(seeds), "doc_id")
-    repeats = keyed_blocks.meet(_window_blocks(seeded, window, anchor_words), _later, "doc_id long, keys binary")
-    marked = docs.join(listed(repeats), "doc_id", "left")
+    buckets = keyed_blocks.bucket_count(docs)
+    seeds = keyed_blocks.meet(_seed_blocks(docs, window, anchor_words), _shared(buckets), keyed_blocks.BLOCKS, short=True)
+    seeded = docs.join(keyed_blocks.by_document(seeds, short=True), "doc_id")
+    repeats = keyed_blocks.meet(_window_blocks(seeded, window, anchor_words), _later(buckets), keyed_blocks.BLOCKS)
+    marked = docs.join(keyed_blocks.by_document(repeats), "doc_id", "left")
     return marked.select("doc_id", "text", "keys").mapInArrow(_strip(window), (
         "doc_id long, n_words long, n_removed long, kept string, repeats array<struct<start:int,end:int>>"))
