@@ -20,6 +20,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 RUN_LENGTH = 20
 RUN = re.compile(rf"[{re.escape(ALPHABET)}]{{{RUN_LENGTH},}}")
 GENERATED_STRINGS = 20_000
+# Weight, in observations, of the single-character frequencies behind those of pairs.
+BACK_OFF = 5.0
 
 _codes = np.zeros(256, np.int64)
 _codes[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(1, len(ALPHABET) + 1)
@@ -55,11 +57,14 @@ def train(samples: DataFrame) -> CharacterModels:
     padded = F.concat(F.lit(" "), "sample")
     pairs = samples.where("length(sample) > 0").select("random", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("sample")), lambda at: F.substring(padded, at, F.lit(2)))).alias("pair"))
-    counts = np.full((2, _SIZE, _SIZE), 0.5)
+    counts = np.zeros((2, _SIZE, _SIZE))
     for random, pair, count in pairs.where(F.col("pair").rlike(f"^[ {ALPHABET[:-1]}\\-]{{2}}$")).groupBy("random", "pair").count().collect():
         left, right = _codes[np.frombuffer(pair.encode(), np.uint8)]
         counts[int(random), left, right] += count
-    chances = counts / counts.sum(axis=2, keepdims=True)
+    # a pair that was seldom seen falls back on how common its second character is
+    single = counts.sum(axis=1) + 0.5
+    single /= single.sum(axis=1, keepdims=True)
+    chances = (counts + BACK_OFF * single[:, None, :]) / (counts.sum(axis=2, keepdims=True) + BACK_OFF)
     return CharacterModels(np.log(chances[1]) - np.log(chances[0]))
 
 
