@@ -440,19 +440,16 @@ def ingest_ticket_feed_report(spark, data_dir):
     """Accepted feed lines, typed, loaded file by file (each once, restart-safe) into a table
     partitioned by week_start, with rejected lines in a quarantine table; returns the typed table."""
     from queuecast.plans.ingest import ingest_feed_files
-    return ingest_feed_files(spark, data_dir, storage.new_run_dir(spark, "ticket_feed_ingest"), glob=FEED_FILE_GLOB)
+    return ingest_feed_files(spark, tables.table_path(data_dir, "ticket_feed"), storage.new_run_dir(spark, "ticket_feed_ingest"))
 
 
 # Streaming ------------------------------------------------------------------
 # Each run replays the feed table of the data directory as a stream into new
 # sink and checkpoint folders, then returns the resulting table.
 
-FEED_FILE_GLOB = "ticket_feed.parquet"
-
-
 def _feed_stream(spark, data_dir):
     from queuecast.streaming.feed_stream import read_feed_stream
-    return read_feed_stream(spark, data_dir, glob=FEED_FILE_GLOB)
+    return read_feed_stream(spark, tables.table_path(data_dir, "ticket_feed"))
 
 
 def _folders(spark, name):
@@ -502,6 +499,6 @@ def stream_hourly_arrivals_report(spark, data_dir):
 def nightly_refresh_report(spark, data_dir):
     """One nightly run over the data directory's feed, tickets and roster; returns the staffing plan."""
     from queuecast.plans.refresh import nightly_refresh
-    return nightly_refresh(spark, data_dir, tables.table_path(data_dir, "tickets"),
+    return nightly_refresh(spark, tables.table_path(data_dir, "ticket_feed"), tables.table_path(data_dir, "tickets"),
                            storage.new_run_dir(spark, "warehouse"),
-                           roster_path=tables.table_path(data_dir, "roster"), feed_glob=FEED_FILE_GLOB)
+                           roster_path=tables.table_path(data_dir, "roster"))

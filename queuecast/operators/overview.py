@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.operators.common import distinct_count, is_done, not_null, wait
-from queuecast.storage import BROADCAST_MAX_ROWS, materialize_small
+from queuecast.storage import new_run_dir, write_table
 
 
 def _week_totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -24,7 +24,7 @@ def _week_totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
                  F.max("initial_position").alias("peak_position")))
 
 
-def latest_weeks(t: DataFrame, by: Sequence[str] = (), broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def latest_weeks(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Totals for the latest week and the previous week present (per ``by`` scope).
 
     week_start, recency (1 latest, 2 previous), total rows, completed rows,
@@ -33,9 +33,8 @@ def latest_weeks(t: DataFrame, by: Sequence[str] = (), broadcast_max_rows: int =
     The two weeks are found first from the narrow ``week_start`` (and scope)
     columns, so only their rows are aggregated and the exact medians cover two
     weeks, not the history.  Over the whole table that is two rows, broadcast.
-    Per scope it is two rows per scope, checkpointed and counted: broadcast
-    when small, else every (scope, week) is aggregated with map-side combining
-    and the latest two are kept, so ticket rows are never shuffled for a join.
+    Per scope it is two rows per scope, written as a table in every call so that
+    Spark knows its size when it plans the join.
     """
     by = list(by)
     if "week_start" not in t.columns:
@@ -53,12 +52,8 @@ def latest_weeks(t: DataFrame, by: Sequence[str] = (), broadcast_max_rows: int =
         rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("week_start").desc()))
         top = (rows.select(*by, "week_start").distinct()
                .withColumn("recency", rank).where(F.col("recency") <= 2))
-        top, small = materialize_small(top, broadcast_max_rows)
-        if small:
-            totals = _week_totals(rows.join(F.broadcast(top), on=by + ["week_start"], how="inner"),
-                                  by + ["recency"])
-        else:
-            totals = _week_totals(rows, by).join(top, on=by + ["week_start"], how="inner")
+        top = write_table(top, new_run_dir(t.sparkSession, "latest_weeks"))
+        totals = _week_totals(rows.join(top, on=by + ["week_start"], how="inner"), by + ["recency"])
     return totals.select(*by, "week_start", F.col("recency").cast("int").alias("recency"),
                          "total", "completed", "median_wait", "peak_position")
 
@@ -116,10 +111,10 @@ def kpi_peak_queue(t: DataFrame) -> DataFrame:
     return k.withColumn("delta", delta)
 
 
-def kpi_scorecard_by_scope(t: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def kpi_scorecard_by_scope(t: DataFrame) -> DataFrame:
     """Latest- and previous-week KPIs for every (location, queue) at once."""
     by = ["location_name", "queue_name"]
-    lw = latest_weeks(t, by, broadcast_max_rows)
+    lw = latest_weeks(t, by)
     rate = _completion_rate(F.col("completed"), F.col("total"))
     lw = lw.withColumn("completion_rate", rate)
     return (lw.groupBy(*by).agg(

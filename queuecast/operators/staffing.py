@@ -37,7 +37,7 @@ from queuecast.functions.calendar import hour_label
 from queuecast.functions.rounding import round_half_even
 from queuecast.operators.common import distinct_count, is_done, not_null, service_minutes, wait
 from queuecast.schema import CELL
-from queuecast.storage import BROADCAST_MAX_ROWS, materialize_small
+from queuecast.storage import new_run_dir, write_table
 
 GROUP = ["location_name", "queue_name", "day_of_week"]
 HISTORY_WEEKS = 4
@@ -65,22 +65,24 @@ def _chosen_weeks(t: DataFrame, weeks: int, group: Sequence[str] = GROUP) -> Dat
             .where(F.col("r") <= weeks).drop("r"))
 
 
+def _stored_weeks(t: DataFrame, weeks: int, group: Sequence[str] = GROUP) -> DataFrame:
+    """The chosen weeks as a new small table: found afresh in every call, and of a size the planner knows."""
+    return write_table(_chosen_weeks(t, weeks, group), new_run_dir(t.sparkSession, "recent_weeks"))
+
+
 def recent_history(t: DataFrame, weeks: int = HISTORY_WEEKS, keys: Sequence[str] = CELL) -> DataFrame:
     """Served tickets in the ``weeks`` latest distinct weeks of each location, queue and weekday.
 
     ``keys`` names the cell's key columns; leaving the weekday out drops the
     week limit, leaving others out pools over them.  The chosen weeks (at most
-    ``weeks`` per group) are materialised and, when their checked size allows,
-    broadcast, so ticket rows are filtered map-side without a shuffle;
-    otherwise adaptive execution picks the join.
+    ``weeks`` per group) are written as a table first, so Spark knows their
+    size and, while they are small, filters tickets without a shuffle.
     """
     group = _group_keys(keys)
     done = t.where(is_done() & not_null(*group))
     if "day_of_week" not in keys:
         return done
-    chosen, small = materialize_small(_chosen_weeks(t, weeks, group))
-    return done.join(F.broadcast(chosen) if small else chosen, on=group + ["week_start"],
-                     how="left_semi").select(*t.columns)
+    return done.join(_stored_weeks(t, weeks, group), on=group + ["week_start"], how="left_semi").select(*t.columns)
 
 
 def cell_detail(t: DataFrame, require_group: bool = True) -> DataFrame:
@@ -120,16 +122,9 @@ def _history_measures(t: DataFrame):
             F.sum(svc).alias("svc_sum"), F.count(svc).alias("svc_n")]
 
 
-def cell_date_stats(t: DataFrame, weeks: int = HISTORY_WEEKS,
-                    broadcast_max_rows: int = BROADCAST_MAX_ROWS, keys: Sequence[str] = CELL) -> DataFrame:
+def cell_date_stats(t: DataFrame, weeks: int = HISTORY_WEEKS, keys: Sequence[str] = CELL) -> DataFrame:
     """Per cell and ticket_date of the recent history: rows, distinct staff, wait and service sums and counts.
 
-    With the chosen weeks small enough to broadcast (the usual case: four per
-    location, queue and weekday), served tickets are filtered map-side and
-    aggregated straight to (cell, date).  Otherwise tickets are pre-aggregated
-    first and only aggregates meet the weeks, in an inner join on unique keys
-    (a semi-join would be pushed below the aggregation onto ticket rows).
-
     With other ``keys`` than the full cell, rows are grouped per (keys,
     location, queue, date, hour) as arrivals are always counted per location,
     queue, date and hour; ``cell_rates`` then pools them per ``keys``.
@@ -139,14 +134,8 @@ def cell_date_stats(t: DataFrame, weeks: int = HISTORY_WEEKS,
         unit = [k for k in CELL if k in keys or k != "day_of_week"]
         history = recent_history(t, weeks, keys).where(not_null(*keys))
         return history.groupBy(*unit, "ticket_date").agg(*_history_measures(t))
-    chosen, small = materialize_small(_chosen_weeks(t, weeks), broadcast_max_rows)
-    if small:
-        history = (t.where(is_done() & not_null(*GROUP))
-                   .join(F.broadcast(chosen), on=GROUP + ["week_start"], how="left_semi"))
-        return (history.where(F.col("hour").isNotNull())
-                .groupBy(*CELL, "ticket_date").agg(*_history_measures(t)))
-    detail = cell_detail(t)
-    return roll_up_dates(detail.join(chosen, on=GROUP + ["week_start"], how="inner"))
+    return (recent_history(t, weeks).where(F.col("hour").isNotNull())
+            .groupBy(*CELL, "ticket_date").agg(*_history_measures(t)))
 
 
 def _service_rate(mean_service_mins):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from queuecast.schema import FEED_META_COLUMNS, PREPARED_COLUMNS
 from queuecast.sources.feed import ingest_ticket_feed, quarantine_ticket_feed
@@ -37,7 +36,7 @@ def ingest_feed_files(spark: SparkSession, feed_dir: str, out_dir: str, glob: st
     def stream():
         return feed_stream.read_feed_stream(spark, feed_dir, glob, max_files_per_trigger)
 
-    feed_stream.run_to_sink(ingest_ticket_feed(stream()), folders, "tickets", partition_by=["week_start"])
+    written = ingest_ticket_feed(stream())
+    feed_stream.run_to_sink(written, folders, "tickets", partition_by=["week_start"])
     feed_stream.run_to_sink(quarantine_ticket_feed(stream()), folders, "quarantine")
-    typed = spark.read.parquet(folders.sink("tickets"))
-    return typed.select(*[F.col(c) for c in INGESTED_COLUMNS])
+    return spark.read.schema(written.schema).parquet(folders.sink("tickets")).select(*INGESTED_COLUMNS)

@@ -1,4 +1,4 @@
-"""Where jobs write their tables, and how small derived tables are sized before a broadcast.
+"""Where jobs write their tables, and how they are read back.
 
 Tables go to a fresh folder per run under the cluster's shared checkpoint
 folder, read from the session (``spark.checkpoint.dir``).  Only a local
@@ -12,7 +12,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,19 +44,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-# Largest derived key table that is broadcast to every task (about 10 MB of keys).
-BROADCAST_MAX_ROWS = 200_000
-
-
-def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Compute a derived key table once and tell whether it is small enough to broadcast.
-
-    The table is persisted (memory, spilling to disk) and counted in one job:
-    the count is the checked size, and the join that uses it reads the stored
-    rows instead of recomputing them.  Lost blocks are recomputed from the
-    lineage, and persisting the same plan again reuses the stored copy.
-    """
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return stored, stored.limit(max_rows + 1).count() <= max_rows

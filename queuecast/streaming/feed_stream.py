@@ -61,7 +61,14 @@ class StreamFolders:
 
 def read_feed_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The export feed as a stream of rows with the declared schema."""
+    """The export feed as a stream of rows with the declared schema.
+
+    ``source_dir`` is a folder of export files or a single file; Spark streams
+    folders only, so a single file is the one match in its own folder.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        source_dir, glob = path.getParent().toString(), path.getName()
     reader = spark.readStream.schema(FEED_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -119,12 +119,20 @@ def test_jobs_module_has_a_report_per_name():
     assert len(names) >= 80
 
 
-def test_scorecard_without_broadcast_matches(spark, data_root):
+@pytest.fixture
+def no_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    yield lambda: spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_scorecard_without_broadcast_matches(spark, data_root, no_broadcast):
     from queuecast.sources import tables
     from tests.compare import same_rows, spark_rows
     t = tables.tickets(spark, f"{data_root}/odd")
-    ok, why = same_rows(spark_rows(overview.kpi_scorecard_by_scope(t, broadcast_max_rows=1))[1],
-                        spark_rows(overview.kpi_scorecard_by_scope(t))[1])
+    before = spark_rows(overview.kpi_scorecard_by_scope(t))[1]
+    no_broadcast()
+    ok, why = same_rows(spark_rows(overview.kpi_scorecard_by_scope(t))[1], before)
     assert ok, why
 
 

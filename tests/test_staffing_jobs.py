@@ -93,9 +93,13 @@ def test_approximate_statistics_meet_their_bounds(spark, data_root, sf):
 
 def test_baselines_without_broadcast_match(spark, data_root):
     t = tables.tickets(spark, f"{data_root}/odd")
-    broadcast = staffing.cell_rates(staffing.cell_date_stats(t))
-    shuffled = staffing.cell_rates(staffing.cell_date_stats(t, broadcast_max_rows=1))
-    ok, why = same_rows(spark_rows(shuffled)[1], spark_rows(broadcast.select(*shuffled.columns))[1])
+    before = spark_rows(staffing.cell_rates(staffing.cell_date_stats(t)))[1]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ok, why = same_rows(spark_rows(staffing.cell_rates(staffing.cell_date_stats(t)))[1], before)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert ok, why
 
 
