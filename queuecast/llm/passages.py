@@ -38,6 +38,23 @@ def _ids(batch, name="doc_id") -> tuple[np.ndarray, np.ndarray]:
     return column.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64), column.is_valid().to_numpy(zero_copy_only=False)
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The texts compressed one by one (``size`` bytes before), which halves what the joins below shuffle."""
+    def pack(batches):
+        codec = pa.Codec("zstd", 3)
+        for batch in batches:
+            texts = [(text or "").encode() for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(text) for text in texts], pa.int64()),
+                                              pa.array([codec.compress(text, asbytes=True) for text in texts], pa.binary())], ["doc_id", "size", "body"])
+    return docs.mapInArrow(pack, "doc_id long, size long, body binary")
+
+
+def _unpacked(batch) -> pa.Array:
+    codec = pa.Codec("zstd")
+    return pa.array([codec.decompress(body, size, asbytes=True) if size else b"" for size, body in zip(
+        batch.column("size").to_pylist(), batch.column("body").to_pylist())], pa.binary()).cast(pa.string())
+
+
 def _seed_blocks(docs: DataFrame, window: int, anchor_words: int) -> DataFrame:
     buckets = keyed_blocks.bucket_count(docs)
 
@@ -92,7 +109,7 @@ def _window_blocks(seeded: DataFrame, window: int, anchor_words: int) -> DataFra
             ids, _ = _ids(batch)
             found = []
             lists = batch.column("keys").to_pylist()
-            for first, rows, whole, anchors, places in _windows(batch.column("text"), ids, window, anchor_words):
+            for first, rows, whole, anchors, places in _windows(_unpacked(batch), ids, window, anchor_words):
                 hit = _member(rows, keyed_blocks.shortened(anchors), lists[first:first + int(rows[-1]) + 1])
                 found.append((whole[hit], ids[first + rows[hit]], places[hit], first + rows[hit]))
             if not found:
@@ -116,7 +133,7 @@ def _strip(window: int):
     def strip(batches):
         for batch in batches:
             ids, _ = _ids(batch)
-            texts, lists = batch.column("text"), batch.column("keys").to_pylist()
+            texts, lists = _unpacked(batch), batch.column("keys").to_pylist()
             covered: dict[int, list] = {}
             if any(lists):
                 for first, rows, whole, _, places in _windows(texts, ids, window, window):
@@ -166,8 +183,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, anchor_words: in
     docs = docs.select("doc_id", "text")
     buckets = keyed_blocks.bucket_count(docs)
     seeds = keyed_blocks.meet(_seed_blocks(docs, window, anchor_words), _shared(buckets), keyed_blocks.BLOCKS, short=True)
-    seeded = docs.join(keyed_blocks.by_document(seeds, short=True), "doc_id")
+    packed = _packed(docs)
+    seeded = packed.join(keyed_blocks.by_document(seeds, short=True), "doc_id")
     repeats = keyed_blocks.meet(_window_blocks(seeded, window, anchor_words), _later(buckets), keyed_blocks.BLOCKS)
-    marked = docs.join(keyed_blocks.by_document(repeats), "doc_id", "left")
-    return marked.select("doc_id", "text", "keys").mapInArrow(_strip(window), (
+    marked = packed.join(keyed_blocks.by_document(repeats), "doc_id", "left")
+    return marked.select("doc_id", "size", "body", "keys").mapInArrow(_strip(window), (
         "doc_id long, n_words long, n_removed long, kept string, repeats array<struct<start:int,end:int>>"))
