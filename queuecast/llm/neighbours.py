@@ -19,6 +19,7 @@ NEIGHBOURS = 24
 BUCKET_VECTORS = 400
 BUCKET_TABLES = 4
 MOST_ROUNDS = 8
+LEAST_NEW = 0.01
 ENTRY_NODES = 512
 
 
@@ -50,70 +51,84 @@ def vector_nodes(vectors: DataFrame, copies: int) -> DataFrame:
     return nodes.select(F.col("ids")[0].alias("node"), "ids", "vector").mapInArrow(encode, "node long, ids array<long>, vector array<double>, code binary")
 
 
-def _offers(nodes: np.ndarray, others: np.ndarray, near: np.ndarray, buckets: int):
-    """Pack proposed neighbours per bucket of nodes, so that few large rows are shuffled."""
+OFFERS = "bucket int, held boolean, nodes binary, others binary, near binary"
+
+
+def _offers(nodes: np.ndarray, others: np.ndarray, near: np.ndarray, buckets: int, held: bool = False):
+    """Pack proposed neighbours per bucket of nodes, so that few large rows are shuffled; ``held`` ones are in the graph already."""
     if len(nodes):
         bucket = nodes % buckets
         order = np.argsort(bucket, kind="stable")
         cuts = np.flatnonzero(np.diff(bucket[order])) + 1
         parts = np.split(order, cuts)
-        yield pa.RecordBatch.from_arrays([pa.array([int(bucket[p[0]]) for p in parts], pa.int32()), *(
-            pa.array([values[p].tobytes() for p in parts], pa.binary()) for values in (nodes, others, near.astype(np.float32)))], ["bucket", "nodes", "others", "near"])
+        yield pa.RecordBatch.from_arrays([pa.array([int(bucket[p[0]]) for p in parts], pa.int32()), pa.array([held] * len(parts)), *(
+            pa.array([values[p].tobytes() for p in parts], pa.binary()) for values in (nodes, others, near.astype(np.float32)))],
+            ["bucket", "held", "nodes", "others", "near"])
 
 
-def _nearest(nodes, others, near, most):
-    """The ``most`` nearest distinct others of each node, grouped by node."""
-    order = np.lexsort((others, nodes))
+def _nearest(nodes, others, near, most, fresh=None):
+    """Positions of the ``most`` nearest distinct others of each node, grouped by node; of equal pairs, one not ``fresh`` stays."""
+    order = np.lexsort((others, nodes) if fresh is None else (fresh, others, nodes))
     order = order[np.r_[True, (np.diff(nodes[order]) != 0) | (np.diff(others[order]) != 0)]] if len(order) else order
     order = order[np.lexsort((others[order], -near[order], nodes[order]))]
     nodes = nodes[order]
     starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]]) if len(nodes) else np.empty(0, np.int64)
     place = np.arange(len(nodes)) - np.repeat(starts, np.diff(np.r_[starts, len(nodes)]))
-    order = order[place < most]
-    return order
+    return order[place < most]
+
 
+def _within(ids: np.ndarray, units: np.ndarray, most: int, worst=None, fresh=None):
+    """Each member's nearest others within one small group.
 
-def _within(ids: np.ndarray, units: np.ndarray, most: int):
-    """Each member's nearest others within one small group."""
+    With ``worst`` and ``fresh``, only those nearer than the member's worst
+    neighbour, and no pair of two members that met in an earlier round.
+    """
     near = units @ units.T
     np.fill_diagonal(near, -2)
+    if worst is not None:
+        near[(near <= worst[:, None]) | ~(fresh[:, None] | fresh)] = -2
     most = min(most, len(ids) - 1)
     if most < 1:
         return None
     best = np.argpartition(-near, most - 1, axis=1)[:, :most]
-    return np.repeat(ids, most), ids[best].ravel(), np.take_along_axis(near, best, axis=1).ravel()
+    near = np.take_along_axis(near, best, axis=1).ravel()
+    useful = near > -2
+    return np.repeat(ids, most)[useful], ids[best].ravel()[useful], near[useful]
 
 
 def _meet(groups: DataFrame, offered: int, buckets: int) -> DataFrame:
-    """Let the members (``ids``, ``codes``) of every row meet and offer each its nearest others."""
+    """Let the members of every row (``ids``, ``codes``; in later rounds ``worst`` and ``fresh``) meet and offer each its nearest others."""
+    later = [name for name in ("worst", "fresh") if name in groups.columns]
+
     def meet(batches):
         for batch in batches:
             found = []
-            for ids, codes in zip(batch.column("ids"), batch.column("codes").to_pylist()):
-                pairs = _within(ids.values.to_numpy(), _unit(codes), offered)
+            more = [batch.column(name) for name in later]
+            for at, (ids, codes) in enumerate(zip(batch.column("ids"), batch.column("codes").to_pylist())):
+                pairs = _within(ids.values.to_numpy(), _unit(codes), offered, *(column[at].values.to_numpy(zero_copy_only=False) for column in more))
                 if pairs:
                     found.append(pairs)
             if found:
                 nodes, others, near = (np.concatenate(x) for x in zip(*found))
                 keep = _nearest(nodes, others, near, NEIGHBOURS)
                 yield from _offers(nodes[keep], others[keep], near[keep], buckets)
-    return groups.select("ids", "codes").mapInArrow(meet, "bucket int, nodes binary, others binary, near binary")
+    return groups.select("ids", "codes", *later).mapInArrow(meet, OFFERS)
 
 
 def _keep_nearest(offers: DataFrame, most: int) -> DataFrame:
-    """The graph rows (``node``, ``others``, ``near``) that the offers of all groups amount to."""
+    """The graph rows (``node``, ``others``, ``near`` and ``fresh``: not held before) that the offers of all groups amount to."""
     def keep(batches):
-        parts = [(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), np.frombuffer(c, np.float32)) for batch in batches
-                 for a, b, c in zip(*(batch.column(name).to_pylist() for name in ("nodes", "others", "near")))]
+        parts = [(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), np.frombuffer(c, np.float32), np.full(len(a) // 8, not held)) for batch in batches
+                 for held, a, b, c in zip(*(batch.column(name).to_pylist() for name in ("held", "nodes", "others", "near")))]
         if parts:
-            nodes, others, near = (np.concatenate(x) for x in zip(*parts))
-            order = _nearest(nodes, others, near, most)
-            nodes, others, near = nodes[order], others[order], near[order]
+            nodes, others, near, fresh = (np.concatenate(x) for x in zip(*parts))
+            order = _nearest(nodes, others, near, most, fresh)
+            nodes, others, near, fresh = nodes[order], others[order], near[order], fresh[order]
             starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
             offsets = pa.array(np.r_[starts, len(nodes)].astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[starts]), pa.ListArray.from_arrays(offsets, pa.array(others)),
-                                              pa.ListArray.from_arrays(offsets, pa.array(near))], ["node", "others", "near"])
-    return offers.repartition(bucket_count(offers), "bucket").mapInArrow(keep, "node long, others array<long>, near array<float>")
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[starts]), *(pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (others, near, fresh))],
+                                             ["node", "others", "near", "fresh"])
+    return offers.repartition(bucket_count(offers), "bucket").mapInArrow(keep, "node long, others array<long>, near array<float>, fresh array<boolean>")
 
 
 def _alike(nodes: DataFrame, count: int, seed: int) -> DataFrame:
@@ -138,8 +153,10 @@ def neighbour_graph(nodes: DataFrame, most_rounds: int = MOST_ROUNDS) -> DataFra
     """NN-descent over ``nodes``: each node's ``NEIGHBOURS`` nearest others found (``node``, ``others``, ``near``).
 
     A round joins every node's neighbours, and as many nodes that have it as a
-    neighbour, with their vectors.  It ends when the mean distance to
-    the neighbours falls by less than one in five hundred.  Every round is written to the shared checkpoint folder.
+    neighbour, with their vectors.  Only pairs that a new link brought together
+    are compared, and only what improves a node's list is passed on.  It ends
+    when less than ``LEAST_NEW`` of all links are new.  Every round is written
+    to the shared checkpoint folder.
     """
     folder, buckets, count = storage.new_run_dir(nodes.sparkSession, "neighbour_graph"), bucket_count(nodes), nodes.count()
     offers = [_meet(_alike(nodes, count, seed), NEIGHBOURS, buckets) for seed in range(BUCKET_TABLES)]
@@ -147,21 +164,24 @@ def neighbour_graph(nodes: DataFrame, most_rounds: int = MOST_ROUNDS) -> DataFra
     for more in offers[1:]:
         start = start.union(more)
     graph = storage.write_table(_keep_nearest(start, NEIGHBOURS), f"{folder}/0")
-    codes, reached = nodes.select(F.col("node").alias("other"), "code"), None
     for turn in range(1, most_rounds + 1):
-        links = graph.select("node", F.posexplode("others").alias("rank", "other"))
+        links = graph.select("node", F.posexplode(F.arrays_zip("others", "fresh")).alias("rank", "link")).select(
+            "node", "rank", F.col("link.others").alias("other"), F.col("link.fresh").alias("fresh"))
         # a popular node meets only as many of the nodes that chose it as it has neighbours: those that rank it first
         rank = F.row_number().over(Window.partitionBy("other").orderBy("rank", F.xxhash64("node", F.lit(turn))))
-        back = links.withColumn("place", rank).where(F.col("place") <= NEIGHBOURS).select(F.col("other").alias("node"), F.col("node").alias("other"))
-        groups = (links.select("node", "other").union(back).distinct().join(codes, "other")
-                  .groupBy("node").agg(F.collect_list("other").alias("ids"), F.collect_list("code").alias("codes")))
+        back = links.withColumn("place", rank).where(F.col("place") <= NEIGHBOURS).select(F.col("other").alias("node"), F.col("node").alias("other"), "fresh")
+        full = F.size("near") >= NEIGHBOURS
+        members = nodes.join(graph, "node", "left").select(
+            F.col("node").alias("other"), "code", F.when(full, F.element_at("near", -1)).otherwise(F.lit(-2.0)).cast("float").alias("worst"))
+        groups = (links.select("node", "other", "fresh").union(back).groupBy("node", "other").agg(F.max("fresh").alias("fresh")).join(members, "other")
+                  .groupBy("node").agg(F.collect_list(F.struct("other", "code", "worst", "fresh")).alias("met")).where(F.exists("met", lambda m: m["fresh"]))
+                  .select(F.col("met.other").alias("ids"), F.col("met.code").alias("codes"), F.col("met.worst").alias("worst"), F.col("met.fresh").alias("fresh")))
         # the old lists take part, so a neighbour is only replaced by a nearer one
-        held = graph.mapInArrow(_old_offers(buckets), "bucket int, nodes binary, others binary, near binary")
+        held = graph.mapInArrow(_old_offers(buckets), OFFERS)
         graph = storage.write_table(_keep_nearest(_meet(groups, NEIGHBOURS // 2, buckets).union(held), NEIGHBOURS), f"{folder}/{turn}")
-        total = graph.agg(F.sum(F.aggregate("near", F.lit(0.0), lambda a, x: a + 1 - x))).first()[0] or 0.0
-        if reached is not None and total >= reached * 0.998:
+        new = graph.agg(F.sum(F.size(F.filter("fresh", lambda x: x))), F.sum(F.size("others"))).first()
+        if (new[0] or 0) <= LEAST_NEW * (new[1] or 0):
             break
-        reached = total
     return graph
 
 
@@ -170,7 +190,7 @@ def _old_offers(buckets: int):
         for batch in batches:
             others = batch.column("others")
             sizes = np.diff(others.offsets.to_numpy())
-            yield from _offers(np.repeat(batch.column("node").to_numpy(), sizes), others.flatten().to_numpy(), batch.column("near").flatten().to_numpy(), buckets)
+            yield from _offers(np.repeat(batch.column("node").to_numpy(), sizes), others.flatten().to_numpy(), batch.column("near").flatten().to_numpy(), buckets, held=True)
     return offer
 
 
