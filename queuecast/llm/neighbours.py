@@ -194,10 +194,11 @@ def _old_offers(buckets: int):
     return offer
 
 
-def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, most: int, width: int = 160, expanded: int = 32, most_steps: int = 30) -> DataFrame:
-    """Greedy graph search: the ``most`` nearest ids of every query (``query_id``, ``code``, ``vector``), its own id left out.
+def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, most: int, width: int = 256, expanded: int = 64, most_steps: int = 30) -> DataFrame:
+    """Greedy graph search: the ``most`` nearest ids of every query (``query_id``, ``code``, ``vector``, ``node``), its own id left out.
 
-    All queries start at the best of a bounded set of entry nodes and step
+    All queries start at the best of a bounded set of entry nodes, and at
+    ``node`` where it is not null (a query that is in the graph itself), and step
     together: each expands its ``expanded`` nearest nodes not yet expanded
     among the ``width`` nearest seen, until none is left.  Returns
     ``query_id``, ``rank``, ``vec_id`` and ``score``, the cosine of the
@@ -219,8 +220,11 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, most: int, wi
         ids, units = np.array([row["node"] for row in entries], np.int64), _unit([bytes(row["code"]) for row in entries]) if entries else None
         for batch in batches:
             if entries:
-                near = _unit(batch.column("code").to_pylist()) @ units.T
-                yield _states(batch, [advance(ids, row, np.zeros(len(ids), bool)) for row in near])
+                rows = []
+                for near, own in zip(_unit(batch.column("code").to_pylist()) @ units.T, batch.column("node").to_pylist()):
+                    extra = [own] if own is not None and own not in ids else []
+                    rows.append(advance(np.r_[ids, np.array(extra, np.int64)], np.r_[near, np.ones(len(extra), np.float32)], np.zeros(len(ids) + len(extra), bool)))
+                yield _states(batch, rows)
 
     def step(batches):
         for batch in batches:
@@ -240,7 +244,7 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, most: int, wi
         lists = [pa.array([row[at].tolist() for row in rows], pa.list_(kind)) for at, kind in enumerate((pa.int64(), pa.float32(), pa.bool_(), pa.int64()))]
         return pa.RecordBatch.from_arrays([batch.column("query_id"), batch.column("code"), *lists], ["query_id", "code", "seen", "near", "done", "next"])
 
-    state = storage.write_table(queries.select("query_id", "code").mapInArrow(begin, schema), f"{folder}/0")
+    state = storage.write_table(queries.select("query_id", "code", "node").mapInArrow(begin, schema), f"{folder}/0")
     codes = nodes.select(F.col("node").alias("other"), F.col("code").alias("other_code"))
     for turn in range(1, most_steps + 1):
         wanted = state.select("query_id", F.explode("next").alias("node"))
@@ -264,5 +268,5 @@ def nearest_to_members(vectors: DataFrame, chosen, most: int = 5) -> DataFrame:
     folder = storage.new_run_dir(vectors.sparkSession, "vector_nodes")
     nodes = storage.write_table(vector_nodes(vectors, most + 1), f"{folder}/nodes")
     same = vectors.where(chosen).select(F.col("vec_id").alias("query_id"), F.transform("embedding", lambda x: x.cast("double")).alias("vector")).distinct()
-    queries = storage.write_table(same.join(nodes.select("vector", "code"), "vector"), f"{folder}/queries")
+    queries = storage.write_table(same.join(nodes.select("vector", "code", "node"), "vector"), f"{folder}/queries")
     return search(nodes, neighbour_graph(nodes), queries, most)
