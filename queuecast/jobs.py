@@ -249,6 +249,11 @@ def service_summary_report(spark, data_dir):
     return services.service_summary(_t(spark, data_dir))
 
 
+def queue_abandonment_report(spark, data_dir):
+    """Per location, queue and hour: the share of arrivals that end as No Show or Cancelled."""
+    return services.queue_abandonment(_t(spark, data_dir))
+
+
 # Staffing -------------------------------------------------------------------
 
 def recent_history_report(spark, data_dir):
@@ -327,6 +332,16 @@ def staffing_plan_erlang_c_report(spark, data_dir):
     return staffing.staffing_plan(_t(spark, data_dir), model="erlang_c")
 
 
+def staffing_plan_by_target_report(spark, data_dir):
+    """The staffing plan for waits of at most 5, 10, 15 and 30 minutes."""
+    return staffing.staffing_plan_by_target(_t(spark, data_dir))
+
+
+def service_rate_trend_report(spark, data_dir):
+    """Per staffing cell and week: the service rate over the whole history."""
+    return staffing.service_rate_trend(_t(spark, data_dir))
+
+
 def answer_staffing_requests_report(spark, data_dir):
     """Each planning-form request answered with its cell's plan."""
     return staffing.answer_staffing_requests(tables.staffing_requests(spark, data_dir), _t(spark, data_dir))
@@ -491,9 +506,8 @@ def stream_hourly_arrivals_report(spark, data_dir):
     """Streaming distinct arrivals per location, queue and hour, closed after a day."""
     from queuecast.streaming import feed_stream
     folders = _folders(spark, "hourly_arrivals")
-    progress = feed_stream.stream_hourly_arrivals(spark, _feed_stream(spark, data_dir), folders)
-    return feed_stream.closed_and_open_arrivals(spark, folders, _feed(spark, data_dir),
-                                                feed_stream.watermark_of(progress))
+    feed_stream.stream_hourly_arrivals(_feed_stream(spark, data_dir), folders)
+    return feed_stream.logged_arrivals(spark, folders)
 
 
 def nightly_refresh_report(spark, data_dir):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.functions.rounding import round_half_even
-from queuecast.operators.common import wait
+from queuecast.operators.common import not_null, wait
 
 CATEGORIES = ("service_type", "location_name", "queue_name", "staff")
 
@@ -34,6 +34,16 @@ def service_summary(t: DataFrame, k: int = 20) -> DataFrame:
             .select("service_type", "tickets", round_half_even(F.col("w"), 2).alias("avg_wait")))
 
 
+def queue_abandonment(t: DataFrame) -> DataFrame:
+    """Per location, queue and hour: arrivals of any status, and the share that left as No Show or Cancelled."""
+    cell = ["location_name", "queue_name", "hour"]
+    counts = (t.where(not_null(*cell)).groupBy(*cell)
+              .agg(F.count(F.lit(1)).alias("arrivals"),
+                   F.count_if(F.col("status") == "No Show").alias("no_shows"),
+                   F.count_if(F.col("status") == "Cancelled").alias("cancelled")))
+    return counts.withColumn("abandoned_share", (F.col("no_shows") + F.col("cancelled")) / F.col("arrivals"))
+
+
 _W = "case when not isnan(wait_mins) then wait_mins end"
 
 LOCATION_SUMMARY_SQL = f"""
@@ -46,6 +56,13 @@ select ticket_id, initial_position, {_W} as wait_mins, service_type as category
 where initial_position is not null and {_W} is not null and service_type is not null
 """
 
+QUEUE_ABANDONMENT_SQL = """
+select location_name, queue_name, hour, count(*) as arrivals, count(*) filter (where status = 'No Show') as no_shows,
+       count(*) filter (where status = 'Cancelled') as cancelled,
+       avg(case when status in ('No Show', 'Cancelled') then 1.0 else 0.0 end) as abandoned_share
+from tickets where location_name is not null and queue_name is not null and hour is not null group by all
+"""
+
 SERVICE_SUMMARY_SQL = f"""
 select service_type, tickets, round_even(w * 100, 0) / 100 as avg_wait from (
   select service_type, count(ticket_id) as tickets, avg({_W}) as w from tickets

@@ -43,6 +43,7 @@ GROUP = ["location_name", "queue_name", "day_of_week"]
 HISTORY_WEEKS = 4
 DEFAULT_SLA_MINS = 15
 DEFAULT_MAX_STAFF = 49
+TARGETS_MINS = (5, 10, 15, 30)
 
 PLAN_COLUMNS = CELL + ["hour_label", "avg_wait", "service_rate", "arrival_rate", "staff_level",
                        "min_staff", "optimal_staff", "expected_wait_mins", "plan_status"]
@@ -274,6 +275,24 @@ def staffing_plan(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS, max_staff: i
     return plan.withColumn("hour_label", label).select(*columns)
 
 
+def staffing_plan_by_target(t: DataFrame, targets: Sequence[int] = TARGETS_MINS, max_staff: int = DEFAULT_MAX_STAFF,
+                            model: str = "bound") -> DataFrame:
+    """The staffing plan of every cell for each waiting-time target, to show what a tighter one costs in staff.
+
+    The history is aggregated once; only the finished cells are repeated per target.
+    """
+    wanted = F.explode(F.array(*[F.lit(int(n)) for n in targets])).alias("sla_mins")
+    plan = plan_from_rates(cell_baselines(t).select("*", wanted), F.col("sla_mins"), max_staff, model)
+    return plan.select(*CELL, "sla_mins", "min_staff", "optimal_staff", "expected_wait_mins", "plan_status")
+
+
+def service_rate_trend(t: DataFrame) -> DataFrame:
+    """Per cell and week of the whole history: the service rate, to see whether service times drift."""
+    weekly = (t.where(is_done() & not_null(*CELL, "week_start")).groupBy(*CELL, "week_start")
+              .agg(F.avg(service_minutes(t)).alias("mean_svc")))
+    return weekly.select(*CELL, "week_start", _service_rate(F.col("mean_svc")).alias("service_rate"))
+
+
 def staffing_curve(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS, max_staff: int = DEFAULT_MAX_STAFF,
                    model: str = "bound", keys: Sequence[str] = CELL) -> DataFrame:
     """Per cell, queue metrics for each staff count from min_staff up to the first meeting the target.
@@ -498,6 +517,25 @@ from ms left join best b using (location_name, queue_name, day_of_week, hour)
 STAFFING_PLAN_SQL = _plan_sql("bound")
 STAFFING_PLAN_ERLANG_C_SQL = _plan_sql("erlang_c")
 
+STAFFING_PLAN_BY_TARGET_SQL = _candidates_sql("bound") + f"""
+, targets as (select unnest([5, 10, 15, 30]) as sla_mins),
+met as (select {_KEYS}, sla_mins, min(staff) as optimal_staff, arg_min(wait_mins, staff) as expected_wait_mins
+        from w, targets where status = 'Stable' and wait_mins <= sla_mins group by all),
+asked as (select ms.*, sla_mins, arrival_rate is null or service_rate is null or service_rate = 0 as lacking
+          from ms, targets)
+select {_KEYS}, cast(sla_mins as integer) as sla_mins, case when not lacking then min_staff end as min_staff,
+       optimal_staff, expected_wait_mins,
+       case when lacking then 'insufficient_data' when optimal_staff is not null then 'ok' else 'infeasible' end as plan_status
+from asked left join met using (location_name, queue_name, day_of_week, hour, sla_mins)
+"""
+
+SERVICE_RATE_TREND_SQL = f"""
+select {_KEYS}, week_start,
+       case when avg({_SVC}) <> 0 then round_even(60.0 / avg({_SVC}) * 10, 0) / 10 end as service_rate
+from tickets where status = 'Completed' and location_name is not null and queue_name is not null
+  and day_of_week is not null and hour is not null and week_start is not null group by all
+"""
+
 STAFFING_CURVE_SQL = _candidates_sql("bound") + f"""
 select w.location_name, w.queue_name, w.day_of_week, w.hour, cast(w.staff as integer) as staff, w.rho, w.p_wait,
        w.wait_mins, w.status, w.status = 'Stable' and w.wait_mins <= 15 as meets_sla

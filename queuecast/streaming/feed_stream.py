@@ -15,9 +15,9 @@ again later with the same folders to continue.
 * ``track_current_rows``: per ticket, state holds its current row; each change
   is emitted as a retraction of the old row and an insertion of the new, so
   counts over current rows are plain sums over the change log.
-* ``stream_hourly_arrivals``: distinct tickets per location, queue and
-  creation hour, dropping rows exported more than the allowed lateness after
-  the hour ends; a watermark closes each hour so it is written once, final.
+* ``stream_hourly_arrivals`` + ``logged_arrivals``: rows exported within the
+  allowed lateness of their creation hour are appended to a log; distinct
+  tickets per location, queue and hour are counted from it once the hour closes.
 """
 
 from __future__ import annotations
@@ -261,6 +261,10 @@ def weekly_completed(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 # Hourly arrivals ----------------------------------------------------------------
 
 ARRIVAL_KEY = ["location_name", "queue_name", "window_start"]
+_ARRIVAL_SCHEMA = T.StructType([
+    T.StructField("ticket_id", T.LongType(), True), T.StructField("location_name", T.StringType(), True),
+    T.StructField("queue_name", T.StringType(), True), T.StructField("window_start", T.TimestampNTZType(), True),
+    T.StructField("exported_at", T.TimestampNTZType(), True)])
 
 
 def arrival_rows(feed: DataFrame, lateness_hours: int = 24) -> DataFrame:
@@ -280,60 +284,39 @@ def _with_end(df: DataFrame) -> DataFrame:
                      F.col("arrivals").cast("bigint"))
 
 
+def _per_hour(rows: DataFrame) -> DataFrame:
+    return _with_end(rows.groupBy(*ARRIVAL_KEY).agg(F.count_distinct("ticket_id").alias("arrivals")))
+
+
 def hourly_arrivals(feed: DataFrame, lateness_hours: int = 24) -> DataFrame:
     """Batch form of the rule: distinct counted tickets per location, queue and creation hour."""
-    rows = arrival_rows(feed, lateness_hours)
-    return _with_end(rows.groupBy(*ARRIVAL_KEY).agg(F.count_distinct("ticket_id").alias("arrivals")))
+    return _per_hour(arrival_rows(feed, lateness_hours))
 
 
-def stream_hourly_arrivals(spark: SparkSession, stream: DataFrame, folders: StreamFolders,
-                           lateness_hours: int = 24, disorder_hours: int = 1) -> dict:
-    """Write each (location, queue, hour) once it is final.
+def stream_hourly_arrivals(stream: DataFrame, folders: StreamFolders, lateness_hours: int = 24) -> dict:
+    """Append every row that counts toward an hour to the ``arrival_rows`` log; returns the last progress report.
 
-    The watermark follows the newest creation hour seen.  An hour is closed once
-    tickets created ``1 + lateness_hours + disorder_hours`` later have arrived:
-    exports arrive in time order, give or take ``disorder_hours``, so by then no
-    row exported within the allowed lateness can still come.  Returns the last
-    progress report, whose watermark tells which hours are still open.
+    Whether a row counts depends on that row alone.  So no state is kept, files
+    may arrive in any order, and a creation time far off changes no other hour.
     """
-    ws = F.col("window_start")
-    # Event time for the watermark: the wall-clock hour read as UTC, so no session
-    # time zone (or daylight-saving gap) can move a window; the wall-clock column
-    # itself travels alongside as a key.
-    clock = F.make_timestamp(F.year(ws), F.month(ws), F.dayofmonth(ws), F.hour(ws), F.lit(0), F.lit(0),
-                             F.lit("UTC"))
-    rows = arrival_rows(stream, lateness_hours).withColumn("event_hour", clock)
-    delay = 1 + lateness_hours + disorder_hours
-    counted = (rows.withWatermark("event_hour", f"{delay} hours")
-               .dropDuplicates(ARRIVAL_KEY + ["event_hour", "ticket_id"])
-               .groupBy(*ARRIVAL_KEY, "event_hour").agg(F.count(F.lit(1)).alias("arrivals")))
-    return run_to_sink(_with_end(counted), folders, "hourly_arrivals")
-
-
-def watermark_of(progress: dict) -> str | None:
-    """The event-time watermark of a progress report, as ISO text, if any was set."""
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    return None if not mark or mark.startswith("1970-01-01") else mark
-
-
-def closed_and_open_arrivals(spark: SparkSession, folders: StreamFolders, feed: DataFrame,
-                             watermark: str | None = None, lateness_hours: int = 24) -> DataFrame:
-    """Hours written final by the stream, plus the still-open hours computed from the feed.
-
-    Used at the end of a bounded replay, when no later export will close the
-    last hours.  Only hours after the stream's watermark are recomputed, and
-    any hour already written is kept as written.
+    return run_to_sink(arrival_rows(stream, lateness_hours), folders, "arrival_rows")
+
+
+def logged_arrivals(spark: SparkSession, folders: StreamFolders, feed_ended: bool = True,
+                    lateness_hours: int = 24) -> DataFrame:
+    """Each hour of the log once, with its distinct tickets.
+
+    While the feed goes on (``feed_ended=False``), only closed hours: those
+    that ended at least ``lateness_hours`` before the newest export seen.
     """
-    closed = spark.read.parquet(folders.sink("hourly_arrivals")).select(*ARRIVAL_KEY, "window_end", "arrivals")
-    rows = arrival_rows(feed, lateness_hours)
-    if watermark:
-        # The watermark is the UTC reading of the wall-clock hour (see stream_hourly_arrivals).
-        rows = rows.where(F.col("window_start") > F.lit(watermark.rstrip("Z")).cast("timestamp_ntz"))
-    pending = _with_end(rows.groupBy(*ARRIVAL_KEY).agg(F.count_distinct("ticket_id").alias("arrivals")))
-    pending = pending.join(closed.select(*ARRIVAL_KEY), on=ARRIVAL_KEY, how="left_anti")
-    return closed.unionByName(pending)
+    rows = read_sink(spark, folders, "arrival_rows", _ARRIVAL_SCHEMA)
+    if not feed_ended:
+        newest = rows.agg(F.max("exported_at")).first()[0]
+        open_for = F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
+        rows = rows.where(F.col("window_start") + open_for <= F.lit(newest).cast("timestamp_ntz"))
+    return _per_hour(rows)
 
 
 __all__ = ["StreamFolders", "read_feed_stream", "land_feed", "stream_ticket_changes", "current_tickets",
            "quarantined_lines", "track_current_rows", "open_tickets", "weekly_completed", "hourly_arrivals",
-           "stream_hourly_arrivals", "closed_and_open_arrivals", "watermark_of"]
+           "stream_hourly_arrivals", "logged_arrivals"]

@@ -46,6 +46,7 @@ CASES = {
     "location_summary": (jobs.location_summary_report, services.LOCATION_SUMMARY_SQL),
     "position_vs_wait": (jobs.position_vs_wait_report, services.POSITION_VS_WAIT_SQL),
     "service_summary": (jobs.service_summary_report, services.SERVICE_SUMMARY_SQL),
+    "queue_abandonment": (jobs.queue_abandonment_report, services.QUEUE_ABANDONMENT_SQL),
     "recent_history": (jobs.recent_history_report, staffing.RECENT_HISTORY_SQL),
     "wait_baseline": (jobs.wait_baseline_report, staffing.WAIT_BASELINE_SQL),
     "service_rate": (jobs.service_rate_report, staffing.SERVICE_RATE_SQL),
@@ -61,6 +62,8 @@ CASES = {
     "staffing_curve": (jobs.staffing_curve_report, staffing.STAFFING_CURVE_SQL),
     "staffing_plan": (jobs.staffing_plan_report, staffing.STAFFING_PLAN_SQL),
     "staffing_plan_erlang_c": (jobs.staffing_plan_erlang_c_report, staffing.STAFFING_PLAN_ERLANG_C_SQL),
+    "staffing_plan_by_target": (jobs.staffing_plan_by_target_report, staffing.STAFFING_PLAN_BY_TARGET_SQL),
+    "service_rate_trend": (jobs.service_rate_trend_report, staffing.SERVICE_RATE_TREND_SQL),
     "observed_vs_recommended_staff": (jobs.observed_vs_recommended_staff_report,
                                       staffing.OBSERVED_VS_RECOMMENDED_STAFF_SQL),
     "roster_slots": (jobs.roster_slots_report, roster.ROSTER_SLOTS_SQL),

@@ -169,6 +169,17 @@ SHAPES = {
         " arrival_rate double, service_rate double, min_staff int, optimal_staff int, expected_wait_mins"
         " double, plan_status string"
     ),
+    "queue_abandonment": (
+        "location_name string, queue_name string, hour int, arrivals bigint, no_shows bigint, cancelled bigint,"
+        " abandoned_share double"
+    ),
+    "service_rate_trend": (
+        "location_name string, queue_name string, day_of_week string, hour int, week_start date, service_rate double"
+    ),
+    "staffing_plan_by_target": (
+        "location_name string, queue_name string, day_of_week string, hour int, sla_mins int, min_staff int,"
+        " optimal_staff int, expected_wait_mins double, plan_status string"
+    ),
     "staffing_plan_erlang_c": (
         "location_name string, queue_name string, day_of_week string, hour int, hour_label string,"
         " avg_wait bigint, service_rate double, arrival_rate double, staff_level double, min_staff int,"
