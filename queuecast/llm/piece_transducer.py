@@ -5,12 +5,14 @@ visible blank, one is put before the text), the pieces (an arc per piece) and
 byte fallback (a character outside the vocabulary becomes its bytes).  For a
 byte-pair model the weight of an arc depends on the arc before it: zero if
 merging the joined text would leave the same two pieces, infinite otherwise.
-Composed with an input, exactly one path stays finite at every position, so
-the tropical shortest path keeps one state per position.
+Composed with an input, exactly one path from start to end stays finite, so
+the tropical shortest path is the first finite one: the search composes
+lazily, tries the longest arc first and never enters a dead end twice.
 """
 
 from __future__ import annotations
 
+import gc
 import os
 from functools import lru_cache
 
@@ -23,6 +25,7 @@ from queuecast.llm import frames, tokens
 MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
 _FALLBACK = -1
+_FINAL = ""
 
 
 class PieceTransducer:
@@ -35,59 +38,112 @@ class PieceTransducer:
         self.byte_ids = {int(model.id_to_piece(n)[3:5], 16): n for n in ids if model.is_byte(n)}
         special = {n for n in ids if model.is_byte(n) or model.is_control(n) or model.is_unknown(n) or model.is_unused(n)}
         self.pieces = {model.id_to_piece(n): n for n in ids if n not in special}
+        self.longest = max(map(len, self.pieces))
         self.scores = {piece: model.get_score(n) for piece, n in self.pieces.items()}
         self.texts = {n: piece for piece, n in self.pieces.items()}
-        self.longest = max(map(len, self.pieces))
+        # every state of the piece arcs knows the longest piece on the way to it, every piece the next shorter one
+        self.arcs: dict = {_FINAL: _FALLBACK}
+        self.shorter = {_FALLBACK: _FALLBACK}
+        self.sizes = {_FALLBACK: 1}
+        for piece in sorted(self.pieces):
+            state, n = self.arcs, self.pieces[piece]
+            for character in piece:
+                state = state.setdefault(character, {_FINAL: state[_FINAL]})
+            self.shorter[n], self.sizes[n], state[_FINAL] = state[_FINAL], len(piece), n
         if any(BLANK in piece.lstrip(BLANK) for piece in self.pieces):
             raise ValueError("a piece continues over a blank, so words cannot be encoded on their own")
         self.output = {n: piece.replace(BLANK, " ").encode() for piece, n in self.pieces.items()} | {n: bytes([b]) for b, n in self.byte_ids.items()}
         self.weights: dict[tuple[int, int], bool] = {}
+        self.edges: dict[int, tuple[list, list] | None] = {}
 
-    def _merged(self, text: str) -> list[str]:
-        """What merging the best adjacent pair, leftmost first, makes of a short text."""
+    def _halves(self, text: str) -> list[str]:
+        """The last parts left when the best adjacent pair, leftmost first, is merged until a whole piece or no merge is left."""
         parts = list(text)
-        while len(parts) > 1:
+        while len(parts) > 2:
             best = max(range(len(parts) - 1), key=lambda n: (self.scores.get(parts[n] + parts[n + 1], -np.inf), -n))
             if parts[best] + parts[best + 1] not in self.scores:
                 break
             parts[best:best + 2] = [parts[best] + parts[best + 1]]
         return parts
 
+    def _edges(self, piece: int) -> tuple[list, list] | None:
+        """How a piece's first and last part grow while it is merged: (text, score) from one character up; none if merging never makes it."""
+        if piece not in self.edges:
+            text = self.texts[piece]
+            parts = self._halves(text)
+            if len(parts) > 2:
+                self.edges[piece] = None
+            else:
+                own = (text, self.scores[text])
+                inner = [self._edges(self.pieces[part]) if part in self.pieces else ([(part, 0.0)], [(part, 0.0)]) for part in parts] if len(text) > 1 else None
+                self.edges[piece] = ([*inner[0][0], own], [*inner[1][1], own]) if inner else ([own], [own])
+        return self.edges[piece]
+
     def _allowed(self, before: int, piece: int) -> bool:
-        key = (before, piece)
-        if key not in self.weights:
-            own = self.texts[piece]
-            self.weights[key] = self._merged(own) == [own] if before == _FALLBACK else (
-                self._allowed(_FALLBACK, piece) and self._merged(self.texts[before] + own) == [self.texts[before], own])
-        return self.weights[key]
+        """Whether merging the text of both leaves the same two: no merge over their border comes before the next one on either side."""
+        own = self._edges(piece)
+        allowed = own is not None
+        if allowed and before != _FALLBACK:
+            left, right, scores = self._edges(before)[1], own[0], self.scores
+            at, to = 0, 0
+            while True:
+                left_next = left[at + 1][1] if at + 1 < len(left) else -np.inf
+                right_next = right[to + 1][1] if to + 1 < len(right) else -np.inf
+                over = scores.get(left[at][0] + right[to][0])
+                if over is not None and over > left_next and over >= right_next:
+                    allowed = False
+                    break
+                if left_next == right_next == -np.inf:
+                    break
+                if left_next >= right_next:
+                    at += 1
+                else:
+                    to += 1
+        self.weights[before, piece] = allowed
+        return allowed
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text whose first blank stands for the one that the normaliser adds."""
         text = text.replace(" ", BLANK)
-        last, back = [_FALLBACK], [0]
-        pieces, weights = self.pieces, self.weights
-        for end in range(1, len(text) + 1):
-            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                piece = pieces.get(text[start:end])
-                if piece is not None:
-                    allowed = weights.get((last[start], piece))
-                    if allowed or (allowed is None and self._allowed(last[start], piece)):
-                        last.append(piece)
-                        back.append(start)
-                        break
-            else:
-                last.append(_FALLBACK)
-                back.append(end - 1)
-        ids, at = [], len(text)
-        while at:
-            ids += [last[at]] if last[at] != _FALLBACK else [self.byte_ids[b] for b in reversed(text[back[at]:at].encode())]
-            at = back[at]
-        return ids[::-1]
+        arcs, weights, shorter, sizes, size = self.arcs, self.weights, self.shorter, self.sizes, len(text)
+        at, last, dead, path = 0, _FALLBACK, set(), []
+        while at < size:
+            state = arcs
+            for character in text[at:at + self.longest]:
+                if character not in state:
+                    break
+                state = state[character]
+            piece = state[_FINAL]
+            while piece != _FALLBACK or state is arcs:
+                allowed = piece == _FALLBACK or weights.get((last, piece))
+                if allowed is None:
+                    allowed = self._allowed(last, piece)
+                if allowed and (not dead or at + sizes[piece] not in dead):
+                    break
+                piece = shorter[piece]
+                while piece == _FALLBACK:  # no arc leads on from here: take back the last one and try a shorter
+                    dead.add(at)
+                    piece = path.pop()
+                    at -= sizes[piece]
+                    last = path[-1] if path else _FALLBACK
+                    piece = shorter[piece]
+            path.append(piece)
+            at += sizes[piece]
+            last = piece
+        if _FALLBACK not in path:
+            return path
+        ids, at = [], 0
+        for piece in path:
+            ids += [piece] if piece != _FALLBACK else [self.byte_ids[b] for b in text[at].encode()]
+            at += sizes[piece]
+        return ids
 
 
 @lru_cache(maxsize=2)
 def transducer(path: str) -> PieceTransducer:
-    return PieceTransducer(path)
+    compiled = PieceTransducer(path)
+    gc.freeze()  # the arcs stay for good, so garbage collections need not walk through them
+    return compiled
 
 
 def _model_path(path: str | None) -> str:

@@ -52,12 +52,13 @@ class TokenReader:
     def read(self, column) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (first row, number of ids per row, all ids); null texts have no ids."""
         for first, end, data, offsets in textscan.text_slices(column):
-            blank = data == 32
+            blank, opens = data == 32, np.zeros(len(data), bool)
             if self.whole_blanks:
-                starts = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+                opens[1:] = blank[1:] & ~blank[:-1]
             else:
-                starts = np.flatnonzero(blank[:-1] & _OPENS[data[1:]])
-            starts = np.union1d(starts, offsets[:-1][np.diff(offsets) > 0])
+                opens[:-1] = blank[:-1] & _OPENS[data[1:]]
+            opens[offsets[:-1][np.diff(offsets) > 0]] = True
+            starts = np.flatnonzero(opens)
             ends = np.r_[starts[1:], len(data)].astype(np.int64)[:len(starts)]
             hashes, places, inverse = np.unique(textscan.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
             ids = [self.known.get(key) for key in hashes.tolist()]
