@@ -18,12 +18,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from queuecast.llm import frames, tokens
 
 MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
+DECODED_IDS = 1 << 20
 _FALLBACK = -1
 _FINAL = ""
 
@@ -52,7 +54,6 @@ class PieceTransducer:
             self.shorter[n], self.sizes[n], state[_FINAL] = state[_FINAL], len(piece), n
         if any(BLANK in piece.lstrip(BLANK) for piece in self.pieces):
             raise ValueError("a piece continues over a blank, so words cannot be encoded on their own")
-        self.output = {n: piece.replace(BLANK, " ").encode() for piece, n in self.pieces.items()} | {n: bytes([b]) for b, n in self.byte_ids.items()}
         self.weights: dict[tuple[int, int], bool] = {}
         self.edges: dict[int, tuple[list, list] | None] = {}
 
@@ -146,6 +147,17 @@ def transducer(path: str) -> PieceTransducer:
     return compiled
 
 
+@lru_cache(maxsize=2)
+def piece_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that all ids stand for, joined, and where each id's begin and end; control and unknown ids have none."""
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    output = [bytes([int(model.id_to_piece(n)[3:5], 16)]) if model.is_byte(n)
+              else b"" if model.is_control(n) or model.is_unknown(n) or model.is_unused(n)
+              else model.id_to_piece(n).replace(BLANK, " ").encode() for n in range(model.get_piece_size())]
+    return np.frombuffer(b"".join(output), np.uint8), np.cumsum([0, *map(len, output)])
+
+
 def _model_path(path: str | None) -> str:
     return path or os.path.join(tokens.tokenizer_folder(), MODEL)
 
@@ -172,11 +184,26 @@ def decode_texts(encoded: DataFrame, path: str | None = None) -> DataFrame:
     """Add ``decoded``, the text that ``pieces`` stand for; control and unknown ids stand for nothing, null for null."""
     path = _model_path(path)
 
+    def texts_of(column):
+        """Texts of an array column, about a million ids at a time."""
+        data, bounds = piece_bytes(path)
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
+        ids, first, start = column.flatten(), 0, 0
+        while first < len(column):
+            stop = max(first + 1, int(np.searchsorted(ends, start + DECODED_IDS, "right")))
+            own = pc.fill_null(ids.slice(start, int(ends[stop - 1]) - start), -1).to_numpy(zero_copy_only=False)
+            own = np.where((own >= 0) & (own < len(bounds) - 1), own, len(bounds) - 1)
+            sizes = np.diff(bounds, append=bounds[-1])[own]
+            written = np.r_[0, np.cumsum(sizes)]
+            text = data[np.repeat(bounds[own] - written[:-1], sizes) + np.arange(written[-1])].tobytes()
+            cuts = written[np.r_[start, ends[first:stop]] - start].tolist()
+            yield from (text[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(cuts, cuts[1:]))
+            first, start = stop, int(ends[stop - 1])
+
     def decode(batches):
-        output = transducer(path).output
         for batch in batches:
-            texts = [None if ids is None else b"".join([output.get(n, b"") for n in ids]).decode(errors="replace")
-                     for ids in batch.column("pieces").to_pylist()]
-            yield frames.batch_with(batch, {"decoded": pa.array([text and text.removeprefix(" ") for text in texts], pa.string())})
+            column = batch.column("pieces")
+            texts = pa.array(texts_of(column), pa.string())
+            yield frames.batch_with(batch, {"decoded": pc.if_else(column.is_valid(), texts, None)})
 
     return encoded.mapInArrow(decode, frames.schema_with(encoded, "decoded string"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
@@ -47,7 +47,7 @@ class TokenReader:
 
     def __init__(self, encode: Callable[[str], list[int]], whole_blanks: bool = False):
         self.encode, self.whole_blanks = encode, whole_blanks
-        self.known: dict[int, list[int]] = {}
+        self.known: dict[int, bytes] = {}
 
     def read(self, column) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (first row, number of ids per row, all ids); null texts have no ids."""
@@ -64,12 +64,12 @@ class TokenReader:
             ids = [self.known.get(key) for key in hashes.tolist()]
             for at in [at for at, value in enumerate(ids) if value is None]:
                 start = places[at]
-                ids[at] = self.encode(data[starts[start]:ends[start]].tobytes().decode())
+                ids[at] = array("I", self.encode(data[starts[start]:ends[start]].tobytes().decode())).tobytes()
                 self.known[int(hashes[at])] = ids[at]
             if len(self.known) > MOST_REMEMBERED:
                 self.known.clear()
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            flat = np.frombuffer(b"".join(ids), np.uint32)
             lengths = sizes[inverse]
             shift = (np.cumsum(sizes) - sizes)[inverse] - (np.cumsum(lengths) - lengths)
             tokens = flat[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
