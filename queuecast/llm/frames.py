@@ -17,3 +17,10 @@ def batch_with(batch: pa.RecordBatch, added: dict) -> pa.RecordBatch:
     """The batch with the arrays of ``added`` behind its other columns."""
     names = [name for name in batch.schema.names if name not in added]
     return pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), *added.values()], [*names, *added])
+
+
+def short_batches(batches, rows: int = 1000):
+    """The same rows in batches of at most ``rows``, so that what a task derives from a batch stays small."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)

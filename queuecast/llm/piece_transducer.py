@@ -168,7 +168,7 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     def encode(batches):
         reader = tokens.TokenReader(transducer(path).encode, whole_blanks=True)
-        for batch in batches:
+        for batch in frames.short_batches(batches):
             column = pa.array([" " + text if text else "" for text in batch.column("text").to_pylist()], pa.string())
             sizes, ids = [np.zeros(1, np.int64)], [np.empty(0, np.uint32)]
             for _, counts, found in reader.read(column):
@@ -201,7 +201,7 @@ def decode_texts(encoded: DataFrame, path: str | None = None) -> DataFrame:
             first, start = stop, int(ends[stop - 1])
 
     def decode(batches):
-        for batch in batches:
+        for batch in frames.short_batches(batches):
             column = batch.column("pieces")
             texts = pa.array(texts_of(column), pa.string())
             yield frames.batch_with(batch, {"decoded": pc.if_else(column.is_valid(), texts, None)})
