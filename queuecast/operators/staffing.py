@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.functions import queueing
@@ -174,57 +174,68 @@ def wait_baseline(t: DataFrame, daily: bool = False, keys: Sequence[str] = CELL)
     ``daily``: the per-date series instead, rounded to one decimal.
     """
     if daily:
-        return wait_baseline_daily(t)
+        return wait_baseline_daily(t, keys)
     return cell_baselines(t, keys=keys).select(*keys, "avg_wait")
 
 
 def service_rate(t: DataFrame, daily: bool = False, keys: Sequence[str] = CELL) -> DataFrame:
     """Per cell: 60 / mean service minutes, rounded to one decimal (``daily``: per date)."""
     if daily:
-        return service_rate_daily(t)
+        return service_rate_daily(t, keys)
     return cell_baselines(t, keys=keys).select(*keys, "service_rate")
 
 
 def arrival_rate(t: DataFrame, daily: bool = False, keys: Sequence[str] = CELL) -> DataFrame:
     """Per cell: mean served arrivals per (date, hour) over the dates with any (``daily``: the counts)."""
     if daily:
-        return arrival_rate_daily(t)
+        return arrival_rate_daily(t, keys)
     return cell_baselines(t, keys=keys).select(*keys, "arrival_rate").where(F.col("arrival_rate").isNotNull())
 
 
 def staff_level(t: DataFrame, daily: bool = False, keys: Sequence[str] = CELL) -> DataFrame:
     """Per cell: mean distinct staff per (date, hour) over the dates with tickets (``daily``: the counts)."""
     if daily:
-        return staff_level_daily(t)
+        return staff_level_daily(t, keys)
     return cell_baselines(t, keys=keys).select(*keys, "staff_level").where(F.col("staff_level").isNotNull())
 
 
-def _daily(t: DataFrame) -> DataFrame:
-    return cell_date_stats(t).where(F.col("ticket_date").isNotNull())
+def _pooled_daily(t: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Wait and service sums and counts per ``keys`` and known date."""
+    stats = cell_date_stats(t, keys=keys).where(F.col("ticket_date").isNotNull())
+    if list(keys) == CELL:
+        return stats
+    return stats.groupBy(*keys, "ticket_date").agg(*(F.sum(c).alias(c) for c in ("wait_sum", "wait_n", "svc_sum", "svc_n")))
 
 
-def wait_baseline_daily(t: DataFrame) -> DataFrame:
-    """Per cell and date: mean wait rounded to one decimal."""
-    d = _daily(t)
-    return d.select(*CELL, "ticket_date",
-                    round_half_even(F.try_divide(F.col("wait_sum"), F.col("wait_n")), 1).alias("avg_wait"))
+def _counted_daily(t: DataFrame, keys: Sequence[str], count: Column) -> DataFrame:
+    """A count per location, queue, hour and known date, whichever ``keys`` name the cell; the weekday only if it is among them."""
+    unit = [k for k in CELL if k in keys or k != "day_of_week"]
+    stats = cell_date_stats(t, keys=keys).where(F.col("ticket_date").isNotNull())
+    if list(keys) != CELL:
+        stats = stats.where(not_null("location_name", "queue_name", "hour"))
+    return stats.select(*unit, "ticket_date", count)
 
 
-def service_rate_daily(t: DataFrame) -> DataFrame:
-    """Per cell and date: 60 / mean service minutes, rounded to one decimal."""
-    d = _daily(t)
-    return d.select(*CELL, "ticket_date",
-                    _service_rate(F.try_divide(F.col("svc_sum"), F.col("svc_n"))).alias("service_rate"))
+def wait_baseline_daily(t: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+    """Per cell (per ``keys``) and date: mean wait rounded to one decimal."""
+    return _pooled_daily(t, keys).select(*keys, "ticket_date",
+                                         round_half_even(F.try_divide(F.col("wait_sum"), F.col("wait_n")), 1).alias("avg_wait"))
 
 
-def arrival_rate_daily(t: DataFrame) -> DataFrame:
-    """Per cell and date: served arrivals in that hour."""
-    return _daily(t).select(*CELL, "ticket_date", F.col("rows").alias("arrivals"))
+def service_rate_daily(t: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+    """Per cell (per ``keys``) and date: 60 / mean service minutes, rounded to one decimal."""
+    return _pooled_daily(t, keys).select(*keys, "ticket_date",
+                                         _service_rate(F.try_divide(F.col("svc_sum"), F.col("svc_n"))).alias("service_rate"))
 
 
-def staff_level_daily(t: DataFrame) -> DataFrame:
-    """Per cell and date: distinct staff who served in that hour."""
-    return _daily(t).select(*CELL, "ticket_date", "staff_count")
+def arrival_rate_daily(t: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+    """Per location, queue, hour and date of the cells' history: served arrivals in that hour."""
+    return _counted_daily(t, keys, F.col("rows").alias("arrivals"))
+
+
+def staff_level_daily(t: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+    """Per location, queue, hour and date of the cells' history: distinct staff who served in that hour."""
+    return _counted_daily(t, keys, F.col("staff_count"))
 
 
 def min_staff(t: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from queuecast.functions.parsing import lenient_integer
 from queuecast.schema import ROSTER_COLUMNS, ROSTER_FIELDS
@@ -13,7 +14,7 @@ from queuecast.sources.tickets import read_text_export
 
 
 def read_roster(spark: SparkSession, paths: str | Sequence[str], fmt: str = "csv",
-                mixed_layouts: bool = False) -> DataFrame:
+                mixed_layouts: bool = True) -> DataFrame:
     """Wide roster rows from any number of headed CSV or Parquet files.
 
     Columns are bound by header name; text stays as written and day flags are
@@ -23,11 +24,9 @@ def read_roster(spark: SparkSession, paths: str | Sequence[str], fmt: str = "csv
     if fmt == "parquet":
         if isinstance(paths, str):
             paths = [paths]
-        # Exports may store the flags as 32- or 64-bit integers; bind by name and narrow.
-        raw = spark.read.option("mergeSchema", True).parquet(*paths)
-        present = set(raw.columns)
-        return raw.select([(F.col(n).try_cast(t) if n in present else F.lit(None).cast(t)).alias(n)
-                           for n, t in ROSTER_FIELDS])
+        # Files may store the flags as 32- or 64-bit integers: read all as the wider kind, then narrow.
+        wide = T.StructType([T.StructField(n, T.LongType() if isinstance(t, T.IntegerType) else t) for n, t in ROSTER_FIELDS])
+        return spark.read.schema(wide).parquet(*paths).select([F.col(n).try_cast(t).alias(n) for n, t in ROSTER_FIELDS])
     text = read_text_export(spark, paths, ROSTER_COLUMNS, fmt, mixed_layouts=mixed_layouts)
     types = dict(ROSTER_FIELDS)
     cols = []

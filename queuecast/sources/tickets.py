@@ -8,7 +8,9 @@ other bad value becomes NULL (lenient), and the completion hour is added.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +37,25 @@ def _bind(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     ])
 
 
+def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The files below ``paths`` that are not empty, grouped by their first line."""
+    lines = spark.read.text(list(paths)).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    # the task that reads the start of a file meets its first line first
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
+    files = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()
+    return [[re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(file)) for file in row["files"]] for row in files]
+
+
 def read_text_export(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
-                     fmt: str = "csv", multiline: bool = False, mixed_layouts: bool = False) -> DataFrame:
+                     fmt: str = "csv", multiline: bool = False, mixed_layouts: bool = True) -> DataFrame:
     """Rows of headed CSV or Parquet exports with ``columns`` bound by name, as text.
 
     CSV is read without schema inference: every field is text, quotes are
     undoubled and nothing is trimmed.  Columns absent from an export are NULL.
-    Spark's CSV reader takes the header of one file for all; when exports may
-    differ in column order (``mixed_layouts``), the paths are grouped by their
-    own header and each group is read and bound separately, then unioned.
+    Spark's CSV reader takes the header of one file for all.  Files may differ in
+    column order, so one job first finds the header of each and every layout is
+    read and bound by its own; ``mixed_layouts=False`` saves that job for
+    exports known to be alike.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -54,10 +66,8 @@ def read_text_export(spark: SparkSession, paths: str | Sequence[str], columns: S
     reader = _csv_reader(spark, multiline)
     if not mixed_layouts:
         return _bind(reader.csv(list(paths)), columns)
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        layouts.setdefault(tuple(reader.csv(path).columns), []).append(path)
-    parts = [_bind(reader.csv(group), columns) for group in layouts.values()]
+    layouts = _files_by_header(spark, paths) or [list(paths)]
+    parts = [_bind(reader.csv(files), columns) for files in layouts]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -65,7 +75,7 @@ def read_text_export(spark: SparkSession, paths: str | Sequence[str], columns: S
 
 
 def read_tickets(spark: SparkSession, paths: str | Sequence[str], fmt: str = "csv",
-                 multiline: bool = False, mixed_layouts: bool = False) -> DataFrame:
+                 multiline: bool = False, mixed_layouts: bool = True) -> DataFrame:
     """The 23 ticket columns of exported rows, all text, with missing-value tokens as NULL."""
     text = read_text_export(spark, paths, TICKET_COLUMNS, fmt, multiline, mixed_layouts)
     return text.select([null_tokens(F.col(c)).alias(c) for c in TICKET_COLUMNS])

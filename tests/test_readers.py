@@ -6,8 +6,10 @@ import csv
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from queuecast.operators.roster import roster_slots
+from queuecast.plans.ingest import ingest_feed_batch
 from queuecast.schema import ROSTER_COLUMNS, TICKET_COLUMNS
 from queuecast.sources import tables
 from queuecast.sources.roster import read_roster
@@ -15,16 +17,13 @@ from queuecast.sources.tickets import read_tickets
 from tests.compare import same_rows, spark_rows
 
 
-def _write_csv_parts(frame: pd.DataFrame, folder: str, parts: int, columns) -> list[str]:
-    paths = []
+def _write_csv_parts(frame: pd.DataFrame, folder: str, parts: int, columns) -> None:
     for i in range(parts):
         part = frame.iloc[i::parts]
         # Column order differs per file, so only binding by header name reads them right.
         cols = list(columns) if i % 2 == 0 else list(reversed(columns))
-        path = os.path.join(folder, f"export-{i}.csv")
+        path = os.path.join(folder, f"export {i} a.csv")
         part[cols].to_csv(path, index=False, na_rep="", quoting=csv.QUOTE_MINIMAL)
-        paths.append(path)
-    return paths
 
 
 def test_roster_csv_and_parquet_read_the_same_rows(spark, data_root, scratch):
@@ -33,8 +32,8 @@ def test_roster_csv_and_parquet_read_the_same_rows(spark, data_root, scratch):
     frame = pd.read_parquet(src)
     for c in ROSTER_COLUMNS[5:]:
         frame[c] = frame[c].astype("Int64")
-    paths = _write_csv_parts(frame, scratch, 3, ROSTER_COLUMNS)
-    got = read_roster(spark, paths, fmt="csv", mixed_layouts=True)
+    _write_csv_parts(frame, scratch, 3, ROSTER_COLUMNS)
+    got = read_roster(spark, scratch, fmt="csv")
     assert got.columns == ROSTER_COLUMNS
     ok, why = same_rows(spark_rows(got)[1], expected)
     assert ok, why
@@ -48,8 +47,8 @@ def test_roster_csv_and_parquet_read_the_same_rows(spark, data_root, scratch):
 
 def test_ticket_csv_export_reads_as_text_with_tokens_as_null(spark, data_root, scratch):
     feed = pd.read_parquet(f"{data_root}/odd/ticket_feed.parquet")
-    paths = _write_csv_parts(feed, scratch, 4, TICKET_COLUMNS)
-    got = read_tickets(spark, paths, fmt="csv", multiline=True, mixed_layouts=True)
+    _write_csv_parts(feed, scratch, 4, TICKET_COLUMNS)
+    got = read_tickets(spark, scratch, fmt="csv", multiline=True)
     expected = read_tickets(spark, f"{data_root}/odd/ticket_feed.parquet", fmt="parquet")
     assert got.columns == TICKET_COLUMNS == expected.columns
     ok, why = same_rows(spark_rows(got)[1], spark_rows(expected)[1])
@@ -75,7 +74,6 @@ def test_tokens_match_exactly(spark):
     rows = [("NA", " NA", "Null", "nan", "", "#N/A N/A")]
     df = spark.createDataFrame(rows, "status string, source string, service_type string, staff string, "
                                      "customer_id string, meet_method string")
-    from pyspark.sql import functions as F
     from queuecast.functions.parsing import null_tokens
     got = df.select([null_tokens(F.col(c)).alias(c) for c in df.columns]).first()
     assert (got.status, got.source, got.service_type, got.staff, got.customer_id, got.meet_method) == (
@@ -88,3 +86,21 @@ def test_long_roster_keeps_nulls_and_repeats(spark, data_root):
     frame = pd.read_parquet(f"{data_root}/odd/roster.parquet")
     days = ROSTER_COLUMNS[5:]
     assert slots.count() == int(sum((frame[d] == 1).sum() for d in days))
+
+
+def test_roster_files_may_differ_in_flag_width(spark, data_root, scratch):
+    frame = pd.read_parquet(f"{data_root}/odd/roster.parquet")
+    for i, width in enumerate(("Int32", "Int64")):
+        part = frame.iloc[i::2].astype({day: width for day in ROSTER_COLUMNS[5:]})
+        part.to_parquet(os.path.join(scratch, f"part-{i}.parquet"), index=False)
+    ok, why = same_rows(spark_rows(read_roster(spark, scratch, fmt="parquet"))[1], spark_rows(tables.roster(spark, f"{data_root}/odd"))[1])
+    assert ok, why
+
+
+def test_feed_without_an_accepted_line_gives_an_empty_typed_table(spark, data_root, scratch):
+    feed = tables.ticket_feed(spark, f"{data_root}/odd")
+    rejected = feed.withColumn("created_at", F.lit("TBD"))
+    loaded = ingest_feed_batch(spark, rejected, os.path.join(scratch, "rejected"))
+    assert loaded.count() == 0 and dict(loaded.dtypes)["week_start"] == "date"
+    no_week = ingest_feed_batch(spark, feed.withColumn("week_start", F.lit(None).cast("string")), os.path.join(scratch, "no-week"))
+    assert no_week.count() > 0 and dict(no_week.dtypes)["week_start"] == "date"

@@ -117,3 +117,16 @@ def test_plan_over_fewer_keys_matches_cell_model(spark, data_root, keys):
         assert (r.plan_status, r.min_staff, r.optimal_staff) == (status, lowest, best), (args, lam, mu)
         if lam is not None:
             assert r.arrival_rate == pytest.approx(lam) and r.service_rate == pytest.approx(mu)
+
+
+def test_daily_series_with_some_keys_left_out(spark, data_root):
+    t = tables.tickets(spark, f"{data_root}/sf0.001")
+    keys = ["location_name", "day_of_week"]
+    history = staffing.recent_history(t, keys=keys).where("location_name is not null and day_of_week is not null").toPandas()
+    history = history[history.ticket_date.notna()]
+    waits = history.groupby([*keys, "ticket_date"]).wait_mins.mean()
+    got = staffing.wait_baseline(t, daily=True, keys=keys).toPandas().set_index([*keys, "ticket_date"]).avg_wait
+    assert len(got) == len(waits) and ((got - waits.reindex(got.index)).abs().dropna() <= 0.0500001).all()
+    arrivals = history.groupby(["location_name", "queue_name", "day_of_week", "hour", "ticket_date"]).size()
+    counted = staffing.arrival_rate(t, daily=True, keys=keys).toPandas()
+    assert sorted(counted.arrivals) == sorted(arrivals)
