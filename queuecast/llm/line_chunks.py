@@ -1,103 +1,86 @@
-"""Line de-duplication over content-defined chunks.
+"""Line de-duplication over chunks of whole lines.
 
-A rolling hash over the hashes of neighbouring lines chooses where a chunk
-ends, so a passage is cut alike wherever it stands and whatever surrounds it.
-Chunks of several lines that occur more than once in the collection are
-compared byte by byte with their first occurrence and removed if equal.
+A chunk is a run of lines, two of them with text at least, that the collection
+held before.  Every two neighbouring lines with text are looked up by a digest
+of their bytes, and overlapping finds join up, so a chunk is found in full
+wherever it starts and ends and whatever surrounds it.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from hashlib import blake2b
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from queuecast import storage
-from queuecast.llm import frames, textscan
-
-# One line in so many ends a chunk.
-CHUNK_LINES = 4
-
-
-def _chunks(column, chunk_lines: int):
-    """Yield (row, lines, chunks) for every row, a chunk being (first line, end line, digest)."""
-    texts = column.to_pylist()
-    for first, end, data, offsets in textscan.text_slices(column):
-        breaks = np.flatnonzero(data == 10)
-        starts = np.sort(np.r_[offsets[:-1], breaks + 1])
-        # a break that ends its row opens a last, empty line there, before the line that opens the next row
-        ends = np.sort(np.r_[breaks, offsets[1:]])
-        hashes = textscan.span_hashes(data, starts, ends)
-        counts = np.bincount(np.searchsorted(offsets, breaks, "right") - 1, minlength=end - first) + 1
-        begins = np.cumsum(counts) - counts
-        rolling = textscan.mix(hashes + np.uint64(3) * np.r_[np.uint64(0), hashes[:-1]])
-        closing = rolling % np.uint64(chunk_lines) == 0
-        for row, (begin, count) in enumerate(zip(begins.tolist(), counts.tolist())):
-            cuts = (np.flatnonzero(closing[begin + 1:begin + count - 1]) + 2).tolist()
-            spans = [(a, b) for a, b in zip([0, *cuts], [*cuts, count]) if b - a > 1]
-            chunks = [(a, b, int(textscan.run_hashes(hashes[begin + a:begin + b], np.zeros(b - a, np.int8), b - a)[0].view(np.int64)[0]))
-                      for a, b in spans]
-            yield first + row, (texts[first + row] or "").split("\n"), chunks
-
-
-def _occurrences(chunk_lines: int, bodies: bool):
-    def scan(batches):
-        for batch in batches:
-            ids, rows = batch.column("doc_id").to_pylist(), []
-            for row, lines, chunks in _chunks(batch.column("text"), chunk_lines):
-                for a, b, digest in chunks:
-                    if any(line.strip() for line in lines[a:b]):
-                        rows.append((digest, ids[row], a, "\n".join(lines[a:b]) if bodies else None))
-            columns = list(zip(*rows)) or [[]] * 4
-            kinds = {"digest": pa.int64(), "doc_id": pa.int64(), "line": pa.int32(), "body": pa.string()}
-            arrays = {name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), columns)}
-            if not bodies:
-                del arrays["body"]
-            yield pa.RecordBatch.from_arrays(list(arrays.values()), list(arrays))
-    return scan
-
-
-def _cut(chunk_lines: int):
-    def cut(batches):
-        for batch in batches:
-            column, removals = batch.column("text"), batch.column("_removals").to_pylist()
-            texts, counts = [], []
-            for row, lines, chunks in _chunks(column, chunk_lines):
-                drop = {item["digest"]: item["holder"] for item in removals[row] or ()}
-                gone = 0
-                for a, b, digest in (reversed(chunks) if drop else ()):
-                    # the first occurrence of all stays: the earliest one in the document that holds it
-                    if digest in drop and not (drop[digest] and digest not in {other for x, _, other in chunks if x < a}):
-                        del lines[a:b]
-                        gone += b - a
-                texts.append("\n".join(lines) if gone else column[row].as_py())
-                counts.append(gone)
-            out = frames.batch_with(batch, {"text": pa.array(texts, pa.string()), "n_removed_lines": pa.array(counts, pa.int64())})
-            yield out.select([name for name in out.schema.names if name != "_removals"])
-    return cut
-
-
-def remove_repeated_chunks(docs: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Remove chunks of two or more lines that occurred before, by ``doc_id`` and then by place.
+from queuecast.llm import frames
+
+BLANKS = " \t\v\f\r"
+
+
+def _pairs(lines: list[str]) -> list[tuple[int, int, bytes]]:
+    """(first line, end line, digest) of every two neighbouring lines with text and the blank lines between them."""
+    solid = [at for at, line in enumerate(lines) if line.strip(BLANKS)]
+    # at 128 bits, equal digests mean equal bytes for any number of lines that can be stored
+    return [(a, b + 1, blake2b("\n".join(lines[a:b + 1]).encode(), digest_size=16).digest()) for a, b in zip(solid, solid[1:])]
+
+
+def _occurrences(batches):
+    for batch in batches:
+        found = []
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            counts: dict[bytes, int] = {}
+            for _, _, digest in _pairs((text.as_py() or "").split("\n")):
+                counts[digest] = counts.get(digest, 0) + 1
+            found += [(digest, doc_id, count) for digest, count in counts.items()]
+        digests, ids, counts = zip(*found) if found else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(ids, pa.int64()), pa.array(counts, pa.int64())], ["digest", "doc_id", "n"])
+
+
+def _repeated_lines(lines: list[str], holders: dict[bytes, bool]) -> set[int]:
+    """Positions of the lines in pairs that occurred before; ``holders`` tells whether the document holds the first occurrence."""
+    gone: set[int] = set()
+    kept: dict[bytes, int] = {}
+    for a, b, digest in _pairs(lines):
+        # the first occurrence of all stays, and one that shares a line with it is no second copy
+        if digest in holders and not (holders[digest] and a < kept.setdefault(digest, b)):
+            gone.update(range(a, b))
+    return gone
+
+
+def _cut(batches):
+    for batch in batches:
+        texts, counts = [], []
+        for text, removals in zip(batch.column("text"), batch.column("_removals").to_pylist()):
+            text, gone = text.as_py(), ()
+            if removals and text:
+                lines = text.split("\n")
+                gone = _repeated_lines(lines, {item["digest"]: item["holder"] for item in removals})
+                text = "\n".join(line for at, line in enumerate(lines) if at not in gone) if gone else text
+            texts.append(text)
+            counts.append(len(gone))
+        out = frames.batch_with(batch, {"text": pa.array(texts, pa.string()), "n_removed_lines": pa.array(counts, pa.int64())})
+        yield out.select([name for name in out.schema.names if name != "_removals"])
+
+
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """Remove every run of two or more lines with text that occurred before, by ``doc_id`` and then by place.
 
     Returns all columns of ``docs``, with the remaining ``text`` and
     ``n_removed_lines`` (replacing a column of that name) behind the others.
-    Texts without a repeated chunk, null ones included, come back unchanged;
-    rows that share an id are versions of one document and keep what it holds
-    first; a row without an id neither loses nor claims a chunk.
+    The first occurrence of a line always stays.  Texts without a repeated
+    chunk, null ones included, come back unchanged; rows that share an id are
+    versions of one document and keep what it holds first; a row without an id
+    neither loses nor claims a chunk.
     """
     folder = storage.new_run_dir(docs.sparkSession, "line_chunks")
     known = docs.select("doc_id", "text").where("doc_id is not null")
-    places = known.mapInArrow(_occurrences(chunk_lines, False), "digest long, doc_id long, line int")
-    repeated = storage.write_table(places.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
-                                   .where("n > 1").select("digest", "first"), f"{folder}/repeated")
-    bodies = known.mapInArrow(_occurrences(chunk_lines, True), "digest long, doc_id long, line int, body string")
-    found = storage.write_table(bodies.join(repeated, "digest").withColumn("is_first", F.struct("doc_id", "line") == F.col("first")), f"{folder}/bodies")
-    firsts = found.where("is_first").groupBy("digest").agg(F.min("body").alias("first_body"))
-    equal = (found.join(firsts, "digest").groupBy("doc_id", "digest")
-             .agg(F.min(F.col("body") == F.col("first_body")).alias("equal"), F.max("is_first").alias("holder"), F.count("*").alias("n"))
-             .where("equal and (n > 1 or not holder)"))
-    removals = equal.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "holder")).alias("_removals"))
+    places = storage.write_table(known.mapInArrow(_occurrences, "digest binary, doc_id long, n long"), f"{folder}/places")
+    repeated = storage.write_table(places.groupBy("digest").agg(F.sum("n").alias("total"), F.min("doc_id").alias("first_id"))
+                                   .where("total > 1").select("digest", "first_id"), f"{folder}/repeated")
+    holder = F.col("doc_id") == F.col("first_id")
+    found = places.join(repeated, "digest").where(~holder | (F.col("n") > 1)).select("doc_id", F.struct("digest", holder.alias("holder")).alias("removal"))
+    removals = found.groupBy("doc_id").agg(F.collect_set("removal").alias("_removals"))
     marked = docs.join(removals, "doc_id", "left").select(*docs.columns, "_removals")
-    schema = frames.schema_with(docs, "text string, n_removed_lines long")
-    return marked.mapInArrow(_cut(chunk_lines), schema)
+    return marked.mapInArrow(_cut, frames.schema_with(docs, "text string, n_removed_lines long"))
