@@ -80,14 +80,19 @@ def _base_spans(text: str) -> list[tuple[int, int, int]]:
 def _suspects(column) -> set[int]:
     """Rows with a long run or a sign of assignment; no other row can hold a secret."""
     rows: set[int] = set()
-    for first, _, data, offsets in textscan.text_slices(column):
+    for first, end, data, offsets in textscan.text_slices(column):
         inside = np.zeros(len(data) + 2, bool)
         inside[1:-1] = _in_run[data]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        long = edges[::2][edges[1::2] - edges[::2] >= RUN_LENGTH]
-        signs = np.flatnonzero((data == ord(":")) | (data == ord("=")))
-        # a run may reach over the end of its row, which only adds a suspect
-        rows.update((first + np.unique(np.searchsorted(offsets, np.r_[long, edges[1::2][edges[1::2] - edges[::2] >= RUN_LENGTH] - 1, signs], "right") - 1)).tolist())
+        starts, ends = edges[::2], edges[1::2]
+        long = ends - starts >= RUN_LENGTH
+        row_of = lambda places: np.searchsorted(offsets, places, "right") - 1
+        # texts follow each other without a gap, so a run may reach over several rows: each of them is a suspect
+        opened = np.bincount(row_of(starts[long]), minlength=end - first + 1)
+        closed = np.bincount(row_of(ends[long] - 1) + 1, minlength=end - first + 1)
+        marked = np.cumsum(opened - closed) > 0
+        marked[row_of(np.flatnonzero((data == ord(":")) | (data == ord("="))))] = True
+        rows.update((first + np.flatnonzero(marked)).tolist())
     return rows
 
 
