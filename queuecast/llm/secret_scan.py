@@ -16,8 +16,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-# Shortest run of alphabet characters that the models judge.
-RUN_LENGTH = 20
+# Shortest run of alphabet characters that the models judge, and shortest ordinary word that they learn from.
+RUN_LENGTH = 12
 RUN = re.compile(rf"[{re.escape(ALPHABET)}]{{{RUN_LENGTH},}}")
 GENERATED_STRINGS = 20_000
 # Weight, in observations, of the single-character frequencies behind those of pairs.
@@ -38,8 +38,9 @@ class CharacterModels(NamedTuple):
         return float(self.ratios[np.r_[0, codes[:-1]], codes].sum())
 
     def is_random(self, value: str, least_ratio: float) -> bool:
-        """Digits alone are numbers and letters alone are names; a key mixes them."""
-        return (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)) and self.score(value) >= least_ratio
+        """Whether the models favour a random string; equals signs only pad a key, and a run of signs alone is a ruled line."""
+        value = value.replace("=", "")
+        return any(c.isalnum() for c in value) and self.score(value) >= least_ratio
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
     digest = F.sha2(F.col("id").cast("string"), 256)
     strings = docs.sparkSession.range(GENERATED_STRINGS).select(F.explode(F.array(
         F.base64(F.unhex(digest)), digest, F.upper(F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9]", "")))).alias("sample"))
-    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(f"[{ALPHABET[:-1]}\\-]{{12,}}"), F.lit(0))).alias("sample"))
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(f"[{ALPHABET[:-1]}\\-]{{{RUN_LENGTH},}}"), F.lit(0))).alias("sample"))
     return (words.where(~F.col("sample").rlike("AKIA[A-Z0-9]{16}|[0-9a-f]{24}|[:=]")).withColumn("random", F.lit(False))
             .union(strings.withColumn("random", F.lit(True))))
 
@@ -119,9 +120,10 @@ def find_secrets(docs: DataFrame, models: CharacterModels, least_ratio: float =
     """Add ``secrets``, the spans (kind, start, end in code points) found in ``text``, ordered by start and kind.
 
     Assigned passwords, access keys and long hexadecimal strings are found by
-    pattern; other long runs count as ``random`` if the models favour that by
-    ``least_ratio`` nats.  Null and empty texts have no secrets.  All columns
-    are kept; one already named ``secrets`` is replaced.
+    pattern; other runs of ``RUN_LENGTH`` characters or more count as ``random``
+    if the models favour that by ``least_ratio`` nats.  Null and empty texts
+    have no secrets.  All columns are kept; one already named ``secrets`` is
+    replaced.
     """
     return docs.mapInArrow(_scan(models, least_ratio),
                            frames.schema_with(docs, "secrets array<struct<kind:string,start:bigint,end:bigint>>"))
