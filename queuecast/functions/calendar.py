@@ -29,3 +29,20 @@ def hour_label(hour: Column) -> Column:
 def hour_start(ts: Column) -> Column:
     """Start of the clock hour of a TIMESTAMP_NTZ, kept as TIMESTAMP_NTZ."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def hour_number(ts: Column) -> Column:
+    """Clock hours from 1970 to the hour of a TIMESTAMP_NTZ, whatever the session's time zone."""
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(ts)
+
+
+def hour_of_number(number: Column) -> Column:
+    """The TIMESTAMP_NTZ at which the hour of ``hour_number`` starts."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(number / F.lit(24)).cast("int"))
+    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.pmod(number, F.lit(24)).cast("int"))
+
+
+def micros_into_hour(ts: Column) -> Column:
+    """Microseconds from the start of a timestamp's clock hour."""
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return F.minute(ts).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long")

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from queuecast import storage
-from queuecast.operators import approx, overview, roster, scope, services, staff, staffing, timing
+from queuecast.operators import (
+    approx, audit, cube, forecast, overview, roster, schedule, scope, services, staff, staffing, timing, waiting,
+)
 from queuecast.plans import history
 from queuecast.sources import feed as feed_source
 from queuecast.sources import tables
@@ -118,6 +120,11 @@ def status_mix_report(spark, data_dir):
     return overview.status_mix(_t(spark, data_dir))
 
 
+def dashboard_cube_report(spark, data_dir):
+    """Headline figures for every choice of the location, queue and week filters."""
+    return cube.dashboard_cube(_t(spark, data_dir))
+
+
 def top_service_types_report(spark, data_dir):
     """The ten most requested service types."""
     return overview.top_service_types(_t(spark, data_dir))
@@ -165,6 +172,16 @@ def hourly_volume_report(spark, data_dir):
     return timing.hourly_volume(_t(spark, data_dir))
 
 
+def queue_length_timeline_report(spark, data_dir):
+    """Per queue and clock hour: visitors waiting at its start, at its peak and on average."""
+    return waiting.queue_length_timeline(_t(spark, data_dir))
+
+
+def visitor_patience_report(spark, data_dir):
+    """Per queue and minute: the share of visitors who would still be in line if nobody were served."""
+    return waiting.visitor_patience(_t(spark, data_dir))
+
+
 def weekday_summary_report(spark, data_dir):
     """Per weekday: mean wait, tickets and distinct staff."""
     return timing.weekday_summary(_t(spark, data_dir))
@@ -202,6 +219,12 @@ def supply_demand_report(spark, data_dir):
     return staff.supply_demand(_t(spark, data_dir))
 
 
+def supply_demand_narrow_export_report(spark, data_dir):
+    """Supply against demand from an export without status, hour, weekday and wait."""
+    narrow = _t(spark, data_dir).drop("status", "hour", "day_of_week", "wait_mins")
+    return staff.supply_demand(narrow)
+
+
 def supply_demand_trend_report(spark, data_dir):
     """Supply against demand with the fitted line of tickets on staff."""
     return staff.supply_demand_trend(_t(spark, data_dir))
@@ -249,6 +272,11 @@ def service_summary_report(spark, data_dir):
     return services.service_summary(_t(spark, data_dir))
 
 
+def return_visits_report(spark, data_dir):
+    """Per service type: how many served visits the same customer followed by another within a week."""
+    return waiting.return_visits(_t(spark, data_dir))
+
+
 def queue_abandonment_report(spark, data_dir):
     """Per location, queue and hour: the share of arrivals that end as No Show or Cancelled."""
     return services.queue_abandonment(_t(spark, data_dir))
@@ -352,6 +380,27 @@ def staffing_plan_backtest_report(spark, data_dir):
     return staffing.staffing_plan_backtest(_t(spark, data_dir))
 
 
+def staffing_plan_review_report(spark, data_dir):
+    """Each week's staffing plan beside what the following week brought."""
+    return staffing.staffing_plan_review(_t(spark, data_dir))
+
+
+def queue_daily_baselines_report(spark, data_dir):
+    """Per queue and date: mean wait, service rate, arrivals and staff per hour."""
+    return staffing.queue_daily_baselines(_t(spark, data_dir))
+
+
+def demand_forecast_report(spark, data_dir):
+    """Served arrivals forecast per staffing cell, for the latest week and the one to come."""
+    return forecast.demand_forecast(_t(spark, data_dir))
+
+
+def weekly_staff_schedule_report(spark, data_dir):
+    """Rostered staff assigned to the places of the staffing plan, as many as can be filled."""
+    plan = staffing_plan_report(spark, data_dir)
+    return schedule.weekly_staff_schedule(_t(spark, data_dir), plan, _slots(spark, data_dir))
+
+
 def observed_vs_recommended_staff_report(spark, data_dir):
     """Planned cells: observed staff level against the recommendation."""
     return staffing.observed_vs_recommended_staff(staffing.staffing_plan(_t(spark, data_dir)))
@@ -445,6 +494,11 @@ def feed_file_audit_report(spark, data_dir):
     return feed_source.feed_file_audit(_feed(spark, data_dir))
 
 
+def ticket_history_audit_report(spark, data_dir):
+    """History rows that reports would miscount or leave out, by kind of fault."""
+    return audit.ticket_history_audit(_t(spark, data_dir))
+
+
 def upsert_ticket_history_report(spark, data_dir):
     """The merged history, written as a new table snapshot and read back."""
     merged = history.upsert_ticket_history(_t(spark, data_dir), _feed(spark, data_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuecast.operators.common import is_done, not_null, wait
+from queuecast.operators.common import complete_columns, if_known, is_done, not_null, wait
 from queuecast.schema import CELL
 
 # Rank error bound of 1 / PERCENTILE_ACCURACY of the group size (0.01%).
@@ -22,6 +22,7 @@ DISTINCT_RSD = 0.01
 
 def approx_wait_quantiles_by_cell(t: DataFrame) -> DataFrame:
     """Per staffing cell: exact count and approximate 50th, 90th and 99th percentile waits of served tickets."""
+    t = complete_columns(t, *CELL)
     w = wait()
     q = F.percentile_approx(w, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return (t.where(is_done() & not_null(*CELL) & w.isNotNull())
@@ -31,13 +32,15 @@ def approx_wait_quantiles_by_cell(t: DataFrame) -> DataFrame:
 
 def approx_distinct_customers_by_week(t: DataFrame) -> DataFrame:
     """Per week: estimated distinct customers and the exact number of visits."""
+    t = complete_columns(t, "week_start")
     return (t.where(F.col("week_start").isNotNull()).groupBy("week_start")
-            .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers"),
+            .agg(if_known(t, "customer_id", F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double")).alias("customers"),
                  F.count(F.lit(1)).alias("visits")))
 
 
 def approx_median_wait_by_week(t: DataFrame) -> DataFrame:
     """Per week: exact number of served waits and an approximate median."""
+    t = complete_columns(t, "week_start")
     w = wait()
     return (t.where(is_done() & F.col("week_start").isNotNull() & w.isNotNull()).groupBy("week_start")
             .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(w, 0.5, PERCENTILE_ACCURACY).alias("median_wait")))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queuecast.functions.calendar import weekday_name
 from queuecast.functions.parsing import as_minutes, no_nan
-from queuecast.schema import DONE_STATUS
+from queuecast.schema import DONE_STATUS, TICKET_COLUMNS, TICKET_FIELDS
 
 
 def is_done() -> Column:
@@ -50,7 +51,34 @@ def not_null(*names: str) -> Column:
     return cond
 
 
-def require(df: DataFrame, *names: str) -> None:
-    missing = [n for n in names if n not in df.columns]
+def complete_columns(t: DataFrame, *keys: str) -> DataFrame:
+    """``t`` with every ticket column, whichever of them its export carries, for an analysis that needs ``keys``.
+
+    An absent ``hour`` or ``day_of_week`` is read from ``created_at``, and
+    without a status every ticket counts as served.  Any other absent column is
+    NULL, and so are the results that measure it (``if_known``).  An absent key
+    leaves nothing to group by and is an error.
+    """
+    present = set(t.columns)
+    absent = [name for name in TICKET_COLUMNS if name not in present]
+    if not absent:
+        return t
+    derived = {"hour": F.hour("created_at"), "day_of_week": weekday_name(F.col("created_at"))} if "created_at" in present else {}
+    missing = [name for name in keys if name not in present and name not in derived]
     if missing:
         raise ValueError(f"missing column(s): {', '.join(missing)}")
+    types = dict(TICKET_FIELDS)
+    filled = []
+    for name in absent:
+        if name in derived:
+            filled.append(derived[name].alias(name))
+        elif name == "status":
+            filled.append(F.lit(DONE_STATUS).alias(name))
+        else:
+            filled.append(F.lit(None).cast(types[name]).alias(name, metadata={"absent": True}))
+    return t.select("*", *filled)
+
+
+def if_known(t: DataFrame, name: str, value: Column) -> Column:
+    """``value``, or NULL when ``complete_columns`` had to fill in column ``name``: what was not exported is not 0."""
+    return F.when(F.lit(not t.schema[name].metadata.get("absent", False)), value)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.operators.common import distinct_count, is_done, not_null, wait
+from queuecast.operators.common import complete_columns, distinct_count, if_known, is_done, not_null, wait
 from queuecast.storage import new_run_dir, write_table
 
 
@@ -37,7 +37,9 @@ def latest_weeks(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Spark knows its size when it plans the join.
     """
     by = list(by)
-    if "week_start" not in t.columns:
+    has_weeks = "week_start" in t.columns
+    t = complete_columns(t, *by)
+    if not has_weeks:
         # Without a week column every row belongs to one, latest, period.
         totals = _week_totals(t.where(not_null(*by)).withColumn("week_start", F.lit(None).cast("date")), by)
         return totals.select(*by, "week_start", F.lit(1).alias("recency"),
@@ -133,15 +135,17 @@ def kpi_scorecard_by_scope(t: DataFrame) -> DataFrame:
 def weekly_trend(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per week (and ``by`` scope): distinct staff, completed volume and median wait of completed tickets."""
     by = list(by)
+    t = complete_columns(t, "week_start", *by)
     return (t.where(is_done() & not_null("week_start", *by))
             .groupBy(*by, "week_start")
-            .agg(distinct_count("staff").alias("staff_count"),
+            .agg(if_known(t, "staff", distinct_count("staff")).alias("staff_count"),
                  F.count(F.lit(1)).alias("volume"),
                  F.median(wait()).alias("median_wait")))
 
 
 def source_mix(t: DataFrame) -> DataFrame:
     """Rows per arrival channel, with each channel's share of all rows with a channel."""
+    t = complete_columns(t, "source")
     counts = t.where(F.col("source").isNotNull()).groupBy("source").agg(F.count(F.lit(1)).alias("volume"))
     # The window runs over one row per channel, not over tickets.
     return counts.withColumn("share", F.col("volume") / F.sum("volume").over(Window.partitionBy()))
@@ -153,6 +157,7 @@ def status_mix(t: DataFrame) -> DataFrame:
     Only 'Completed' counts as served; the other spellings show how much of the
     history the served-ticket analyses leave out.
     """
+    t = complete_columns(t, "status")
     counts = t.groupBy("status").agg(F.count(F.lit(1)).alias("volume"))
     return counts.select("status", "volume",
                          (F.col("volume") / F.sum("volume").over(Window.partitionBy())).alias("share"),
@@ -161,6 +166,7 @@ def status_mix(t: DataFrame) -> DataFrame:
 
 def top_service_types(t: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` service types with the most rows; ties by name."""
+    t = complete_columns(t, "service_type")
     return (t.where(F.col("service_type").isNotNull()).groupBy("service_type")
             .agg(F.count(F.lit(1)).alias("volume"))
             .orderBy(F.col("volume").desc(), F.col("service_type").asc()).limit(k))
@@ -168,6 +174,7 @@ def top_service_types(t: DataFrame, k: int = 10) -> DataFrame:
 
 def top_queues(t: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest queues over all locations, with each one's share among them."""
+    t = complete_columns(t, "queue_name")
     top = (t.where(F.col("queue_name").isNotNull()).groupBy("queue_name")
            .agg(F.count(F.lit(1)).alias("volume"))
            .orderBy(F.col("volume").desc(), F.col("queue_name").asc()).limit(k))

@@ -82,18 +82,22 @@ def _minutes(c):
                   F.substring(hhmm, 1, 2).cast("int") * 60 + F.substring(hhmm, 4, 2).cast("int"))
 
 
-def roster_coverage_by_hour(slots: DataFrame) -> DataFrame:
-    """Per queue, weekday and clock hour: distinct rostered staff whose slot covers the whole hour."""
+def covered_hours(slots: DataFrame) -> DataFrame:
+    """Each staff member's clock hours (queue, weekday, hour) that a roster slot covers as a whole; repeats stay."""
     start, end = _minutes("start_time_"), _minutes("end_time_")
     first_hour = F.ceil(start / F.lit(60)).cast("int")
     last_hour = (F.floor(end / F.lit(60)) - 1).cast("int")
     s = (slots.where(F.col("staff").isNotNull() & F.col("queue_name").isNotNull())
          .withColumn("start_time_", F.split_part(F.col("time_slot"), F.lit(" - "), F.lit(1)))
          .withColumn("end_time_", F.split_part(F.col("time_slot"), F.lit(" - "), F.lit(2))))
-    covered = (s.where(start.isNotNull() & end.isNotNull() & (first_hour <= last_hour))
-               .select("queue_name", "day_of_week", "staff",
-                       F.explode(F.sequence(first_hour, last_hour)).alias("hour")))
-    return covered.groupBy("queue_name", "day_of_week", "hour").agg(F.count_distinct("staff").alias("rostered"))
+    return (s.where(start.isNotNull() & end.isNotNull() & (first_hour <= last_hour))
+            .select("queue_name", "day_of_week", "staff",
+                    F.explode(F.sequence(first_hour, last_hour)).alias("hour")))
+
+
+def roster_coverage_by_hour(slots: DataFrame) -> DataFrame:
+    """Per queue, weekday and clock hour: distinct rostered staff whose slot covers the whole hour."""
+    return covered_hours(slots).groupBy("queue_name", "day_of_week", "hour").agg(F.count_distinct("staff").alias("rostered"))
 
 
 _SLOTS_CTE = """

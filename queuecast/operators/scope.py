@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuecast.operators.common import is_done
+from queuecast.operators.common import complete_columns, is_done
 
 
 def scope_tickets(t: DataFrame, location: str | None = None, queue: str | None = None,
@@ -38,6 +38,7 @@ def filter_options(t: DataFrame, location: str | None = None, queue: str | None
     'week': weeks ('YYYY-MM-DD') of ``location`` and ``queue``.  One scan, one
     de-duplicating aggregation.
     """
+    t = complete_columns(t, "location_name", "queue_name", "week_start")
     in_location = F.col("location_name") == F.lit(location)
     in_queue = in_location & (F.col("queue_name") == F.lit(queue))
     choices = F.array(
@@ -53,6 +54,7 @@ def filter_options(t: DataFrame, location: str | None = None, queue: str | None
 
 def data_period(t: DataFrame) -> DataFrame:
     """Latest week and first and last creation dates, over all rows."""
+    t = complete_columns(t)
     return t.agg(
         F.max("week_start").alias("latest_week"),
         F.to_date(F.min("created_at")).alias("first_date"),

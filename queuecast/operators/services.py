@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.functions.rounding import round_half_even
-from queuecast.operators.common import not_null, wait
+from queuecast.operators.common import complete_columns, if_known, not_null, wait
 
 CATEGORIES = ("service_type", "location_name", "queue_name", "staff")
 
 
 def location_summary(t: DataFrame) -> DataFrame:
     """Per location: tickets with an id and unrounded mean wait."""
+    t = complete_columns(t, "location_name")
     return (t.where(F.col("location_name").isNotNull()).groupBy("location_name")
-            .agg(F.count("ticket_id").alias("ticket_count"), F.avg(wait()).alias("avg_wait")))
+            .agg(if_known(t, "ticket_id", F.count("ticket_id")).alias("ticket_count"), F.avg(wait()).alias("avg_wait")))
 
 
 def position_vs_wait(t: DataFrame, by: str = "service_type") -> DataFrame:
     """Row-level (position, wait, category) points; a narrow projection with no shuffle."""
+    t = complete_columns(t, "initial_position", "wait_mins", by)
     if by not in CATEGORIES:
         raise ValueError(f"category must be one of {CATEGORIES}, not {by!r}")
     w = wait()
@@ -28,14 +30,16 @@ def position_vs_wait(t: DataFrame, by: str = "service_type") -> DataFrame:
 
 def service_summary(t: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` service types with the most tickets, with mean wait rounded to two decimals."""
+    t = complete_columns(t, "service_type")
     return (t.where(F.col("service_type").isNotNull()).groupBy("service_type")
-            .agg(F.count("ticket_id").alias("tickets"), F.avg(wait()).alias("w"))
+            .agg(if_known(t, "ticket_id", F.count("ticket_id")).alias("tickets"), F.avg(wait()).alias("w"))
             .orderBy(F.col("tickets").desc(), F.col("service_type").asc()).limit(k)
             .select("service_type", "tickets", round_half_even(F.col("w"), 2).alias("avg_wait")))
 
 
 def queue_abandonment(t: DataFrame) -> DataFrame:
     """Per location, queue and hour: arrivals of any status, and the share that left as No Show or Cancelled."""
+    t = complete_columns(t, "location_name", "queue_name", "hour", "status")
     cell = ["location_name", "queue_name", "hour"]
     counts = (t.where(not_null(*cell)).groupBy(*cell)
               .agg(F.count(F.lit(1)).alias("arrivals"),

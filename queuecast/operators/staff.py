@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.bands import workload_band
 from queuecast.functions.rounding import round_half_even
-from queuecast.operators.common import distinct_count, is_done, not_null, service_minutes, wait
+from queuecast.operators.common import complete_columns, distinct_count, if_known, is_done, not_null, service_minutes, wait
 
 HOURS = list(range(24))
 HOUR_COLUMNS = [f"h{h:02d}" for h in HOURS]
@@ -24,10 +24,11 @@ def _served_by_staff(t: DataFrame) -> DataFrame:
 
 def agent_efficiency(t: DataFrame, min_tickets: int = 1) -> DataFrame:
     """Per staff member: display name, unrounded mean service minutes and tickets with an id."""
+    t = complete_columns(t, "staff")
     return (_served_by_staff(t).groupBy("staff")
             .agg(F.avg(service_minutes(t)).alias("avg_service_mins"),
-                 F.count("ticket_id").alias("tickets"))
-            .where(F.col("tickets") >= min_tickets)
+                 if_known(t, "ticket_id", F.count("ticket_id")).alias("tickets"))
+            .where(F.coalesce(F.col("tickets") >= min_tickets, F.lit(True)))
             .select("staff", F.substring_index("staff", "_", -1).alias("agent_name"),
                     "avg_service_mins", "tickets"))
 
@@ -38,8 +39,9 @@ def staff_summary(t: DataFrame) -> DataFrame:
     "Per hour" pools every date: rows with an hour divided by the number of
     distinct hours of the day the staff member worked.
     """
+    t = complete_columns(t, "staff")
     return (_served_by_staff(t).groupBy("staff")
-            .agg(F.count("ticket_id").alias("tickets"),
+            .agg(if_known(t, "ticket_id", F.count("ticket_id")).alias("tickets"),
                  F.try_divide(F.count("hour"), distinct_count("hour")).alias("per_hour"),
                  F.avg(service_minutes(t)).alias("svc"))
             .select("staff", "tickets",
@@ -49,13 +51,15 @@ def staff_summary(t: DataFrame) -> DataFrame:
 
 def top_staff(t: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` staff members with the most served tickets; ties by handle."""
-    return (_served_by_staff(t).groupBy("staff").agg(F.count("ticket_id").alias("tickets"))
+    t = complete_columns(t, "staff")
+    return (_served_by_staff(t).groupBy("staff").agg(if_known(t, "ticket_id", F.count("ticket_id")).alias("tickets"))
             .orderBy(F.col("tickets").desc(), F.col("staff").asc()).limit(k))
 
 
 def supply_demand(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per weekday and creation hour, pooled over weeks: staff, served tickets, median wait, tickets per staff."""
     by = list(by)
+    t = complete_columns(t, "day_of_week", "hour", "staff", *by)
     return (t.where(is_done() & not_null("day_of_week", "hour", *by))
             .groupBy(*by, "day_of_week", "hour")
             .agg(distinct_count("staff").alias("staff_count"),
@@ -98,6 +102,7 @@ def supply_demand_trend_by_location(t: DataFrame) -> DataFrame:
 
 def active_dates(t: DataFrame) -> DataFrame:
     """Distinct dates with served tickets."""
+    t = complete_columns(t, "ticket_date")
     return t.where(is_done() & F.col("ticket_date").isNotNull()).select("ticket_date").distinct()
 
 
@@ -107,13 +112,14 @@ def staff_day_summary_all_dates(t: DataFrame) -> DataFrame:
     ``h00``..``h23`` are 0 where none, and all NULL when the staff member has no
     completion time that date.  One aggregation with 24 conditional counts.
     """
+    t = complete_columns(t, "ticket_date", "staff")
     completed_hour = F.hour("completed_at")
     has_completion = F.count("completed_at") > 0
     hour_counts = [F.when(has_completion, F.count_if(completed_hour == h)).alias(c)
                    for h, c in zip(HOURS, HOUR_COLUMNS)]
     return (t.where(is_done() & not_null("ticket_date", "staff"))
             .groupBy("ticket_date", "staff")
-            .agg(F.count("ticket_id").alias("total_tickets"),
+            .agg(if_known(t, "ticket_id", F.count("ticket_id")).alias("total_tickets"),
                  F.min("completed_at").alias("first_completed"),
                  F.max("completed_at").alias("last_completed"),
                  *hour_counts))
@@ -121,6 +127,7 @@ def staff_day_summary_all_dates(t: DataFrame) -> DataFrame:
 
 def staff_day_summary(t: DataFrame, date=None) -> DataFrame:
     """staff_day_summary_all_dates for one date; by default the earliest date with served tickets."""
+    t = complete_columns(t, "ticket_date", "staff")
     if date is not None:
         return staff_day_summary_all_dates(t.where(F.col("ticket_date") == F.lit(date).cast("date")))
     # One row by construction, so broadcasting it is safe at any scale.
@@ -133,6 +140,7 @@ def staff_hour_bands(t: DataFrame, date=None) -> DataFrame:
 
     An hour is active on a date when anyone completed a ticket in it.
     """
+    t = complete_columns(t, "ticket_date", "staff", "completed_at")
     summary = staff_day_summary_all_dates(t) if date is None else staff_day_summary(t, date)
     stack = ", ".join(f"{h}, {c}" for h, c in zip(HOURS, HOUR_COLUMNS))
     long = (summary.select("ticket_date", "staff", F.expr(f"stack(24, {stack}) as (hour, tickets)"))
@@ -230,3 +238,10 @@ select x.ticket_date, x.staff, x.hour, x.tickets,
        case when x.tickets = 0 then 'idle' when x.tickets < 10 then 'low' else 'high' end as band
 from x join a using (ticket_date, hour)
 """
+
+SUPPLY_DEMAND_NARROW_EXPORT_SQL = """
+select dayname(created_at) as day_of_week, cast(extract(hour from created_at) as integer) as hour,
+       count(distinct staff) as staff_count, count(*) as ticket_count, cast(null as double) as median_wait,
+       count(*) / count(distinct staff) as tickets_per_staff
+from tickets where created_at is not null group by 1, 2 having count(distinct staff) > 0
+"""

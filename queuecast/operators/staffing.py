@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from queuecast.functions import queueing
 from queuecast.functions.calendar import hour_label
 from queuecast.functions.rounding import round_half_even
-from queuecast.operators.common import distinct_count, is_done, not_null, service_minutes, wait
+from queuecast.operators.common import complete_columns, distinct_count, if_known, is_done, not_null, service_minutes, wait
 from queuecast.schema import CELL
 from queuecast.storage import new_run_dir, write_table
 
@@ -79,11 +79,12 @@ def recent_history(t: DataFrame, weeks: int = HISTORY_WEEKS, keys: Sequence[str]
     ``weeks`` per group) are written as a table first, so Spark knows their
     size and, while they are small, filters tickets without a shuffle.
     """
-    group = _group_keys(keys)
+    group, columns = _group_keys(keys), t.columns
+    t = complete_columns(t, *keys, *(["week_start"] if "day_of_week" in keys else []))
     done = t.where(is_done() & not_null(*group))
     if "day_of_week" not in keys:
-        return done
-    return done.join(_stored_weeks(t, weeks, group), on=group + ["week_start"], how="left_semi").select(*t.columns)
+        return done.select(*columns)
+    return done.join(_stored_weeks(t, weeks, group), on=group + ["week_start"], how="left_semi").select(*columns)
 
 
 def cell_detail(t: DataFrame, require_group: bool = True) -> DataFrame:
@@ -94,6 +95,7 @@ def cell_detail(t: DataFrame, require_group: bool = True) -> DataFrame:
     aggregation runs map-side, so the shuffle carries aggregates, not tickets,
     however skewed a location, staff handle or week is.
     """
+    t = complete_columns(t, *CELL, "week_start")
     done = t.where(is_done() & F.col("week_start").isNotNull())
     if require_group:
         done = done.where(not_null(*GROUP))
@@ -118,7 +120,7 @@ def roll_up_dates(detail: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
 
 def _history_measures(t: DataFrame):
     svc, w = service_minutes(t), wait()
-    return [F.count(F.lit(1)).alias("rows"), distinct_count("staff").alias("staff_count"),
+    return [F.count(F.lit(1)).alias("rows"), if_known(t, "staff", distinct_count("staff")).alias("staff_count"),
             F.sum(w).alias("wait_sum"), F.count(w).alias("wait_n"),
             F.sum(svc).alias("svc_sum"), F.count(svc).alias("svc_n")]
 
@@ -131,6 +133,7 @@ def cell_date_stats(t: DataFrame, weeks: int = HISTORY_WEEKS, keys: Sequence[str
     queue, date and hour; ``cell_rates`` then pools them per ``keys``.
     """
     keys = list(keys)
+    t = complete_columns(t, *keys, *(["week_start"] if "day_of_week" in keys else []))
     if keys != CELL:
         unit = [k for k in CELL if k in keys or k != "day_of_week"]
         history = recent_history(t, weeks, keys).where(not_null(*keys))
@@ -299,6 +302,7 @@ def staffing_plan_by_target(t: DataFrame, targets: Sequence[int] = TARGETS_MINS,
 
 def service_rate_trend(t: DataFrame) -> DataFrame:
     """Per cell and week of the whole history: the service rate, to see whether service times drift."""
+    t = complete_columns(t, *CELL, "week_start")
     weekly = (t.where(is_done() & not_null(*CELL, "week_start")).groupBy(*CELL, "week_start")
               .agg(F.avg(service_minutes(t)).alias("mean_svc")))
     return weekly.select(*CELL, "week_start", _service_rate(F.col("mean_svc")).alias("service_rate"))
@@ -388,6 +392,43 @@ def staffing_plan_backtest(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS,
                        "expected_wait_mins", "plan_status")
 
 
+def staffing_plan_review(t: DataFrame, sla_mins: float = DEFAULT_SLA_MINS) -> DataFrame:
+    """Each week's plan ('ok' cells) beside what the following week brought: arrivals, staff, mean wait, target met.
+
+    The plan of a week knows nothing of later ones, so a row never changes once
+    its following week is complete.  Both sides are aggregates per week and cell.
+    """
+    t = complete_columns(t, *CELL, "week_start")
+    plan = (staffing_plan_backtest(t, sla_mins).where(F.col("plan_status") == "ok")
+            .select("as_of_week", *CELL, "arrival_rate", "optimal_staff", "expected_wait_mins"))
+    followed = (t.where(is_done() & not_null(*CELL, "week_start"))
+                .groupBy(F.date_sub("week_start", 7).alias("as_of_week"), *CELL)
+                .agg(F.count(F.lit(1)).alias("actual_arrivals"), if_known(t, "staff", distinct_count("staff")).alias("actual_staff"),
+                     F.avg(wait()).alias("actual_wait")))
+    return (plan.join(followed, on=["as_of_week", *CELL])
+            .withColumn("target_met", F.col("actual_wait") <= sla_mins))
+
+
+def queue_daily_baselines(t: DataFrame) -> DataFrame:
+    """Per queue and date of the whole history: mean wait, service rate, arrivals per hour and staff per hour.
+
+    Wait and service times pool the day's tickets.  Arrivals and staff are
+    averaged over the hours with tickets; rows without an hour count only
+    towards the times.
+    """
+    day = ["location_name", "queue_name", "ticket_date"]
+    t = complete_columns(t, *day)
+    hours = t.where(is_done() & not_null(*day)).groupBy(*day, "hour").agg(*_history_measures(t))
+    timed = F.col("hour").isNotNull()
+    return (hours.groupBy(*day)
+            .agg(F.try_divide(F.sum("wait_sum"), F.sum("wait_n")).alias("mean_wait"),
+                 F.try_divide(F.sum("svc_sum"), F.sum("svc_n")).alias("mean_svc"),
+                 F.avg(F.when(timed, F.col("rows"))).alias("arrival_rate"),
+                 F.avg(F.when(timed, F.col("staff_count"))).alias("staff_level"))
+            .select(*day, round_half_even(F.col("mean_wait"), 1).alias("avg_wait"),
+                    _service_rate(F.col("mean_svc")).alias("service_rate"), "arrival_rate", "staff_level"))
+
+
 def observed_vs_recommended_staff(plan: DataFrame) -> DataFrame:
     """Planned cells ('ok'): observed staff level against the recommendation, flagging understaffing."""
     return (plan.where(F.col("plan_status") == "ok")
@@ -559,3 +600,15 @@ select location_name, queue_name, day_of_week, hour, staff_level, optimal_staff,
        optimal_staff - staff_level as difference, staff_level < optimal_staff as understaffed
 from ({STAFFING_PLAN_SQL}) where plan_status = 'ok'
 """
+
+QUEUE_DAILY_BASELINES_SQL = f"""
+with d as (select * from tickets where status = 'Completed' and location_name is not null and queue_name is not null
+           and ticket_date is not null),
+h as (select location_name, queue_name, ticket_date, hour, count(*) as n, count(distinct staff) as s from d
+      where hour is not null group by all),
+r as (select location_name, queue_name, ticket_date, avg(n) as arrival_rate, avg(s) as staff_level from h group by all)
+select location_name, queue_name, ticket_date, round_even(avg({_WAIT}) * 10, 0) / 10 as avg_wait,
+       case when avg({_SVC}) <> 0 then round_even(60.0 / avg({_SVC}) * 10, 0) / 10 end as service_rate,
+       any_value(r.arrival_rate) as arrival_rate, any_value(r.staff_level) as staff_level
+from d left join r using (location_name, queue_name, ticket_date) group by location_name, queue_name, ticket_date
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.functions.calendar import weekday_number
-from queuecast.operators.common import distinct_count, completion_hour, is_done, not_null, wait
+from queuecast.operators.common import complete_columns, completion_hour, distinct_count, if_known, is_done, not_null, wait
 from queuecast.schema import WEEKDAYS
 
 WORKDAYS = WEEKDAYS[:5]
@@ -26,6 +26,7 @@ def volume_heatmap(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Hours seen only at weekends stay, as rows of zeros.
     """
     by = list(by)
+    t = complete_columns(t, "hour", "day_of_week", *by)
     counts = [F.count_if(F.col("day_of_week") == F.lit(d)).alias(d.lower()) for d in WORKDAYS]
     return (t.where(not_null("hour", "day_of_week", *by))
             .groupBy(*by, "hour").agg(*counts))
@@ -51,11 +52,12 @@ def hourly_flow(t: DataFrame, by: Sequence[str] = (), all_hours: bool = False) -
     completion; created counts every ticket by creation hour.
     """
     by = list(by)
+    t = complete_columns(t, "hour", *by)
     rows = _arrivals_and_completions(t.where(not_null(*by)), by)
     arrival = F.col("arrival")
     served_arrival = arrival & is_done()
     agg = (rows.groupBy(*by, F.col("h").alias("hour"))
-           .agg(distinct_count(F.when(served_arrival, F.col("staff"))).alias("staff_count"),
+           .agg(if_known(t, "staff", distinct_count(F.when(served_arrival, F.col("staff")))).alias("staff_count"),
                 F.count_if(served_arrival).alias("served"),
                 F.count_if(~arrival).alias("completed"),
                 F.median(F.when(served_arrival, wait())).alias("median_wait"),
@@ -80,15 +82,17 @@ def hourly_backlog(t: DataFrame) -> DataFrame:
 
 def hourly_backlog_all_hours(t: DataFrame) -> DataFrame:
     """Per hour: arrivals, completions by completion hour (every hour counted) and their difference."""
+    t = complete_columns(t, "hour")
     rows = _arrivals_and_completions(t, [])
     agg = (rows.groupBy(F.col("h").alias("hour"))
            .agg(F.count_if(F.col("arrival")).alias("created"),
-                F.count_if(~F.col("arrival")).alias("completed")))
+                if_known(t, "completed_at", F.count_if(~F.col("arrival"))).alias("completed")))
     return agg.withColumn("backlog", F.col("created") - F.col("completed"))
 
 
 def hourly_volume(t: DataFrame, peaks: int = 3) -> DataFrame:
     """Rows per hour, min-max scaled to an intensity, with the ``peaks`` busiest hours flagged."""
+    t = complete_columns(t, "hour")
     counts = t.where(F.col("hour").isNotNull()).groupBy("hour").agg(F.count(F.lit(1)).alias("volume"))
     # Windows below run over at most one row per hour of the day.
     everything = Window.partitionBy()
@@ -102,20 +106,22 @@ def hourly_volume(t: DataFrame, peaks: int = 3) -> DataFrame:
 
 def weekday_summary(t: DataFrame) -> DataFrame:
     """Per weekday, Monday first: mean wait, tickets with an id and distinct staff."""
+    t = complete_columns(t, "day_of_week")
     return (t.where(F.col("day_of_week").isin(WEEKDAYS))
             .groupBy("day_of_week")
             .agg(F.avg(wait()).alias("avg_wait"),
-                 F.count("ticket_id").alias("tickets"),
-                 distinct_count("staff").alias("staff_count"))
+                 if_known(t, "ticket_id", F.count("ticket_id")).alias("tickets"),
+                 if_known(t, "staff", distinct_count("staff")).alias("staff_count"))
             .select("day_of_week", weekday_number(F.col("day_of_week")).alias("day_num"),
                     "avg_wait", "tickets", "staff_count"))
 
 
 def hourly_wait_stats(t: DataFrame) -> DataFrame:
     """Per creation hour, over served tickets: mean, median and count of waits."""
+    t = complete_columns(t, "hour")
     return (t.where(is_done() & F.col("hour").isNotNull()).groupBy("hour")
             .agg(F.avg(wait()).alias("mean"), F.median(wait()).alias("median"),
-                 F.count(wait()).alias("count")))
+                 if_known(t, "wait_mins", F.count(wait())).alias("count")))
 
 
 def wait_distribution(t: DataFrame) -> DataFrame:
@@ -124,10 +130,11 @@ def wait_distribution(t: DataFrame) -> DataFrame:
     The exact percentile keeps one counter per distinct wait value, merged map-side,
     so memory follows the number of distinct waits, not the number of tickets.
     """
+    t = complete_columns(t)
     w = wait()
     q = F.percentile(w, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     stats = t.where(is_done()).agg(
-        F.count(w).alias("count"), F.avg(w).alias("mean"), F.stddev_samp(w).alias("std"),
+        if_known(t, "wait_mins", F.count(w)).alias("count"), F.avg(w).alias("mean"), F.stddev_samp(w).alias("std"),
         F.min(w).alias("min"), q.alias("q"), F.max(w).alias("max"))
     return stats.select("count", "mean", "std", "min", F.col("q")[0].alias("p25"),
                         F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from queuecast import jobs
-from queuecast.operators import overview, roster, scope, services, staff, staffing, timing
+from queuecast.operators import audit, cube, overview, roster, scope, services, staff, staffing, timing, waiting
 
 CASES = {
     "filter_options": (jobs.filter_options_report, scope.FILTER_OPTIONS_SQL),
@@ -47,6 +47,13 @@ CASES = {
     "position_vs_wait": (jobs.position_vs_wait_report, services.POSITION_VS_WAIT_SQL),
     "service_summary": (jobs.service_summary_report, services.SERVICE_SUMMARY_SQL),
     "queue_abandonment": (jobs.queue_abandonment_report, services.QUEUE_ABANDONMENT_SQL),
+    "queue_length_timeline": (jobs.queue_length_timeline_report, waiting.QUEUE_LENGTH_TIMELINE_SQL),
+    "visitor_patience": (jobs.visitor_patience_report, waiting.VISITOR_PATIENCE_SQL),
+    "return_visits": (jobs.return_visits_report, waiting.RETURN_VISITS_SQL),
+    "dashboard_cube": (jobs.dashboard_cube_report, cube.DASHBOARD_CUBE_SQL),
+    "ticket_history_audit": (jobs.ticket_history_audit_report, audit.TICKET_HISTORY_AUDIT_SQL),
+    "supply_demand_narrow_export": (jobs.supply_demand_narrow_export_report, staff.SUPPLY_DEMAND_NARROW_EXPORT_SQL),
+    "queue_daily_baselines": (jobs.queue_daily_baselines_report, staffing.QUEUE_DAILY_BASELINES_SQL),
     "recent_history": (jobs.recent_history_report, staffing.RECENT_HISTORY_SQL),
     "wait_baseline": (jobs.wait_baseline_report, staffing.WAIT_BASELINE_SQL),
     "service_rate": (jobs.service_rate_report, staffing.SERVICE_RATE_SQL),

@@ -37,6 +37,37 @@ SHAPES = {
         " staff string, meet_method string, day_of_week string, hour int, week string, week_start date,"
         " week_end date, service_started_at timestamp_ntz, service_mins string, total_mins double"
     ),
+    "dashboard_cube": (
+        "location_name string, queue_name string, week_start date, tickets bigint, completed bigint,"
+        " completion_rate double, staff_count bigint, median_wait double, peak_queue int"
+    ),
+    "demand_forecast": (
+        "target_week date, location_name string, queue_name string, day_of_week string, hour int, forecast double,"
+        " actual bigint"
+    ),
+    "queue_daily_baselines": (
+        "location_name string, queue_name string, ticket_date date, avg_wait double, service_rate double,"
+        " arrival_rate double, staff_level double"
+    ),
+    "queue_length_timeline": (
+        "location_name string, queue_name string, hour_start timestamp_ntz, waiting_at_start bigint,"
+        " peak_waiting bigint, mean_waiting double"
+    ),
+    "return_visits": "service_type string, visits bigint, returned bigint, return_share double",
+    "staffing_plan_review": (
+        "as_of_week date, location_name string, queue_name string, day_of_week string, hour int,"
+        " arrival_rate double, optimal_staff int, expected_wait_mins double, actual_arrivals bigint,"
+        " actual_staff bigint, actual_wait double, target_met boolean"
+    ),
+    "supply_demand_narrow_export": (
+        "day_of_week string, hour int, staff_count bigint, ticket_count bigint, median_wait double,"
+        " tickets_per_staff double"
+    ),
+    "ticket_history_audit": "fault string, failing_rows bigint, share double",
+    "visitor_patience": (
+        "location_name string, queue_name string, minute bigint, still_waiting bigint, gave_up bigint, patience double"
+    ),
+    "weekly_staff_schedule": "day_of_week string, hour int, staff string, location_name string, queue_name string",
     "data_period": "latest_week date, first_date date, last_date date",
     "feed_file_audit": (
         "file_name string, exported_at timestamp_ntz, deliveries bigint, lines bigint, accepted bigint,"
