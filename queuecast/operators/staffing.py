@@ -414,15 +414,16 @@ def queue_daily_baselines(t: DataFrame) -> DataFrame:
 
     Wait and service times pool the day's tickets.  Arrivals and staff are
     averaged over the hours with tickets; rows without an hour count only
-    towards the times.
+    towards the times.  Minutes have few decimals, so their sums are rounded to
+    six: a mean that lies halfway then rounds alike in whatever order it is summed.
     """
     day = ["location_name", "queue_name", "ticket_date"]
     t = complete_columns(t, *day)
     hours = t.where(is_done() & not_null(*day)).groupBy(*day, "hour").agg(*_history_measures(t))
     timed = F.col("hour").isNotNull()
     return (hours.groupBy(*day)
-            .agg(F.try_divide(F.sum("wait_sum"), F.sum("wait_n")).alias("mean_wait"),
-                 F.try_divide(F.sum("svc_sum"), F.sum("svc_n")).alias("mean_svc"),
+            .agg(F.try_divide(F.round(F.sum("wait_sum"), 6), F.sum("wait_n")).alias("mean_wait"),
+                 F.try_divide(F.round(F.sum("svc_sum"), 6), F.sum("svc_n")).alias("mean_svc"),
                  F.avg(F.when(timed, F.col("rows"))).alias("arrival_rate"),
                  F.avg(F.when(timed, F.col("staff_count"))).alias("staff_level"))
             .select(*day, round_half_even(F.col("mean_wait"), 1).alias("avg_wait"),
@@ -607,8 +608,8 @@ with d as (select * from tickets where status = 'Completed' and location_name is
 h as (select location_name, queue_name, ticket_date, hour, count(*) as n, count(distinct staff) as s from d
       where hour is not null group by all),
 r as (select location_name, queue_name, ticket_date, avg(n) as arrival_rate, avg(s) as staff_level from h group by all)
-select location_name, queue_name, ticket_date, round_even(avg({_WAIT}) * 10, 0) / 10 as avg_wait,
-       case when avg({_SVC}) <> 0 then round_even(60.0 / avg({_SVC}) * 10, 0) / 10 end as service_rate,
+select location_name, queue_name, ticket_date, round_even(round(sum({_WAIT}), 6) / count({_WAIT}) * 10, 0) / 10 as avg_wait,
+       case when sum({_SVC}) <> 0 then round_even(60.0 / (round(sum({_SVC}), 6) / count({_SVC})) * 10, 0) / 10 end as service_rate,
        any_value(r.arrival_rate) as arrival_rate, any_value(r.staff_level) as staff_level
 from d left join r using (location_name, queue_name, ticket_date) group by location_name, queue_name, ticket_date
 """
