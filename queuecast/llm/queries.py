@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from queuecast import storage
 from queuecast.llm import (
     line_chunks, line_frequency, neighbours, packing, passages, piece_transducer, secret_scan, shingle_join, site_quality,
-    training_order,
+    toxicity, training_order,
 )
 
 
@@ -82,3 +82,12 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     coded = piece_transducer.decode_texts(piece_transducer.encode_texts(docs))
     return coded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the chance that it is toxic, learnt from three quarters of the labels, and the verdict."""
+    held_out = toxicity.held_out(F.col("doc_id"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.with_toxicity(docs, model, "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
