@@ -219,12 +219,6 @@ def supply_demand_report(spark, data_dir):
     return staff.supply_demand(_t(spark, data_dir))
 
 
-def supply_demand_narrow_export_report(spark, data_dir):
-    """Supply against demand from an export without status, hour, weekday and wait."""
-    narrow = _t(spark, data_dir).drop("status", "hour", "day_of_week", "wait_mins")
-    return staff.supply_demand(narrow)
-
-
 def supply_demand_trend_report(spark, data_dir):
     """Supply against demand with the fitted line of tickets on staff."""
     return staff.supply_demand_trend(_t(spark, data_dir))

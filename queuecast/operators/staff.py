@@ -238,10 +238,3 @@ select x.ticket_date, x.staff, x.hour, x.tickets,
        case when x.tickets = 0 then 'idle' when x.tickets < 10 then 'low' else 'high' end as band
 from x join a using (ticket_date, hour)
 """
-
-SUPPLY_DEMAND_NARROW_EXPORT_SQL = """
-select dayname(created_at) as day_of_week, cast(extract(hour from created_at) as integer) as hour,
-       count(distinct staff) as staff_count, count(*) as ticket_count, cast(null as double) as median_wait,
-       count(*) / count(distinct staff) as tickets_per_staff
-from tickets where created_at is not null group by 1, 2 having count(distinct staff) > 0
-"""

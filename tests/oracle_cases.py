@@ -52,7 +52,6 @@ CASES = {
     "return_visits": (jobs.return_visits_report, waiting.RETURN_VISITS_SQL),
     "dashboard_cube": (jobs.dashboard_cube_report, cube.DASHBOARD_CUBE_SQL),
     "ticket_history_audit": (jobs.ticket_history_audit_report, audit.TICKET_HISTORY_AUDIT_SQL),
-    "supply_demand_narrow_export": (jobs.supply_demand_narrow_export_report, staff.SUPPLY_DEMAND_NARROW_EXPORT_SQL),
     "queue_daily_baselines": (jobs.queue_daily_baselines_report, staffing.QUEUE_DAILY_BASELINES_SQL),
     "recent_history": (jobs.recent_history_report, staffing.RECENT_HISTORY_SQL),
     "wait_baseline": (jobs.wait_baseline_report, staffing.WAIT_BASELINE_SQL),

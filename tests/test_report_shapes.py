@@ -59,10 +59,6 @@ SHAPES = {
         " arrival_rate double, optimal_staff int, expected_wait_mins double, actual_arrivals bigint,"
         " actual_staff bigint, actual_wait double, target_met boolean"
     ),
-    "supply_demand_narrow_export": (
-        "day_of_week string, hour int, staff_count bigint, ticket_count bigint, median_wait double,"
-        " tickets_per_staff double"
-    ),
     "ticket_history_audit": "fault string, failing_rows bigint, share double",
     "visitor_patience": (
         "location_name string, queue_name string, minute bigint, still_waiting bigint, gave_up bigint, patience double"
