@@ -24,7 +24,9 @@ EDGE = 3
 # Words that one index should hold, and the most that one may hold.
 INDEX_WORDS = 20_000
 MOST_INDEX_WORDS = 60_000
-HELD_WORDS = 500_000
+# Words searched for at once, and counted words held before they are passed on; these bound a task's memory.
+WORDS_AT_ONCE = 2000
+HELD_WORDS = 300_000
 
 _TWO_BYTE = 0xC3
 _LETTER = np.zeros(256, bool)
@@ -102,8 +104,12 @@ def _near_in_group(rows: pa.Table) -> pa.Table:
             lengths[role] = np.array([len(word) for word in own])
         asked = lengths["asked"]
         exact = asked // 2 if ends_first else asked - asked // 2
-        hits = WordIndex(symbols["indexed"], lengths["indexed"]).search(symbols["asked"], asked, exact)
-        pairs = np.unique(hits.patterns * len(counts) + hits.words)
+        index, begins, pairs = WordIndex(symbols["indexed"], lengths["indexed"]), np.r_[0, np.cumsum(asked)], []
+        for first in range(0, len(asked), WORDS_AT_ONCE):
+            some = slice(first, first + WORDS_AT_ONCE)
+            hits = index.search(symbols["asked"][begins[first]:begins[min(some.stop, len(asked))]], asked[some], exact[some])
+            pairs.append(np.unique((hits.patterns + first) * len(counts) + hits.words))
+        pairs = np.concatenate(pairs)
         patterns, found = pairs // len(counts), pairs % len(counts)
         if not ends_first:
             # a word with the same first half was found by the other search
