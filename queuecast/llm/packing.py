@@ -97,7 +97,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, folder: str | None =
     kinds += [("ids", pa.list_(pa.int32()))] * with_ids
 
     def cut(batches):
-        reader = tokens.TokenReader(tokens.byte_level_encoder(folder))
+        reader = tokens.TokenReader(tokens.byte_level_encoder(folder), mark=tokens.END_OF_TEXT)
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
             for first, counts, ids in reader.read(batch.column("text")):

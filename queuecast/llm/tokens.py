@@ -16,6 +16,9 @@ VOCABULARY = "byte_bpe_50k"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_REMEMBERED = 400_000
 
+# A token of its own wherever it stands in a text; it has the first id behind the merged ones.
+END_OF_TEXT = b"<|endoftext|>"
+
 # A blank before one of these bytes always begins a new pre-token: printable ASCII and the lead byte of U+00C0 to U+00FF.
 _OPENS = np.zeros(256, bool)
 _OPENS[0x21:0x7F] = True
@@ -35,7 +38,18 @@ def _encoding(folder: str):
 
 
 def byte_level_encoder(folder: str) -> Callable[[str], list[int]]:
-    return _encoding(folder).encode_ordinary
+    encoding = _encoding(folder)
+    mark, own = END_OF_TEXT.decode(), [encoding.max_token_value + 1]
+    return lambda text: own if text == mark else encoding.encode_ordinary(text)
+
+
+def _marks(data: np.ndarray, offsets: np.ndarray, mark: bytes) -> np.ndarray:
+    """Where ``mark`` begins, leaving out places where it runs from one row into the next."""
+    text, found, at = data.tobytes(), [], -1
+    while (at := text.find(mark, at + 1)) >= 0:
+        found.append(at)
+    found = np.array(found, np.int64)
+    return found[np.searchsorted(offsets, found, "right") == np.searchsorted(offsets, found + len(mark) - 1, "right")]
 
 
 class TokenReader:
@@ -43,10 +57,12 @@ class TokenReader:
 
     ``encode`` is given pieces of text that begin at a blank before a word;
     with ``whole_blanks`` a run of blanks is not cut but stays before its word.
+    A ``mark`` is always a piece by itself, and blanks before it stay with the
+    text before it.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], whole_blanks: bool = False):
-        self.encode, self.whole_blanks = encode, whole_blanks
+    def __init__(self, encode: Callable[[str], list[int]], whole_blanks: bool = False, mark: bytes | None = None):
+        self.encode, self.whole_blanks, self.mark = encode, whole_blanks, mark
         self.known: dict[int, bytes] = {}
 
     def read(self, column) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -57,6 +73,11 @@ class TokenReader:
                 opens[1:] = blank[1:] & ~blank[:-1]
             else:
                 opens[:-1] = blank[:-1] & _OPENS[data[1:]]
+            if self.mark:
+                marks = _marks(data, offsets, self.mark)
+                opens[marks[marks > 0] - 1] = False
+                opens[marks] = True
+                opens[marks[marks + len(self.mark) < len(data)] + len(self.mark)] = True
             opens[offsets[:-1][np.diff(offsets) > 0]] = True
             starts = np.flatnonzero(opens)
             ends = np.r_[starts[1:], len(data)].astype(np.int64)[:len(starts)]

@@ -45,7 +45,7 @@ def token_sequences(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, fol
     folder = folder or tokens.tokenizer_folder()
 
     def cut(batches):
-        reader, part, place = tokens.TokenReader(tokens.byte_level_encoder(folder)), TaskContext.get().partitionId(), 0
+        reader, part, place = tokens.TokenReader(tokens.byte_level_encoder(folder), mark=tokens.END_OF_TEXT), TaskContext.get().partitionId(), 0
         for batch in batches:
             rest = np.empty(0, np.uint16)
             for _, counts, ids in reader.read(batch.column("text")):
@@ -77,9 +77,13 @@ def write_shards(docs: DataFrame, path: str, key: int, sequence_tokens: int = SE
     executor leaves no partial shard.
     """
     spark = docs.sparkSession
-    cut = storage.write_table(token_sequences(docs, sequence_tokens, folder), storage.new_run_dir(spark, "token_sequences"))
+    table, sequences = storage.new_run_dir(spark, "token_sequences"), token_sequences(docs, sequence_tokens, folder)
+    # about as large as the texts themselves, and needed only until the shards are written
+    sequences.write.option("compression", "zstd").parquet(table)
+    cut = spark.read.schema(sequences.schema).parquet(table)
     sizes = cut.groupBy("part").count()
     before = F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    # one row per task that cut the texts
     starts = sizes.select("part", F.coalesce(before, F.lit(0)).alias("start"))
     count = cut.count()
 
@@ -88,7 +92,7 @@ def write_shards(docs: DataFrame, path: str, key: int, sequence_tokens: int = SE
             own = slots(batch.column("number").to_numpy(), count, key)
             yield pa.RecordBatch.from_arrays([pa.array(own // shard_sequences), pa.array(own), batch.column("ids")], ["shard", "slot", "ids"])
 
-    placed = cut.join(starts, "part").select((F.col("start") + F.col("place")).alias("number"), "ids").mapInArrow(assign, "shard long, slot long, ids binary")
+    placed = cut.join(F.broadcast(starts), "part").select((F.col("start") + F.col("place")).alias("number"), "ids").mapInArrow(assign, "shard long, slot long, ids binary")
     shards = max(1, -(-count // shard_sequences))
     (placed.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
      .select("shard", F.col("ids").cast("string").alias("value")).write.partitionBy("shard").option("compression", "none").text(path))
