@@ -54,41 +54,48 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return docs.drop("_text", "_words", "_lines", "_starts", "_hashes", "_runs")
 
 
-def frequent_lines(docs: DataFrame, least_documents: int, least_share: float) -> DataFrame:
-    """Hashes of the lines (``host``, ``line``) that exceed both limits among the distinct documents of their host."""
-    lines = docs.select("host", F.explode(F.array_distinct(F.transform(_solid_lines(F.col("text")), _line_key))).alias("line"))
-    counts = lines.groupBy("host", "line").count().where(F.col("count") > least_documents)
-    totals = docs.groupBy("host").agg(F.count("*").alias("documents"))
-    return counts.join(totals, "host").where(F.col("count") > F.col("documents") * least_share).select("host", "line")
+def frequent_lines(docs: DataFrame, least_documents: int, least_share: float, most_documents: int) -> DataFrame:
+    """Hashes of the lines (``host``, ``line``) above the limits among the distinct documents (``doc_id``) of their host."""
+    lines = docs.select("host", "doc_id", F.explode(F.array_distinct(F.transform(_solid_lines(F.col("text")), _line_key))).alias("line"))
+    counts = lines.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("holders")).where(F.col("holders") > least_documents)
+    totals = docs.groupBy("host").agg(F.count_distinct("doc_id").alias("documents"))
+    above = (F.col("holders") > F.col("documents") * least_share) | (F.col("holders") > most_documents)
+    return counts.join(totals, "host").where(above).select("host", "line")
 
 
-def judge_documents(docs: DataFrame, host: str = "source", least_words: int = 50, most_repeated: float = 0.5,
-                    least_documents: int = 10, least_share: float = 0.02, least_left: float = 0.5) -> DataFrame:
+def judge_documents(docs: DataFrame, host: str = "source", least_words: int = 50, most_repeated: float = 0.5, least_documents: int = 10,
+                    least_share: float = 0.02, most_documents: int = 1000, least_left: float = 0.5) -> DataFrame:
     """Text statistics and a verdict for every row of ``docs`` (``doc_id``, ``text`` and the ``host`` column).
 
     Adds to ``doc_id``: the statistics; ``base_failed`` (fewer than
     ``least_words`` words, or a larger share than ``most_repeated`` of them in
     repeated three-word runs); ``frequent_lines`` (positions, among the lines
-    that hold a word, of those above the limits); ``n_frequent_words``; and
-    ``kept``.  A line is above the limits if more than ``least_documents``
-    documents and more than ``least_share`` of all documents of its host hold
-    it.  A document is kept unless it failed or keeps less than ``least_left``
-    of its words.  Null texts are empty and fail; a null host is a host of its own.
+    that hold a word, of those above the limits); ``n_frequent_words``;
+    ``kept``; and ``text_left``, the text without those lines.  A line is above
+    the limits if more than ``least_documents`` distinct documents of its host
+    hold it, and these are more than ``least_share`` of all its documents or
+    more than ``most_documents``, however large the host.  A document is kept
+    unless it failed or keeps less than ``least_left`` of its words.  Repeated
+    rows count once; null texts are empty and fail; a null host is a host of
+    its own.
     """
     docs = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("\0")).alias("host"))
     row = [F.xxhash64("doc_id", "host", "text").alias("_row"), F.hash("text", "host", "doc_id").alias("_check")]
-    frequent = storage.write_table(frequent_lines(docs, least_documents, least_share), storage.new_run_dir(docs.sparkSession, "frequent_lines"))
+    frequent = storage.write_table(frequent_lines(docs, least_documents, least_share, most_documents),
+                                   storage.new_run_dir(docs.sparkSession, "frequent_lines"))
     lines = docs.select("host", *row, F.posexplode(_solid_lines(F.col("text"))).alias("at", "value"))
     lines = lines.select("host", "_row", "_check", "at", _line_key(F.col("value")).alias("line"), F.size(_words(F.col("value"))).alias("words"))
     # rows that repeat another one add the same positions, which a set holds once
     losses = lines.join(frequent, ["host", "line"]).groupBy("_row", "_check").agg(F.collect_set(F.struct("at", "words")).alias("lost"))
-    stats = text_statistics(docs.select("doc_id", "text", *row)).drop("text")
+    stats = text_statistics(docs.select("doc_id", "text", *row))
     lost = F.coalesce("lost", F.array().cast("array<struct<at:int,words:int>>"))
     judged = stats.join(losses, ["_row", "_check"], "left").withColumns({
         "base_failed": (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words")),
         "frequent_lines": F.array_sort(lost["at"]), "n_frequent_words": F.aggregate(lost["words"], F.lit(0), lambda a, b: a + b).cast("long")})
     left = F.col("n_words") - F.col("n_frequent_words")
-    return judged.withColumn("kept", ~F.col("base_failed") & (left >= least_left * F.col("n_words"))).drop("_row", "_check", "lost")
+    text_left = F.when(F.size("frequent_lines") > 0, without_lines(F.col("text"), F.col("frequent_lines"))).otherwise(F.col("text"))
+    return judged.withColumns({"kept": ~F.col("base_failed") & (left >= least_left * F.col("n_words")), "text_left": text_left}).drop(
+        "_row", "_check", "lost", "text")
 
 
 def without_lines(text: Column, positions: Column) -> Column:

@@ -26,6 +26,8 @@ from queuecast.llm import frames, tokens
 MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
 DECODED_IDS = 1 << 20
+# Pairs of pieces whose verdict is remembered; this bounds a task's memory.
+MOST_PAIRS = 1_000_000
 _FALLBACK = -1
 _FINAL = ""
 
@@ -100,6 +102,8 @@ class PieceTransducer:
                     at += 1
                 else:
                     to += 1
+        if len(self.weights) >= MOST_PAIRS:
+            self.weights.clear()
         self.weights[before, piece] = allowed
         return allowed
 
@@ -162,10 +166,7 @@ def _model_path(path: str | None) -> str:
     return path or os.path.join(tokens.tokenizer_folder(), MODEL)
 
 
-def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Add ``pieces``, the piece ids of ``text``; null and empty texts have none. A column of that name is replaced."""
-    path = _model_path(path)
-
+def _encoder(path: str):
     def encode(batches):
         reader = tokens.TokenReader(transducer(path).encode, whole_blanks=True)
         for batch in frames.short_batches(batches):
@@ -177,13 +178,10 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
             offsets = pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32))
             yield frames.batch_with(batch, {"pieces": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).astype(np.int32)))})
 
-    return docs.mapInArrow(encode, frames.schema_with(docs, "pieces array<int>"))
-
+    return encode
 
-def decode_texts(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """Add ``decoded``, the text that ``pieces`` stand for; control and unknown ids stand for nothing, null for null."""
-    path = _model_path(path)
 
+def _decoder(path: str):
     def texts_of(column):
         """Texts of an array column, about a million ids at a time."""
         data, bounds = piece_bytes(path)
@@ -206,4 +204,20 @@ def decode_texts(encoded: DataFrame, path: str | None = None) -> DataFrame:
             texts = pa.array(texts_of(column), pa.string())
             yield frames.batch_with(batch, {"decoded": pc.if_else(column.is_valid(), texts, None)})
 
-    return encoded.mapInArrow(decode, frames.schema_with(encoded, "decoded string"))
+    return decode
+
+
+def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Add ``pieces``, the piece ids of ``text``; null and empty texts have none. A column of that name is replaced."""
+    return docs.mapInArrow(_encoder(_model_path(path)), frames.schema_with(docs, "pieces array<int>"))
+
+
+def decode_texts(encoded: DataFrame, path: str | None = None) -> DataFrame:
+    """Add ``decoded``, the text that ``pieces`` stand for; control and unknown ids stand for nothing, null for null."""
+    return encoded.mapInArrow(_decoder(_model_path(path)), frames.schema_with(encoded, "decoded string"))
+
+
+def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Add ``pieces`` and ``decoded`` in one step, so that a task holds the compiled model once."""
+    encode, decode = _encoder(_model_path(path)), _decoder(_model_path(path))
+    return docs.mapInArrow(lambda batches: decode(encode(batches)), frames.schema_with(docs, "pieces array<int>, decoded string"))

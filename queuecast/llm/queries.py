@@ -45,7 +45,7 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: text statistics and whether it stays after removing lines that its source repeats."""
     judged = line_frequency.judge_documents(_table(spark, data_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-                         "n_frequent_words")
+                         "n_frequent_words", "text_left")
 
 
 def site_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SentencePiece ids, and whether decoding them gives back the text."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = piece_transducer.decode_texts(piece_transducer.encode_texts(docs))
+    coded = piece_transducer.encode_and_decode(docs)
     return coded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 

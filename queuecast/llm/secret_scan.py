@@ -55,9 +55,9 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
 
 def train(samples: DataFrame) -> CharacterModels:
     """Count character pairs per class (at most a few thousand counts reach the driver) and smooth them."""
-    padded = F.concat(F.lit(" "), "sample")
-    pairs = samples.where("length(sample) > 0").select("random", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("sample")), lambda at: F.substring(padded, at, F.lit(2)))).alias("pair"))
+    letters = F.split("sample", "")
+    pairs = samples.where("length(sample) > 0").select("random", F.explode(F.zip_with(
+        F.concat(F.array(F.lit(" ")), letters), letters, lambda left, right: F.concat(left, right))).alias("pair"))
     counts = np.zeros((2, _SIZE, _SIZE))
     for random, pair, count in pairs.where(F.col("pair").rlike(f"^[ {ALPHABET[:-1]}\\-]{{2}}$")).groupBy("random", "pair").count().collect():
         left, right = _codes[np.frombuffer(pair.encode(), np.uint8)]
