@@ -499,11 +499,19 @@ def upsert_ticket_history_report(spark, data_dir):
     return storage.write_table(merged, storage.new_run_dir(spark, "tickets_merged"))
 
 
-def ingest_ticket_feed_report(spark, data_dir):
+def nightly_history_merge_report(spark, data_dir, job_dir=None):
+    """Per night and week: history rows that the night's exports removed and added.  The merged history
+    is left in ``job_dir``, where a later call goes on with the nights since; without one a new folder is taken."""
+    from queuecast.plans.nightly_merge import merge_new_nights
+    return merge_new_nights(_t(spark, data_dir), _feed(spark, data_dir), job_dir or storage.new_run_dir(spark, "ticket_history"))
+
+
+def ingest_ticket_feed_report(spark, data_dir, job_dir=None):
     """Accepted feed lines, typed, loaded file by file (each once, restart-safe) into a table
-    partitioned by week_start, with rejected lines in a quarantine table; returns the typed table."""
+    partitioned by week_start, with rejected lines in a quarantine table; returns the typed table.
+    A later call with the same ``job_dir`` loads new files only; without one a new folder is taken."""
     from queuecast.plans.ingest import ingest_feed_files
-    return ingest_feed_files(spark, tables.table_path(data_dir, "ticket_feed"), storage.new_run_dir(spark, "ticket_feed_ingest"))
+    return ingest_feed_files(spark, tables.table_path(data_dir, "ticket_feed"), job_dir or storage.new_run_dir(spark, "ticket_feed_ingest"))
 
 
 # Streaming ------------------------------------------------------------------
@@ -558,9 +566,10 @@ def stream_hourly_arrivals_report(spark, data_dir):
     return feed_stream.logged_arrivals(spark, folders)
 
 
-def nightly_refresh_report(spark, data_dir):
-    """One nightly run over the data directory's feed, tickets and roster; returns the staffing plan."""
+def nightly_refresh_report(spark, data_dir, job_dir=None):
+    """One nightly run over the data directory's feed, tickets and roster; returns the staffing plan.
+    A later call with the same ``job_dir`` loads new export files only; without one a new folder is taken."""
     from queuecast.plans.refresh import nightly_refresh
     return nightly_refresh(spark, tables.table_path(data_dir, "ticket_feed"), tables.table_path(data_dir, "tickets"),
-                           storage.new_run_dir(spark, "warehouse"),
+                           job_dir or storage.new_run_dir(spark, "warehouse"),
                            roster_path=tables.table_path(data_dir, "roster"))
