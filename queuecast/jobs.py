@@ -389,6 +389,11 @@ def demand_forecast_report(spark, data_dir):
     return forecast.demand_forecast(_t(spark, data_dir))
 
 
+def predict_wait_at_arrival_report(spark, data_dir):
+    """Per visitor of the latest week: the wait predicted from earlier weeks on arrival, beside the recorded one."""
+    return forecast.predict_wait_at_arrival(_t(spark, data_dir))
+
+
 def weekly_staff_schedule_report(spark, data_dir):
     """Rostered staff assigned to the places of the staffing plan, as many as can be filled."""
     plan = staffing_plan_report(spark, data_dir)

@@ -1,16 +1,18 @@
-"""Forecasting served arrivals per staffing cell from earlier weeks."""
+"""Forecasts from earlier weeks: served arrivals per staffing cell, and each visitor's wait on arrival."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.operators.common import complete_columns, is_done, not_null
+from queuecast.operators.common import complete_columns, is_done, not_null, wait
 from queuecast.schema import CELL
 
 # How much the newest week counts against the weeks before it; 1 repeats the newest week.
 SMOOTHING = (1.0, 0.7, 0.5, 0.35, 0.25, 0.15, 0.08)
 TRIAL_WEEKS = 6
+# Earlier waits that a location needs at a place in the queue before its own median counts.
+LEAST_WAITS = 30
 
 
 def _weights(age, oldest):
@@ -64,3 +66,25 @@ def demand_forecast(t: DataFrame, trial_weeks: int = TRIAL_WEEKS) -> DataFrame:
     return (cells.where(F.col("target_week") >= F.col("latest_week")).join(F.broadcast(best), "target_week", "left")
             .select("target_week", *CELL, forecast.alias("forecast"),
                     F.when(F.col("target_week") == F.col("latest_week"), F.col("actual")).alias("actual")))
+
+
+def predict_wait_at_arrival(t: DataFrame, least_waits: int = LEAST_WAITS) -> DataFrame:
+    """Every ticket of the latest week with the wait to expect on arrival, beside the recorded one.
+
+    Visitors are told the median wait of those served in earlier weeks from the
+    same place in the queue: at their own location if it has ``least_waits`` of
+    them, else anywhere, and the median of all where the place is unknown or
+    new.  Nothing recorded in the latest week enters a prediction.  Without an
+    earlier wait there are no rows.
+    """
+    t = complete_columns(t, "week_start")
+    latest = t.agg(F.max("week_start")).scalar()
+    known = t.where((F.col("week_start") < latest) & is_done()).select("location_name", "initial_position", wait().alias("w")).where("w is not null")
+    anywhere = known.groupBy("initial_position").agg(F.median("w").alias("anywhere"))
+    local = (known.groupBy("location_name", "initial_position").agg(F.median("w").alias("local"), F.count(F.lit(1)).alias("waits"))
+             .where(F.col("waits") >= least_waits).drop("waits"))
+    expected = F.coalesce("local", "anywhere", known.agg(F.median("w")).scalar())
+    return (t.where(F.col("week_start") == latest).join(anywhere, "initial_position", "left").join(local, ["location_name", "initial_position"], "left")
+            .withColumn("predicted_wait", expected).where("predicted_wait is not null")
+            .withColumn("predicted_wait", F.greatest("predicted_wait", F.lit(0.0)))
+            .select("ticket_id", "status", "location_name", "queue_name", "created_at", "initial_position", "predicted_wait", wait().alias("wait_mins")))

@@ -8,8 +8,10 @@ other bad value becomes NULL (lenient), and the completion hour is added.
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 from queuecast.functions.parsing import (
     lenient_decimal, lenient_integer, null_tokens, strict_date, strict_timestamp,
 )
-from queuecast.schema import PREPARED_TYPES, TICKET_COLUMNS
+from queuecast.schema import DONE_STATUS, PREPARED_TYPES, TEXT_TICKET_SCHEMA, TICKET_COLUMNS
 
 
 def _csv_reader(spark: SparkSession, multiline: bool):
@@ -37,41 +39,64 @@ def _bind(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     ])
 
 
-def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    """The files below ``paths`` that are not empty, grouped by their first line."""
+def _literal(path: str) -> str:
+    """The path with the characters escaped that Spark would take as a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def _header_schema(header: str) -> T.StructType:
+    """One text column per name of a CSV header line; a repeated name is told apart by its place."""
+    names = next(csv.reader([header.lstrip("\ufeff")]), [])
+    return T.StructType([T.StructField(name if name not in names[:at] else f"{name}#{at}", T.StringType()) for at, name in enumerate(names)])
+
+
+def _layouts(spark: SparkSession, paths: Sequence[str], multiline: bool) -> list[DataFrame]:
+    """The rows of the headed CSV files below ``paths``, one table for each header found."""
     lines = spark.read.text(list(paths)).select("value", "_metadata.file_path", "_metadata.file_block_start")
     # the task that reads the start of a file meets its first line first
     headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
-    files = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()
-    return [[re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(file)) for file in row["files"]] for row in files]
+    found = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()
+    return [_csv_reader(spark, multiline).schema(_header_schema(row["header"])).csv([_literal(unquote(file)) for file in row["files"]]) for row in found]
 
 
 def read_text_export(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
                      fmt: str = "csv", multiline: bool = False, mixed_layouts: bool = True) -> DataFrame:
     """Rows of headed CSV or Parquet exports with ``columns`` bound by name, as text.
 
-    CSV is read without schema inference: every field is text, quotes are
-    undoubled and nothing is trimmed.  Columns absent from an export are NULL.
-    Spark's CSV reader takes the header of one file for all.  Files may differ in
-    column order, so one job first finds the header of each and every layout is
-    read and bound by its own; ``mixed_layouts=False`` saves that job for
-    exports known to be alike.
+    ``paths`` are files or folders; special characters in their names stand for
+    themselves.  CSV is read without schema inference: every field is text,
+    quotes are undoubled and nothing is trimmed.  Columns absent from an export
+    are NULL.  Spark's CSV reader takes the header of one file for all.  Files
+    may differ in column order, so one job first finds the header of each and
+    every layout is read and bound by its own; ``mixed_layouts=False`` saves
+    that job for exports known to be alike.
     """
-    if isinstance(paths, str):
-        paths = [paths]
+    paths = [_literal(path) for path in ([paths] if isinstance(paths, str) else paths)]
     if fmt == "parquet":
         return _bind(spark.read.parquet(*paths), columns)
     if fmt != "csv":
         raise ValueError(f"unsupported export format: {fmt}")
-    reader = _csv_reader(spark, multiline)
-    if not mixed_layouts:
-        return _bind(reader.csv(list(paths)), columns)
-    layouts = _files_by_header(spark, paths) or [list(paths)]
-    parts = [_bind(reader.csv(files), columns) for files in layouts]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    layouts = _layouts(spark, paths, multiline) if mixed_layouts else []
+    parts = [_bind(layout, columns) for layout in layouts or [_csv_reader(spark, multiline).csv(paths)]]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def combine_exports(spark: SparkSession, paths: str | Sequence[str], multiline: bool = False) -> DataFrame:
+    """Typed tickets (see ``prepare_tickets``) of headed CSV exports that differ in their columns.
+
+    What a file lacks is filled in for its rows only: ``hour`` and
+    ``day_of_week`` from the creation time, ``status`` as served, anything else
+    as NULL.  Columns that tickets do not have are left out.
+    """
+    parts = []
+    for layout in _layouts(spark, [_literal(path) for path in ([paths] if isinstance(paths, str) else paths)], multiline):
+        text = _bind(layout, TICKET_COLUMNS).select([null_tokens(F.col(name)).alias(name) for name in TICKET_COLUMNS])
+        created = strict_timestamp(F.col("created_at"))
+        known = {"hour": F.hour(created).cast("string"), "day_of_week": F.date_format(created, "EEEE"), "status": F.lit(DONE_STATUS)}
+        parts.append(text.withColumns({name: value for name, value in known.items() if name not in layout.columns}))
+    if not parts:
+        return prepare_tickets(spark.createDataFrame([], TEXT_TICKET_SCHEMA))
+    return prepare_tickets(reduce(DataFrame.unionByName, parts))
 
 
 def read_tickets(spark: SparkSession, paths: str | Sequence[str], fmt: str = "csv",
@@ -132,4 +157,4 @@ def prepare_tickets(raw: DataFrame, strict: bool = True, derive_calendar: bool =
     return typed
 
 
-__all__ = ["read_tickets", "prepare_tickets", "read_text_export", "typed_ticket_columns", "rejection_reason"]
+__all__ = ["read_tickets", "combine_exports", "prepare_tickets", "read_text_export", "typed_ticket_columns", "rejection_reason"]

@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,26 @@ def test_forecast_of_a_steady_cell_is_exact_and_one_week_is_no_history(spark):
     assert [(row.target_week.isoformat(), row.forecast, row.actual) for row in single] == [("2024-01-08", 2.0, None)]
 
 
+def test_predicted_waits_are_near_and_use_earlier_weeks_only(spark, data_root):
+    t = tables.tickets(spark, f"{data_root}/sf0.01")
+    found, every = forecast.predict_wait_at_arrival(t), t.toPandas()
+    rows, weeks = found.toPandas(), pd.to_datetime(every.week_start)
+    latest = weeks.max()
+    assert len(rows) == (weeks == latest).sum() and (rows.predicted_wait >= 0).all()
+    earlier = every[(weeks < latest) & (every.status == "Completed")].dropna(subset=["wait_mins"])
+    plain = rows.initial_position.map(earlier.groupby("initial_position").wait_mins.median()).fillna(earlier.wait_mins.median())
+    judged = (rows.status == "Completed") & rows.wait_mins.notna()
+    error = lambda guess: (guess - rows.wait_mins)[judged].abs().sum()
+    assert error(rows.predicted_wait) <= 1.01 * error(plain)
+    # made up for the test: other outcomes in the latest week
+    new = F.col("week_start") == F.lit(latest.date())
+    changed = t.withColumns({"status": F.when(new, "No Show").otherwise(F.col("status")), "wait_mins": F.when(new, 999.0).otherwise(F.col("wait_mins")),
+                             "staff": F.when(~new, F.col("staff"))})
+    key = ["ticket_id", "location_name", "created_at", "initial_position", "predicted_wait"]
+    assert found.select(key).exceptAll(forecast.predict_wait_at_arrival(changed).select(key)).isEmpty()
+    assert forecast.predict_wait_at_arrival(t.where(new)).isEmpty()
+
+
 def test_a_wait_past_midnight_counts_in_every_hour(spark):
     at = lambda text: dt.datetime.fromisoformat(text)
     queue = dict(location_name="N", queue_name="Q")
@@ -157,7 +178,7 @@ def test_cube_keeps_missing_names_out_of_every_named_choice(spark):
 def test_empty_history(spark):
     none = _tickets(spark)
     for analysis in (waiting.queue_length_timeline, waiting.visitor_patience, waiting.return_visits, cube.dashboard_cube,
-                     forecast.demand_forecast, staffing.staffing_plan_review, staffing.queue_daily_baselines):
+                     forecast.demand_forecast, forecast.predict_wait_at_arrival, staffing.staffing_plan_review, staffing.queue_daily_baselines):
         assert analysis(none).count() == 0
     faults = audit.ticket_history_audit(none).collect()
     assert len(faults) == 9 and all(row.failing_rows == 0 and row.share is None for row in faults)

@@ -13,7 +13,7 @@ from queuecast.plans.ingest import ingest_feed_batch
 from queuecast.schema import ROSTER_COLUMNS, TICKET_COLUMNS
 from queuecast.sources import tables
 from queuecast.sources.roster import read_roster
-from queuecast.sources.tickets import read_tickets
+from queuecast.sources.tickets import combine_exports, read_tickets
 from tests.compare import same_rows, spark_rows
 
 
@@ -104,3 +104,16 @@ def test_feed_without_an_accepted_line_gives_an_empty_typed_table(spark, data_ro
     assert loaded.count() == 0 and dict(loaded.dtypes)["week_start"] == "date"
     no_week = ingest_feed_batch(spark, feed.withColumn("week_start", F.lit(None).cast("string")), os.path.join(scratch, "no-week"))
     assert no_week.count() > 0 and dict(no_week.dtypes)["week_start"] == "date"
+
+
+def test_exports_that_lack_columns_are_filled_for_their_rows_only(spark, scratch):
+    # made-up exports: the names of the first two are patterns that match the third
+    files = {"a[1].csv": "\ufeffticket_id,created_at,status,hour\n1,2024-01-03 10:30:00,Cancelled,\n2,TBD,Completed,9\n",
+             "a*.csv": 'notes,created_at,ticket_id,service_type\nx,2024-01-04 11:00:00,3,"two\nlines"\n,,4,NA\n',
+             "a1.csv": "ticket_id,created_at\n5,2024-01-05 12:00:00\n"}
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as file:
+            file.write(text)
+    found = combine_exports(spark, [os.path.join(scratch, name) for name in list(files)[:2]], multiline=True)
+    rows = sorted((row.ticket_id, row.status, row.hour, row.day_of_week, row.service_type) for row in found.collect())
+    assert rows == [(1, "Cancelled", None, "Wednesday", None), (3, "Completed", 11, "Thursday", "two\nlines"), (4, "Completed", None, None, None)]
