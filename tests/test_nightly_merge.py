@@ -79,3 +79,15 @@ def test_tables_without_rows(spark, data, tmp_path):
     assert nightly_merge.merged_history(spark, str(tmp_path / "none")).count() == 0
     assert nightly_merge.merge_new_nights(tickets, feed.limit(0), str(tmp_path / "quiet")).count() == 0
     assert nightly_merge.merged_history(spark, str(tmp_path / "quiet")).count() == tickets.distinct().count()
+
+
+def test_the_first_call_writes_the_history_once(spark, data, tmp_path, monkeypatch):
+    tickets, feed = data
+    monkeypatch.setattr(nightly_merge, "PIECE_ROWS", 100)
+    folder = str(tmp_path / "pieces")
+    # made up for the test: rows that come three times, some without a ticket id
+    repeated = tickets.union(tickets).union(tickets.limit(500).withColumn("ticket_id", F.lit(None).cast("long")))
+    nightly_merge.merge_new_nights(repeated, feed, folder)
+    assert len([name for name in os.listdir(f"{folder}/weeks") if name.startswith("batch=")]) == 1
+    ok, why = same_rows(spark_rows(nightly_merge.merged_history(spark, folder))[1], spark_rows(upsert_ticket_history(repeated, feed))[1])
+    assert ok, why
