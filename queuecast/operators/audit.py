@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.functions.calendar import weekday_name
+from queuecast.functions.digest import row_digest
 from queuecast.functions.parsing import DECIMAL_LAYOUT
 from queuecast.operators.common import complete_columns, if_known
 from queuecast.schema import DONE_STATUS
@@ -29,17 +30,15 @@ def row_faults() -> dict[str, tuple[str, Column]]:
 def ticket_history_audit(t: DataFrame) -> DataFrame:
     """Rows with each kind of fault and their share of all rows; every fault has a row, also in an empty table.
 
-    Exact repeats are found by grouping equal rows, with NULL equal to NULL and
-    NaN to NaN.  The other faults are judged once per group and weighed by its
-    size, so one scan and one shuffle answer all nine.
+    Exact repeats are found by comparing short digests of whole rows, with NULL
+    equal to NULL and NaN to NaN, so no task has to hold the rows themselves.
+    The other faults are plain counts over a second scan.
     """
     t, faults = complete_columns(t), row_faults()
-    groups = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = F.col("_copies")
-    counts = groups.agg(
-        F.coalesce(F.sum(copies), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(copies - 1), F.lit(0)).alias("repeated_row"),
-        *[if_known(t, column, F.coalesce(F.sum(F.when(fault, copies)), F.lit(0))).alias(name) for name, (column, fault) in faults.items()])
+    different = t.select(row_digest(t.columns).alias("digest")).select("digest.*").distinct().agg(F.count("*").alias("different"))
+    counts = t.agg(F.count("*").alias("rows"), *[
+        if_known(t, column, F.count_if(fault)).alias(name) for name, (column, fault) in faults.items()])
+    counts = counts.crossJoin(different).withColumn("repeated_row", F.col("rows") - F.col("different"))
     names = ["repeated_row", *faults]
     return counts.select("rows", F.inline(F.array(*[
         F.struct(F.lit(name).alias("fault"), F.col(name).alias("failing_rows")) for name in names]))).select(
