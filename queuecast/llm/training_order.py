@@ -101,18 +101,14 @@ def write_shards(docs: DataFrame, path: str, key: int, sequence_tokens: int = SE
 
 def read_shards(spark: SparkSession, path: str, first_slot: int = 0, sequence_tokens: int = SEQUENCE_TOKENS,
                 shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """Sequences (``slot``, ``shard``, ``ids``) from ``first_slot`` on; earlier shards are not opened."""
-    stride = 2 * sequence_tokens + 1
-
-    def split(batches):
-        for batch in batches:
-            for shard, name, content in zip(*(batch.column(name).to_pylist() for name in ("shard", "path", "content"))):
-                rows = np.frombuffer(content, np.uint8).reshape(-1, stride)[:, :-1]
-                own = shard * shard_sequences + np.arange(len(rows))
-                for at in range(0, len(rows), 1024):
-                    keep = [n for n in range(at, min(at + 1024, len(rows))) if own[n] >= first_slot]
-                    yield pa.RecordBatch.from_arrays([pa.array(own[keep]), pa.array(np.full(len(keep), shard)),
-                                                      pa.array([rows[n].tobytes() for n in keep], pa.binary())], ["slot", "shard", "ids"])
+    """Sequences (``slot``, ``shard``, ``ids``) from ``first_slot`` on; earlier shards are not opened.
 
+    A task cuts one shard at a time, so it never holds several of them.
+    """
+    stride = 2 * sequence_tokens + 1
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).where(F.col("shard") >= first_slot // shard_sequences)
-    return files.select(F.col("shard").cast("long"), "path", "content").mapInArrow(split, "slot long, shard long, ids binary")
+    places = F.sequence(F.lit(0), (F.length("content") / stride).cast("int") - 1)
+    # a column is copied each time that it is read; as an element of an array the file is read once for all places
+    cut = F.transform(F.array("content"), lambda file: F.transform(places, lambda place: F.substring(file, place * stride + 1, F.lit(2 * sequence_tokens))))[0]
+    rows = files.where(F.length("content") > 0).select(F.col("shard").cast("long").alias("shard"), F.posexplode(cut).alias("place", "ids"))
+    return rows.select((F.col("shard") * shard_sequences + F.col("place")).alias("slot"), "shard", "ids").where(F.col("slot") >= first_slot)
