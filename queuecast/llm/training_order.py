@@ -67,6 +67,47 @@ def token_sequences(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, fol
     return docs.select("text").mapInArrow(cut, "part int, place long, ids binary")
 
 
+def shard_blocks(numbered: DataFrame, count: int, key: int, sequence_tokens: int = SEQUENCE_TOKENS,
+                 shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """Sequences (``number``, ``ids``) as compressed blocks (``shard``, ``slots``, ``block``), each for one shard.
+
+    Token ids compress far better this way than row by row in a shuffle, which moves all of them.
+    """
+    width = 2 * sequence_tokens
+
+    def pack(batches):
+        codec = pa.Codec("zstd", 3)
+        for batch in batches:
+            if not len(batch):
+                continue
+            own = slots(batch.column("number").to_numpy(), count, key)
+            order = np.argsort(own)
+            own, ids = own[order], batch.column("ids").take(pa.array(order)).buffers()[2]
+            shard, firsts = np.unique(own // shard_sequences, return_index=True)
+            bounds = np.r_[firsts, len(own)]
+            blocks = [codec.compress(ids.slice(at * width, (end - at) * width), asbytes=True) for at, end in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(own)),
+                                              pa.array(blocks, pa.binary())], ["shard", "slots", "block"])
+
+    return numbered.mapInArrow(pack, "shard long, slots array<long>, block binary")
+
+
+def block_sequences(blocks: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The sequences (``shard``, ``slot``, ``ids``) of ``shard_blocks``."""
+    width = 2 * sequence_tokens
+
+    def unpack(batches):
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            sizes, own = batch.column("slots").value_lengths().to_numpy(), batch.column("slots").flatten()
+            ids = b"".join(codec.decompress(block.as_buffer(), size * width) for block, size in zip(batch.column("block"), sizes.tolist()))
+            places = np.arange(0, len(ids) + 1, width, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("shard").to_numpy(), sizes)), own,
+                                              pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(places), pa.py_buffer(ids)])], ["shard", "slot", "ids"])
+
+    return blocks.mapInArrow(unpack, "shard long, slot long, ids binary")
+
+
 def write_shards(docs: DataFrame, path: str, key: int, sequence_tokens: int = SEQUENCE_TOKENS,
                  shard_sequences: int = SHARD_SEQUENCES, folder: str | None = None) -> int:
     """Write all documents as shards below the new folder ``path`` and return the number of sequences.
@@ -87,14 +128,10 @@ def write_shards(docs: DataFrame, path: str, key: int, sequence_tokens: int = SE
     starts = sizes.select("part", F.coalesce(before, F.lit(0)).alias("start"))
     count = cut.count()
 
-    def assign(batches):
-        for batch in batches:
-            own = slots(batch.column("number").to_numpy(), count, key)
-            yield pa.RecordBatch.from_arrays([pa.array(own // shard_sequences), pa.array(own), batch.column("ids")], ["shard", "slot", "ids"])
-
-    placed = cut.join(F.broadcast(starts), "part").select((F.col("start") + F.col("place")).alias("number"), "ids").mapInArrow(assign, "shard long, slot long, ids binary")
+    numbered = cut.join(F.broadcast(starts), "part").select((F.col("start") + F.col("place")).alias("number"), "ids")
     shards = max(1, -(-count // shard_sequences))
-    (placed.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
+    blocks = shard_blocks(numbered, count, key, sequence_tokens, shard_sequences).repartitionById(shards, F.col("shard").cast("int"))
+    (block_sequences(blocks, sequence_tokens).sortWithinPartitions("shard", "slot")
      .select("shard", F.col("ids").cast("string").alias("value")).write.partitionBy("shard").option("compression", "none").text(path))
     return count
 
